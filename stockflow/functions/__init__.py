@@ -5,10 +5,15 @@ from stockflow.functions.rounding import (
     count_true,
     hundredths,
     mean_of_hundredths,
+    mean_of_ratios,
     mean_rounded,
     pct,
     round_double,
     round_ratio,
+    sql_mean_of_hundredths,
+    sql_mean_of_ratios,
+    sql_pct,
+    sql_round_ratio,
 )
 
 __all__ = [
@@ -16,9 +21,14 @@ __all__ = [
     "count_true",
     "hundredths",
     "mean_of_hundredths",
+    "mean_of_ratios",
     "mean_rounded",
     "pct",
     "period_label",
     "round_double",
     "round_ratio",
+    "sql_mean_of_hundredths",
+    "sql_mean_of_ratios",
+    "sql_pct",
+    "sql_round_ratio",
 ]

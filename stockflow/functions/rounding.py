@@ -72,3 +72,51 @@ def round_double(c: Column | str, digits: int) -> Column:
 def count_true(c: Column | str) -> Column:
     """Aggregate: rows where the boolean is true; NULL counts as false."""
     return F.count_if(F.coalesce(_col(c), F.lit(False)))
+
+
+def sql_round_ratio(num: str, den: str, digits: int) -> str:
+    """DuckDB SQL text for :func:`round_ratio` (integral ``num`` and ``den``)."""
+    scale = 10**digits
+    return (
+        f"(CASE WHEN ({den}) > 0 THEN (CASE WHEN ({num}) < 0 THEN -1 ELSE 1 END) "
+        f"* ((2 * {scale} * abs({num}) + ({den})) // (2 * ({den}))) / {scale} END)"
+    )
+
+
+def sql_pct(part: str, whole: str, digits: int) -> str:
+    """DuckDB SQL text for :func:`pct`."""
+    return sql_round_ratio(f"100 * ({part})", whole, digits)
+
+
+def sql_mean_of_hundredths(col: str, digits: int = 2) -> str:
+    """DuckDB SQL text for :func:`mean_of_hundredths` (an aggregate)."""
+    return sql_round_ratio(
+        f"sum(CAST(round({col} * 100) AS BIGINT))", f"100 * count({col})", digits
+    )
+
+
+# Decimals kept when averaging ratios; the mean is snapped to this many places
+# before its final rounding, so float-free sums land exactly on true ties.
+_SNAP_DIGITS = 12
+
+
+def mean_of_ratios(num: Column | str, den: Column | str, digits: int) -> Column:
+    """Aggregate: mean of ``num / den`` over rows where both are set and den != 0.
+
+    Each ratio is a DECIMAL(38, 20) of the integral operands and the average
+    keeps 24 places, so the mean is within 1e-18 of the exact rational mean;
+    snapping it to 12 places before rounding to ``digits`` (halves away from
+    zero) reproduces exact ties such as 69/80 = 0.8625 -> 0.863, which a
+    double-precision average can miss.
+    """
+    n, d = _col(num), _col(den)
+    ratio = F.when(d != 0, n.cast("decimal(18,0)") / d.cast("decimal(19,0)"))
+    return F.round(F.round(F.avg(ratio), _SNAP_DIGITS), digits).cast("double")
+
+
+def sql_mean_of_ratios(num: str, den: str, digits: int) -> str:
+    """DuckDB SQL text for :func:`mean_of_ratios` (double average snapped to 10 places)."""
+    return (
+        f"CAST(round(CAST(round(avg(CASE WHEN ({den}) <> 0 THEN CAST({num} AS DOUBLE) / ({den}) END), 10)"
+        f" AS DECIMAL(38, 10)), {digits}) AS DOUBLE)"
+    )

@@ -22,8 +22,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions import count_true, mean_of_hundredths, pct, period_label, round_ratio
-from stockflow.operators.gold import active, filter_slice
+from stockflow.functions import (
+    count_true,
+    mean_of_hundredths,
+    pct,
+    period_label,
+    round_ratio,
+    sql_mean_of_hundredths,
+    sql_pct,
+    sql_round_ratio,
+)
+from stockflow.operators.gold import DAILY_TABLE_CTES_SQL, active, filter_slice
 
 
 def next_stockout_calendar(silver_inventory: DataFrame) -> DataFrame:
@@ -232,3 +241,105 @@ def sla_scenarios(
         ]
     )
     return stats.select(F.inline(scenarios)).orderBy("sla_days")
+
+
+# DuckDB SQL stating each cause and scenario query over the raw tables. The
+# exposure is written here as the plain range join of the definition, which
+# makes it an independent check of the calendar lookup above.
+_EXPOSURE_CTES = """,
+delivered AS (SELECT * FROM silver_orders WHERE actual_delivery_date IS NOT NULL),
+exposed_ids AS (
+    SELECT DISTINCT d.order_id
+    FROM delivered d JOIN silver_inventory i
+      ON i.region = d.region AND i.product = d.product AND i.stockout_flag
+     AND i.date BETWEEN d.order_date AND d.actual_delivery_date),
+exposure AS (
+    SELECT d.order_id, d.region, d.product, d.order_date, d.on_time,
+           e.order_id IS NOT NULL AS had_stockout
+    FROM delivered d LEFT JOIN exposed_ids e ON e.order_id = d.order_id)
+"""
+
+STOCKOUT_EXPOSURE_SQL = DAILY_TABLE_CTES_SQL + _EXPOSURE_CTES + "SELECT * FROM exposure"
+
+EXPOSURE_IMPACT_SQL = DAILY_TABLE_CTES_SQL + _EXPOSURE_CTES + f""",
+groups AS (
+    SELECT had_stockout, count(*) AS orders, count(*) FILTER (WHERE on_time) AS k
+    FROM exposure GROUP BY had_stockout)
+SELECT had_stockout, orders, {sql_pct("orders", "sum(orders) OVER ()", 1)} AS share_pct,
+       {sql_pct("k", "orders", 1)} AS otif_pct
+FROM groups ORDER BY had_stockout
+"""
+
+OTIF_BY_SAME_DAY_STOCKOUT_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT coalesce({sql_pct("sum(on_time_orders) FILTER (WHERE stockout_flag)",
+                         "sum(order_count) FILTER (WHERE stockout_flag)", 1)}, 0.0) AS otif_with,
+       coalesce({sql_pct("sum(on_time_orders) FILTER (WHERE NOT coalesce(stockout_flag, FALSE))",
+                         "sum(order_count) FILTER (WHERE NOT coalesce(stockout_flag, FALSE))", 1)},
+                0.0) AS otif_without
+FROM active
+"""
+
+DELAY_KPIS_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT {sql_pct("sum(late_orders) FILTER (WHERE order_count > 0)",
+                "sum(order_count) FILTER (WHERE order_count > 0)", 1)} AS late_pct,
+       coalesce({sql_pct("count(DISTINCT date) FILTER (WHERE stockout_flag)",
+                         "count(DISTINCT date)", 1)}, 0.0) AS stockout_day_pct
+FROM daily
+"""
+
+STOCKOUT_DELAY_BY_PERIOD_SQL = DAILY_TABLE_CTES_SQL + f""",
+periods AS (
+    SELECT 'Q' || CAST(quarter(date) AS VARCHAR) AS period,
+           {sql_pct("count(*) FILTER (WHERE stockout_flag)", "count(*)", 1)} AS stockout_pct,
+           {sql_mean_of_hundredths("avg_delay", 2)} AS avg_delay
+    FROM daily GROUP BY 1)
+SELECT period, stockout_pct, avg_delay,
+       row_number() OVER (ORDER BY stockout_pct DESC, period) = 1 AS is_peak
+FROM periods ORDER BY period
+"""
+
+
+def _stockout_free_sql(source: str) -> str:
+    return f""",
+totals AS (SELECT sum(order_count) AS n, sum(on_time_orders) AS k FROM {source} WHERE order_count > 0),
+bounds AS (SELECT min(date) AS lo, max(date) AS hi FROM {source}),
+kept AS (
+    SELECT x.* FROM exposure x, bounds
+    WHERE EXISTS (SELECT 1 FROM {source} s WHERE s.region = x.region AND s.product = x.product)
+      AND x.order_date BETWEEN bounds.lo AND bounds.hi),
+groups AS (
+    SELECT count(*) FILTER (WHERE had_stockout) AS e,
+           count(*) FILTER (WHERE had_stockout AND on_time) AS ke,
+           count(*) FILTER (WHERE NOT had_stockout) AS u,
+           count(*) FILTER (WHERE NOT had_stockout AND on_time) AS ku
+    FROM kept),
+rates AS (
+    SELECT {sql_pct("k", "n", 1)} AS current_pct,
+           CASE WHEN u > 0
+                THEN {sql_round_ratio("100 * ((k - ke) * u + e * ku)", "u * n", 1)}
+                ELSE {sql_round_ratio("100 * (k - ke)", "n", 1)} END AS potential_pct
+    FROM totals, groups)
+SELECT current_pct, potential_pct, round(potential_pct - current_pct, 1) AS gain_pp FROM rates
+"""
+
+
+STOCKOUT_FREE_OTIF_SQL = DAILY_TABLE_CTES_SQL + _EXPOSURE_CTES + _stockout_free_sql("daily")
+
+SLICED_STOCKOUT_FREE_OTIF_SQL = (
+    DAILY_TABLE_CTES_SQL
+    + _EXPOSURE_CTES
+    + """,
+slice AS (
+    SELECT * FROM daily
+    WHERE region IN ('NA', 'EU') AND product IN ('A', 'B')
+      AND date BETWEEN DATE '2024-04-01' AND DATE '2024-09-30')"""
+    + _stockout_free_sql("slice")
+)
+
+SLA_SCENARIOS_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT s.sla_days,
+       {sql_pct("sum(on_time_orders) + coalesce(sum(late_orders) FILTER (WHERE avg_delay <= s.sla_days - 5), 0)",
+                "sum(order_count)", 1)} AS otif_pct
+FROM active, (VALUES (5), (6), (7), (8), (10)) AS s(sla_days)
+GROUP BY s.sla_days ORDER BY s.sla_days
+"""

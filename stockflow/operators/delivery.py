@@ -18,8 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions import mean_of_hundredths, mean_rounded, pct, period_label, round_ratio
-from stockflow.operators.gold import active
+from stockflow.functions import (
+    mean_of_hundredths,
+    mean_rounded,
+    pct,
+    period_label,
+    round_ratio,
+    sql_mean_of_hundredths,
+    sql_pct,
+    sql_round_ratio,
+)
+from stockflow.operators.gold import DAILY_TABLE_CTES_SQL, active
+from stockflow.operators.silver import SILVER_ORDERS_SQL
 from stockflow.operators.matrix import complete_grid
 
 ORDERS_SUM = F.sum("order_count")
@@ -125,7 +135,11 @@ def otif_period_ranking(daily: DataFrame, grain: str = "quarter") -> DataFrame:
     whole = Window.partitionBy()
     ranked = Window.orderBy(F.col("otif_pct").asc_nulls_last(), F.col("period").asc_nulls_last())
     return (
-        periods.withColumn("mean_pct", F.avg("otif_pct").over(whole))
+        periods.withColumn(
+            "mean_pct",
+            F.sum(F.round(F.col("otif_pct") * 10).cast("long")).over(whole)
+            / (F.count("otif_pct").over(whole) * 10.0),
+        )
         .withColumn("below_mean", F.col("otif_pct") < F.col("mean_pct"))
         .withColumn("is_worst", F.row_number().over(ranked) == 1)
         .orderBy(F.col("otif_pct").asc_nulls_last(), F.col("period").asc_nulls_last())
@@ -270,3 +284,129 @@ def undelivered_by_segment(daily: DataFrame) -> DataFrame:
             F.col("product").asc_nulls_last(),
         )
     )
+
+
+# DuckDB SQL stating each delivery query over the raw tables; it extends the
+# daily-table CTEs (daily, active) of the gold module.
+_OTIF = sql_pct("sum(on_time_orders)", "sum(order_count)", 2)
+_OTIF_1DP = sql_pct("sum(on_time_orders)", "sum(order_count)", 1)
+_MEAN_DELAY = sql_mean_of_hundredths("avg_delay", 2)
+
+
+def _otif_by_sql(key_expr: str, key: str, order: str) -> str:
+    return DAILY_TABLE_CTES_SQL + f"""
+SELECT {key_expr} AS {key},
+       CAST(sum(order_count) AS BIGINT) AS orders,
+       CAST(sum(on_time_orders) AS BIGINT) AS on_time,
+       {_OTIF} AS otif_pct,
+       {_MEAN_DELAY} AS avg_delay
+FROM active GROUP BY 1 ORDER BY {order}
+"""
+
+
+DELIVERY_SUMMARY_SQL = f"""
+WITH silver_orders AS ({SILVER_ORDERS_SQL})
+SELECT count(*) AS delivered,
+       count(*) FILTER (WHERE on_time) AS on_time,
+       {sql_pct("count(*) FILTER (WHERE on_time)", "count(*)", 1)} AS on_time_pct,
+       {sql_round_ratio("sum(lead_time_days)", "count(lead_time_days)", 1)} AS avg_lead_time,
+       {sql_round_ratio("sum(delay_days)", "count(delay_days)", 1)} AS avg_delay
+FROM silver_orders WHERE lead_time_days IS NOT NULL
+"""
+
+OTIF_SUMMARY_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT CAST(sum(order_count) AS BIGINT) AS orders,
+       CAST(sum(on_time_orders) AS BIGINT) AS on_time,
+       {_OTIF} AS otif_pct,
+       {_MEAN_DELAY} AS avg_delay,
+       quantile_cont(avg_delay, 0.5) AS median_delay,
+       quantile_cont(avg_delay, 0.9) AS p90_delay
+FROM active
+"""
+
+OTIF_BY_REGION_SQL = _otif_by_sql("region", "region", "otif_pct, region")
+OTIF_BY_PRODUCT_SQL = _otif_by_sql("product", "product", "otif_pct, product")
+OTIF_BY_MONTH_SQL = _otif_by_sql("CAST(date_trunc('month', date) AS DATE)", "month", "month")
+
+OTIF_BY_QUARTER_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT 'Q' || CAST(quarter(date) AS VARCHAR) AS period, {_OTIF} AS otif_pct
+FROM active GROUP BY 1 ORDER BY 1
+"""
+
+OTIF_PERIOD_RANKING_SQL = DAILY_TABLE_CTES_SQL + f""",
+periods AS (
+    SELECT 'Q' || CAST(quarter(date) AS VARCHAR) AS period, {_OTIF_1DP} AS otif_pct
+    FROM active GROUP BY 1),
+ranked AS (
+    SELECT period, otif_pct,
+           CAST(sum(CAST(round(otif_pct * 10) AS BIGINT)) OVER () AS DOUBLE)
+               / (10 * count(*) OVER ()) AS mean_pct,
+           row_number() OVER (ORDER BY otif_pct, period) = 1 AS is_worst
+    FROM periods)
+SELECT period, otif_pct, mean_pct, otif_pct < mean_pct AS below_mean, is_worst
+FROM ranked ORDER BY otif_pct, period
+"""
+
+OTIF_VS_OVERALL_SQL = DAILY_TABLE_CTES_SQL + f""",
+groups AS (
+    SELECT region AS group_key, sum(order_count) AS n, sum(on_time_orders) AS k
+    FROM active GROUP BY 1),
+rated AS (
+    SELECT group_key,
+           {sql_pct("k", "n", 2)} AS otif_pct,
+           {sql_pct("sum(k) OVER ()", "sum(n) OVER ()", 2)} AS overall_pct
+    FROM groups)
+SELECT group_key, otif_pct, overall_pct, otif_pct < overall_pct AS below_overall,
+       min(otif_pct) OVER () AS min_pct, max(otif_pct) OVER () AS max_pct
+FROM rated ORDER BY group_key
+"""
+
+OTIF_MATRIX_SQL = DAILY_TABLE_CTES_SQL + f""",
+rates AS (
+    SELECT product, region, sum(on_time_orders) AS k, sum(order_count) AS n
+    FROM active GROUP BY ALL),
+products AS (SELECT DISTINCT product FROM active),
+regions AS (SELECT DISTINCT region FROM active WHERE region IS NOT NULL)
+SELECT p.product, r.region, {sql_pct("rates.k", "rates.n", 1)} AS otif_pct
+FROM products p CROSS JOIN regions r
+LEFT JOIN rates ON rates.product IS NOT DISTINCT FROM p.product AND rates.region = r.region
+ORDER BY 1, 2
+"""
+
+DELIVERY_KPIS_SQL = DAILY_TABLE_CTES_SQL + f""",
+overall AS (
+    SELECT {_OTIF_1DP} AS otif_pct,
+           {sql_round_ratio("sum(CAST(round(avg_delay * 100) AS BIGINT)) + 500 * count(avg_delay)",
+                            "100 * count(avg_delay)", 1)} AS lead_time,
+           coalesce({sql_pct("sum(on_time_orders) FILTER (WHERE quarter(date) = 3)",
+                             "sum(order_count) FILTER (WHERE quarter(date) = 3)", 1)}, 0.0) AS q3_pct
+    FROM active),
+products AS (SELECT product, {_OTIF_1DP} AS rate FROM active GROUP BY product),
+worst AS (SELECT product, rate FROM products ORDER BY rate, product LIMIT 1)
+SELECT otif_pct, lead_time, q3_pct, round(q3_pct - otif_pct, 1) AS q3_delta_pp,
+       worst.product AS worst_product, worst.rate AS worst_pct
+FROM overall LEFT JOIN worst ON TRUE
+"""
+
+SLA_CHECK_SQL = f"""
+WITH silver_orders AS ({SILVER_ORDERS_SQL}),
+promised AS (
+    SELECT date_diff('day', order_date, requested_delivery_date) AS s, lead_time_days
+    FROM silver_orders WHERE actual_delivery_date IS NOT NULL),
+stats AS (
+    SELECT CAST(min(s) AS INTEGER) AS sla_min, CAST(max(s) AS INTEGER) AS sla_max,
+           {sql_round_ratio("sum(s)", "count(s)", 1)} AS avg_sla,
+           {sql_round_ratio("sum(lead_time_days)", "count(lead_time_days)", 1)} AS avg_lead_time
+    FROM promised)
+SELECT sla_min, sla_max, avg_sla, avg_lead_time, round(avg_lead_time - avg_sla, 1) AS gap FROM stats
+"""
+
+UNDELIVERED_BY_SEGMENT_SQL = DAILY_TABLE_CTES_SQL + f""",
+segments AS (SELECT region, product, sum(undelivered_orders) AS u FROM daily GROUP BY ALL),
+totals AS (SELECT sum(order_count) AS n FROM daily)
+SELECT region, product, CAST(u AS BIGINT) AS undelivered,
+       CAST(sum(u) OVER () AS BIGINT) AS total_undelivered,
+       {sql_pct("sum(u) OVER ()", "totals.n", 1)} AS total_pct
+FROM segments, totals WHERE u > 0
+ORDER BY undelivered DESC, region, product
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.silver import SILVER_INVENTORY_SQL
+
 HISTOGRAM_SCHEMA = "bin int, lower double, upper double, rows bigint"
 
 
@@ -81,3 +83,56 @@ def warehouse_utilization_histogram(
         F.col("warehouse_utilization").between(F.lit(low), F.lit(high))
     )
     return histogram(kept, "warehouse_utilization", bins)
+
+
+# DuckDB SQL stating each histogram over the raw tables.
+def _histogram_sql(values_sql: str, bins: int, integral: bool) -> str:
+    if integral:
+        raw = f"((x - lo) * {bins}) // (hi - lo)"
+    else:
+        raw = f"floor((x - lo) * {bins} / (hi - lo))"
+    return f"""
+WITH v AS ({values_sql}),
+stats AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM v),
+binned AS (
+    SELECT CAST(CASE WHEN hi = lo THEN 0 ELSE least({raw}, {bins - 1}) END AS INTEGER) AS bin
+    FROM v, stats),
+counts AS (SELECT bin, count(*) AS rows FROM binned GROUP BY bin),
+grid AS (
+    SELECT CAST(unnest(range(0, CASE WHEN hi = lo THEN 1 ELSE {bins} END)) AS INTEGER) AS bin,
+           CAST(lo AS DOUBLE) AS lo, CAST(hi AS DOUBLE) AS hi
+    FROM stats WHERE n > 0)
+SELECT grid.bin, lo + grid.bin * (hi - lo) / {bins} AS lower,
+       lo + (grid.bin + 1) * (hi - lo) / {bins} AS upper,
+       coalesce(counts.rows, 0) AS rows
+FROM grid LEFT JOIN counts ON counts.bin = grid.bin ORDER BY grid.bin
+"""
+
+
+EXCESS_PRODUCTION_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT produced_quantity - production_capacity AS x FROM plant_output "
+    "WHERE produced_quantity - production_capacity > 0",
+    40,
+    True,
+)
+
+LEAD_TIME_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT date_diff('day', order_date, actual_delivery_date) AS x FROM order_book "
+    "WHERE actual_delivery_date IS NOT NULL",
+    30,
+    True,
+)
+
+DELAY_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT date_diff('day', requested_delivery_date, actual_delivery_date) AS x FROM order_book "
+    "WHERE actual_delivery_date IS NOT NULL AND requested_delivery_date IS NOT NULL",
+    40,
+    True,
+)
+
+WAREHOUSE_UTILIZATION_HISTOGRAM_SQL = _histogram_sql(
+    f"SELECT warehouse_utilization AS x FROM ({SILVER_INVENTORY_SQL}) "
+    "WHERE warehouse_utilization BETWEEN -0.5 AND 2.0",
+    50,
+    False,
+)

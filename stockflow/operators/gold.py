@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow import schemas
-from stockflow.functions import GRAINS, mean_rounded, period_label
+from stockflow.functions import GRAINS, mean_rounded, period_label, sql_round_ratio
+from stockflow.operators.silver import (
+    SILVER_INVENTORY_SQL,
+    SILVER_ORDERS_SQL,
+    SILVER_PRODUCTION_SQL,
+)
 
 COUNTERS = ("order_count", "demand_qty", "on_time_orders", "late_orders", "undelivered_orders")
 PRODUCTION_COLUMNS = (
@@ -158,3 +163,73 @@ def add_period(df: DataFrame, grain: str = "quarter", date_col: str = "date") ->
 def active(daily: DataFrame) -> DataFrame:
     """Rows of the daily table with at least one order placed."""
     return daily.where(F.col("order_count") > 0)
+
+
+# DuckDB SQL for the daily table over the raw tables, as common table
+# expressions (silver_orders, silver_production, silver_inventory,
+# daily_orders, daily) that the test SQL of every daily-table query extends.
+DAILY_ORDERS_SELECT_SQL = f"""
+SELECT order_date AS date, region, product,
+       count(*) AS order_count,
+       sum(quantity) AS demand_qty,
+       count(*) FILTER (WHERE on_time) AS on_time_orders,
+       count(*) FILTER (WHERE delay_days > 0) AS late_orders,
+       count(*) FILTER (WHERE actual_delivery_date IS NULL) AS undelivered_orders,
+       {sql_round_ratio("sum(lead_time_days)", "count(lead_time_days)", 2)} AS avg_lead_time,
+       {sql_round_ratio("sum(delay_days)", "count(delay_days)", 2)} AS avg_delay,
+       max(delay_days) AS max_delay
+FROM silver_orders
+GROUP BY order_date, region, product
+"""
+
+DAILY_TABLE_CTES_SQL = f"""
+WITH silver_orders AS ({SILVER_ORDERS_SQL}),
+silver_production AS ({SILVER_PRODUCTION_SQL}),
+silver_inventory AS ({SILVER_INVENTORY_SQL}),
+daily_orders AS ({DAILY_ORDERS_SELECT_SQL}),
+daily AS (
+    SELECT i.date, i.region, i.product, i.stock_level, i.warehouse_capacity,
+           i.stockout_flag, i.overflow_flag, i.warehouse_utilization,
+           p.plant, p.produced_quantity, p.production_capacity, p.utilization_rate,
+           p.over_capacity,
+           coalesce(o.order_count, 0) AS order_count,
+           coalesce(o.demand_qty, 0) AS demand_qty,
+           coalesce(o.on_time_orders, 0) AS on_time_orders,
+           coalesce(o.late_orders, 0) AS late_orders,
+           coalesce(o.undelivered_orders, 0) AS undelivered_orders,
+           o.avg_lead_time, o.avg_delay, o.max_delay,
+           p.produced_quantity
+             + lag(i.stock_level) OVER (PARTITION BY i.region, i.product ORDER BY i.date)
+             - coalesce(o.demand_qty, 0) AS supply_gap
+    FROM silver_inventory i
+    LEFT JOIN silver_production p
+      ON p.date = i.date AND p.region = i.region AND p.product = i.product
+    LEFT JOIN daily_orders o
+      ON o.date = i.date AND o.region = i.region AND o.product = i.product
+),
+active AS (SELECT * FROM daily WHERE order_count > 0)
+"""
+
+DAILY_ORDERS_SQL = f"WITH silver_orders AS ({SILVER_ORDERS_SQL}) {DAILY_ORDERS_SELECT_SQL}"
+
+GOLD_DAILY_TABLE_SQL = DAILY_TABLE_CTES_SQL + "SELECT * FROM daily ORDER BY region, product, date"
+
+FILTER_SLICE_SQL = DAILY_TABLE_CTES_SQL + """
+SELECT * FROM daily
+WHERE region IN ('NA', 'EU') AND product IN ('A', 'B')
+  AND date BETWEEN DATE '2024-04-01' AND DATE '2024-09-30'
+"""
+
+FILTER_DOMAIN_SQL = DAILY_TABLE_CTES_SQL + """
+SELECT DISTINCT 'region' AS dimension, region AS value FROM daily WHERE region IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'product', product FROM daily WHERE product IS NOT NULL
+UNION ALL
+SELECT 'first_date', strftime(min(date), '%Y-%m-%d') FROM daily HAVING count(*) > 0
+UNION ALL
+SELECT 'last_date', strftime(max(date), '%Y-%m-%d') FROM daily HAVING count(*) > 0
+"""
+
+PERIOD_LABELS_SQL = DAILY_TABLE_CTES_SQL + """
+SELECT date, region, product, 'Q' || CAST(quarter(date) AS VARCHAR) AS period FROM daily
+"""

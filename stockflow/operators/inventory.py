@@ -20,7 +20,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions import count_true, pct, period_label, round_double, round_ratio
+from stockflow.functions import (
+    count_true,
+    mean_of_ratios,
+    pct,
+    period_label,
+    round_double,
+    round_ratio,
+    sql_mean_of_ratios,
+    sql_pct,
+    sql_round_ratio,
+)
+from stockflow.operators.gold import DAILY_TABLE_CTES_SQL
+from stockflow.operators.silver import SILVER_INVENTORY_SQL
 
 
 def inventory_summary(silver_inventory: DataFrame) -> DataFrame:
@@ -28,7 +40,7 @@ def inventory_summary(silver_inventory: DataFrame) -> DataFrame:
     return silver_inventory.agg(
         count_true("stockout_flag").alias("stockouts"),
         count_true("overflow_flag").alias("overflows"),
-        round_double(F.avg("warehouse_utilization"), 3).alias("avg_utilization"),
+        mean_of_ratios("stock_level", "warehouse_capacity", 3).alias("avg_utilization"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -322,3 +334,139 @@ def obt_quality(daily: DataFrame) -> DataFrame:
         pct("undelivered", "orders", 1).alias("undelivered_pct"),
         "negative_stock_rows",
     )
+
+
+# DuckDB SQL stating each stock query over the raw tables; it extends the
+# daily-table CTEs (daily, active) of the gold module. Imbalance figures are
+# computed here from the explicit pair join, as the definition states them.
+INVENTORY_SUMMARY_SQL = f"""
+WITH silver_inventory AS ({SILVER_INVENTORY_SQL})
+SELECT count(*) FILTER (WHERE stockout_flag) AS stockouts,
+       count(*) FILTER (WHERE overflow_flag) AS overflows,
+       {sql_mean_of_ratios("stock_level", "warehouse_capacity", 3)} AS avg_utilization,
+       count(*) AS rows
+FROM silver_inventory
+"""
+
+
+def _frequency_sql(flag: str, name: str) -> str:
+    return DAILY_TABLE_CTES_SQL + f"""
+SELECT region, product, count(*) AS days, count(*) FILTER (WHERE {flag}) AS {name}_days,
+       {sql_pct(f"count(*) FILTER (WHERE {flag})", "count(*)", 2)} AS {name}_pct
+FROM daily GROUP BY ALL ORDER BY {name}_pct DESC, region, product
+"""
+
+
+STOCKOUT_FREQUENCY_SQL = _frequency_sql("stockout_flag", "stockout")
+OVERFLOW_FREQUENCY_SQL = _frequency_sql("overflow_flag", "overflow")
+
+REGION_STOCK_PROFILE_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT region,
+       {sql_pct("count(*) FILTER (WHERE stockout_flag)", "count(*)", 1)} AS stockout_pct,
+       {sql_pct("count(*) FILTER (WHERE overflow_flag)", "count(*)", 1)} AS overflow_pct,
+       {sql_round_ratio("sum(stock_level)", "count(stock_level)", 0)} AS avg_stock
+FROM daily GROUP BY region ORDER BY stockout_pct DESC, region
+"""
+
+FLAG_RATE_BY_REGION_PERIOD_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT region, 'Q' || CAST(quarter(date) AS VARCHAR) AS period,
+       {sql_pct("count(*) FILTER (WHERE stockout_flag)", "count(*)", 1)} AS rate_pct
+FROM daily GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+STOCKOUT_BY_PRODUCT_PERIOD_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT product, 'Q' || CAST(quarter(date) AS VARCHAR) AS period,
+       {sql_pct("count(*) FILTER (WHERE stockout_flag)", "count(*)", 1)} AS stockout_pct
+FROM daily GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+STOCKOUT_DAYS_BY_REGION_SQL = DAILY_TABLE_CTES_SQL + """,
+days AS (SELECT region, count(DISTINCT date) AS days FROM daily WHERE stockout_flag GROUP BY region)
+SELECT region, days, row_number() OVER (ORDER BY days DESC, region) = 1 AS is_worst
+FROM days ORDER BY days DESC, region
+"""
+
+_EVENTS_CTE = """,
+events AS (
+    SELECT a.date, a.product, a.region AS overflow_region, b.region AS stockout_region,
+           a.stock_level AS idle_stock
+    FROM {source} a JOIN {source} b
+      ON a.date = b.date AND a.product = b.product AND a.region <> b.region
+    WHERE a.overflow_flag AND b.stockout_flag)
+"""
+
+_KPIS_SELECT = """
+SELECT count(DISTINCT date) AS days,
+       coalesce(CAST(CASE WHEN sum(idle_stock) < 0 THEN -((-sum(idle_stock)) // count(*))
+                          ELSE sum(idle_stock) // count(*) END AS BIGINT), 0) AS avg_idle_stock
+FROM events
+"""
+
+IMBALANCE_EVENTS_SQL = DAILY_TABLE_CTES_SQL + _EVENTS_CTE.format(source="daily") + """
+SELECT * FROM events ORDER BY date, product, overflow_region, stockout_region
+"""
+
+IMBALANCE_KPIS_SQL = DAILY_TABLE_CTES_SQL + _EVENTS_CTE.format(source="daily") + _KPIS_SELECT
+
+SLICED_IMBALANCE_KPIS_SQL = (
+    DAILY_TABLE_CTES_SQL
+    + """,
+slice AS (
+    SELECT * FROM daily
+    WHERE region IN ('NA', 'EU') AND product IN ('A', 'B')
+      AND date BETWEEN DATE '2024-04-01' AND DATE '2024-09-30')"""
+    + _EVENTS_CTE.format(source="slice")
+    + _KPIS_SELECT
+)
+
+IMBALANCE_BY_DONOR_SQL = DAILY_TABLE_CTES_SQL + _EVENTS_CTE.format(source="daily") + f"""
+SELECT product, overflow_region, count(DISTINCT date) AS days,
+       {sql_round_ratio("sum(idle_stock)", "count(*)", 0)} AS avg_idle_stock
+FROM events GROUP BY ALL ORDER BY product, days DESC, overflow_region
+"""
+
+IMBALANCE_BY_PAIR_SQL = DAILY_TABLE_CTES_SQL + _EVENTS_CTE.format(source="daily") + f""",
+pairs AS (
+    SELECT product, overflow_region, stockout_region,
+           overflow_region || ' -> ' || stockout_region AS route,
+           count(DISTINCT date) AS days,
+           {sql_round_ratio("sum(idle_stock)", "count(*)", 0)} AS avg_idle_stock
+    FROM events GROUP BY ALL)
+SELECT *, avg(days) OVER () AS mean_days, avg(avg_idle_stock) OVER () AS mean_idle_stock
+FROM pairs ORDER BY days DESC, product, route
+"""
+
+STOCK_CORRELATION_SQL = DAILY_TABLE_CTES_SQL + """,
+series AS (
+    SELECT product, region, date, stock_level FROM daily
+    WHERE product IS NOT NULL AND region IS NOT NULL),
+members AS (SELECT DISTINCT product, region FROM series),
+pairs AS (
+    SELECT a.product, a.region AS region_a, b.region AS region_b
+    FROM members a JOIN members b ON a.product = b.product AND a.region > b.region),
+stats AS (
+    SELECT a.product, a.region AS region_a, b.region AS region_b, count(*) AS n,
+           var_pop(a.stock_level) AS va, var_pop(b.stock_level) AS vb,
+           corr(a.stock_level, b.stock_level) AS r
+    FROM series a JOIN series b
+      ON a.product = b.product AND a.date = b.date AND a.region > b.region
+    WHERE a.stock_level IS NOT NULL AND b.stock_level IS NOT NULL
+    GROUP BY ALL)
+SELECT pairs.product, pairs.region_a, pairs.region_b,
+       CASE WHEN n >= 2 AND va > 0 AND vb > 0 THEN round(r, 2) END AS corr
+FROM pairs LEFT JOIN stats USING (product, region_a, region_b)
+ORDER BY 1, 2, 3
+"""
+
+NEGATIVE_GAP_DAYS_SQL = DAILY_TABLE_CTES_SQL + """
+SELECT region, product, count(*) FILTER (WHERE supply_gap < 0) AS short_days, count(*) AS days
+FROM daily GROUP BY ALL ORDER BY short_days DESC, region, product
+"""
+
+OBT_QUALITY_SQL = DAILY_TABLE_CTES_SQL + f"""
+SELECT CAST(sum(order_count) AS BIGINT) AS orders,
+       CAST(sum(undelivered_orders) AS BIGINT) AS undelivered,
+       {sql_pct("sum(undelivered_orders)", "sum(order_count)", 1)} AS undelivered_pct,
+       count(*) FILTER (WHERE stock_level < 0) AS negative_stock_rows
+FROM daily
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow import schemas
-from stockflow.functions import mean_rounded
+from stockflow.functions import mean_rounded, sql_round_ratio
 
 # Checked key of each feed. Production is checked by plant while silver
 # deduplicates it by region, so two plants serving a cell are not a repeat here.
@@ -336,3 +336,155 @@ def layer_reconciliation(
             for name in before
         ]
     )
+
+
+# DuckDB SQL stating each profile over the raw tables (order_book,
+# plant_output, stock_positions). Repeated-key conflicts are tested with
+# count(DISTINCT ...) here, an independent form of the min != max test above.
+_FEED_SQL_TABLES = {
+    "orders": ("order_book", schemas.ORDERS),
+    "production": ("plant_output", schemas.PRODUCTION),
+    "inventory": ("stock_positions", schemas.INVENTORY),
+}
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS total_rows FROM {table}"
+    for name, (table, _) in _FEED_SQL_TABLES.items()
+)
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM {table}"
+    for name, (table, schema) in _FEED_SQL_TABLES.items()
+    for c in schema.fieldNames()
+)
+
+DUPLICATE_KEY_GROUPS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) FILTER (WHERE n > 1) AS groups "
+    f"FROM (SELECT count(*) AS n FROM {table} GROUP BY {', '.join(FEED_KEYS[name])})"
+    for name, (table, _) in _FEED_SQL_TABLES.items()
+)
+
+RULE_VIOLATIONS_SQL = """
+SELECT 'inventory' AS table_name, 'non_positive_stock' AS rule,
+       count(*) FILTER (WHERE stock_level <= 0) AS rows FROM stock_positions
+UNION ALL
+SELECT 'inventory', 'overflow', count(*) FILTER (WHERE stock_level > warehouse_capacity)
+FROM stock_positions
+UNION ALL
+SELECT 'production', 'over_capacity', count(*) FILTER (WHERE produced_quantity > production_capacity)
+FROM plant_output
+"""
+
+BRONZE_LOAD_AND_PROFILE_SQL = (
+    f"SELECT table_name, 'total_rows' AS metric, CAST(NULL AS VARCHAR) AS column_name, "
+    f"total_rows AS value FROM ({ROW_COUNTS_SQL}) "
+    f"UNION ALL SELECT table_name, 'nulls', column_name, nulls FROM ({NULL_COUNTS_SQL}) "
+    f"UNION ALL SELECT table_name, 'duplicate_primary_keys', NULL, groups FROM ({DUPLICATE_KEY_GROUPS_SQL}) "
+    "UNION ALL SELECT 'inventory', 'negative_stock_records', NULL, "
+    "count(*) FILTER (WHERE stock_level <= 0) FROM stock_positions "
+    "UNION ALL SELECT 'inventory', 'overflow_records', NULL, "
+    "count(*) FILTER (WHERE stock_level > warehouse_capacity) FROM stock_positions "
+    "UNION ALL SELECT 'production', 'over_capacity_records', NULL, "
+    "count(*) FILTER (WHERE produced_quantity > production_capacity) FROM plant_output"
+)
+
+GRID_COMPLETENESS_SQL = """
+WITH stats AS (
+    SELECT count(DISTINCT date) AS dates, count(DISTINCT region) AS regions,
+           count(DISTINCT product) AS products, count(*) AS observed,
+           coalesce(date_diff('day', min(date), max(date)) + 1, 0) AS span
+    FROM stock_positions),
+combos AS (
+    SELECT count(*) AS combos FROM (
+        SELECT DISTINCT date, region, product FROM stock_positions
+        WHERE date IS NOT NULL AND region IS NOT NULL AND product IS NOT NULL))
+SELECT dates, regions, products, combos,
+       CAST(span * regions * products AS BIGINT) AS expected, observed,
+       CAST(observed - span * regions * products AS BIGINT) AS excess
+FROM stats, combos
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT 'product' AS column_name, product AS value, count(*) AS rows FROM stock_positions GROUP BY product
+UNION ALL
+SELECT 'region', region, count(*) FROM stock_positions GROUP BY region
+ORDER BY column_name, rows DESC, value
+"""
+
+STOCKOUT_ANOMALIES_SQL = """
+SELECT region, product, count(*) AS days, min(stock_level) AS min_stock
+FROM stock_positions WHERE stock_level <= 0 GROUP BY ALL ORDER BY days DESC, region, product
+"""
+
+OVERFLOW_ANOMALIES_SQL = """
+SELECT region, product, count(*) AS days, max(stock_level - warehouse_capacity) AS max_excess
+FROM stock_positions WHERE stock_level > warehouse_capacity
+GROUP BY ALL ORDER BY days DESC, region, product
+"""
+
+OVERCAPACITY_ANOMALIES_SQL = f"""
+SELECT plant, product, count(*) AS days,
+       {sql_round_ratio("sum(produced_quantity - production_capacity)", "count(*)", 0)} AS avg_excess
+FROM plant_output WHERE produced_quantity > production_capacity
+GROUP BY ALL ORDER BY days DESC, plant, product
+"""
+
+_ORDER_COLUMNS = ", ".join(schemas.ORDERS.fieldNames())
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT * FROM order_book
+WHERE order_id IN (SELECT order_id FROM order_book GROUP BY order_id HAVING count(*) > 1)
+ORDER BY {_ORDER_COLUMNS}
+"""
+
+
+def _conflict_sql(table: str, key: Sequence[str], columns: Sequence[str]) -> str:
+    others = [c for c in columns if c not in key]
+    test = " OR ".join(f"count(DISTINCT {c}) > 1" for c in others)
+    return f"SELECT {', '.join(key)}, count(*) AS n, ({test}) AS conflict FROM {table} GROUP BY ALL"
+
+
+DUPLICATE_CLASSIFICATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name,
+       count(*) FILTER (WHERE n > 1) AS groups,
+       count(*) FILTER (WHERE n > 1 AND NOT conflict) AS identical,
+       count(*) FILTER (WHERE n > 1 AND conflict) AS conflicting,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1 AND conflict), 0) AS BIGINT) AS conflicting_rows
+FROM ({_conflict_sql(table, FEED_KEYS[name], schema.fieldNames())})"""
+    for name, (table, schema) in _FEED_SQL_TABLES.items()
+)
+
+CONFLICTING_DUPLICATES_SQL = f"""
+WITH groups AS ({_conflict_sql("order_book", FEED_KEYS["orders"], schemas.ORDERS.fieldNames())})
+SELECT * FROM order_book
+WHERE order_id IN (SELECT order_id FROM groups WHERE n > 1 AND conflict)
+ORDER BY {_ORDER_COLUMNS}
+"""
+
+SILVER_REFINE_SQL = """
+SELECT 'orders' AS table_name, count(*) AS before, count(*) AS after, CAST(0 AS BIGINT) AS removed
+FROM order_book
+UNION ALL
+SELECT 'production', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT date, region, product FROM plant_output)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT date, region, product FROM plant_output))
+FROM plant_output
+UNION ALL
+SELECT 'inventory', count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT date, region, product FROM stock_positions)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT date, region, product FROM stock_positions))
+FROM stock_positions
+"""
+
+FULL_REFRESH_RUN_SQL = """
+SELECT (SELECT count(*) FROM order_book) AS orders_rows,
+       (SELECT count(*) FROM plant_output) AS production_rows,
+       (SELECT count(*) FROM stock_positions) AS inventory_rows,
+       (SELECT count(*) FROM plant_output)
+         - (SELECT count(*) FROM (SELECT DISTINCT date, region, product FROM plant_output))
+         AS production_duplicates_removed,
+       (SELECT count(*) FROM stock_positions)
+         - (SELECT count(*) FROM (SELECT DISTINCT date, region, product FROM stock_positions))
+         AS inventory_duplicates_removed
+"""

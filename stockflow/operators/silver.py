@@ -101,3 +101,45 @@ def enrich_inventory(inventory: DataFrame) -> DataFrame:
         (stock > cap).alias("overflow_flag"),
         F.try_divide(stock.cast("double"), F.when(cap != 0, cap)).alias("warehouse_utilization"),
     )
+
+
+# DuckDB SQL stating each silver table over the raw tables (order_book,
+# plant_output, stock_positions), used to test the Spark plans.
+SILVER_ORDERS_SQL = """
+SELECT order_id, region, product, order_date, requested_delivery_date, actual_delivery_date,
+       quantity,
+       CAST(date_diff('day', order_date, actual_delivery_date) AS INTEGER) AS lead_time_days,
+       CAST(date_diff('day', requested_delivery_date, actual_delivery_date) AS INTEGER) AS delay_days,
+       date_diff('day', requested_delivery_date, actual_delivery_date) <= 0 AS on_time
+FROM order_book
+"""
+
+SILVER_PRODUCTION_SQL = """
+SELECT date, plant, region, product, produced_quantity, production_capacity,
+       CASE WHEN production_capacity <> 0
+            THEN CAST(produced_quantity AS DOUBLE) / production_capacity END AS utilization_rate,
+       produced_quantity > production_capacity AS over_capacity
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY date, region, product
+        ORDER BY plant ASC NULLS LAST, produced_quantity ASC NULLS LAST,
+                 production_capacity ASC NULLS LAST) AS rn
+    FROM plant_output)
+WHERE rn = 1
+"""
+
+SILVER_INVENTORY_SQL = """
+SELECT date, region, product, stock_level, warehouse_capacity,
+       stock_level <= 0 AS stockout_flag,
+       stock_level > warehouse_capacity AS overflow_flag,
+       CASE WHEN warehouse_capacity <> 0
+            THEN CAST(stock_level AS DOUBLE) / warehouse_capacity END AS warehouse_utilization
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY date, region, product
+        ORDER BY stock_level ASC NULLS LAST, warehouse_capacity ASC NULLS LAST) AS rn
+    FROM stock_positions)
+WHERE rn = 1
+"""
+
+DISTINCT_ORDERS_SQL = "SELECT DISTINCT * FROM order_book"
