@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import (
@@ -32,8 +32,14 @@ from stockflow.operators.gold import DAILY_TABLE_CTES_SQL, active
 from stockflow.operators.silver import SILVER_ORDERS_SQL
 from stockflow.operators.matrix import complete_grid
 
-ORDERS_SUM = F.sum("order_count")
-ON_TIME_SUM = F.sum("on_time_orders")
+
+
+def _orders() -> Column:
+    return F.sum("order_count")
+
+
+def _on_time() -> Column:
+    return F.sum("on_time_orders")
 
 
 def delivery_summary(silver_orders: DataFrame) -> DataFrame:
@@ -64,8 +70,8 @@ def otif_summary(daily: DataFrame) -> DataFrame:
     """
     rows = active(daily)
     stats = rows.agg(
-        ORDERS_SUM.alias("orders"),
-        ON_TIME_SUM.alias("on_time"),
+        _orders().alias("orders"),
+        _on_time().alias("on_time"),
         mean_of_hundredths("avg_delay", 2).alias("avg_delay"),
         F.percentile(F.col("avg_delay"), F.array(F.lit(0.5), F.lit(0.9))).alias("_p"),
     )
@@ -83,7 +89,7 @@ def otif_by(
     daily: DataFrame, keys: Sequence[str], digits: int = 2, with_delay: bool = True
 ) -> DataFrame:
     """OTIF per group of active rows: orders, on_time, otif_pct and avg_delay."""
-    aggs = [ORDERS_SUM.alias("orders"), ON_TIME_SUM.alias("on_time")]
+    aggs = [_orders().alias("orders"), _on_time().alias("on_time")]
     if with_delay:
         aggs.append(mean_of_hundredths("avg_delay", 2).alias("avg_delay"))
     grouped = active(daily).groupBy(*keys).agg(*aggs)
@@ -155,7 +161,7 @@ def otif_vs_overall(daily: DataFrame, by: str = "region") -> DataFrame:
     else:
         raise ValueError("by must be 'region' or 'quarter'")
     groups = keyed.groupBy("group_key").agg(
-        ORDERS_SUM.alias("orders"), ON_TIME_SUM.alias("on_time")
+        _orders().alias("orders"), _on_time().alias("on_time")
     )
     whole = Window.partitionBy()
     return (
@@ -184,7 +190,7 @@ def otif_matrix(daily: DataFrame) -> DataFrame:
     """
     rows = active(daily)
     rates = rows.groupBy("product", "region").agg(
-        pct(ON_TIME_SUM, ORDERS_SUM, 1).alias("otif_pct")
+        pct(_on_time(), _orders(), 1).alias("otif_pct")
     )
     return complete_grid(
         rates.where(F.col("region").isNotNull()), "product", "region", "otif_pct", rows
@@ -201,13 +207,13 @@ def delivery_kpis(daily: DataFrame, sla_days: int = 5) -> DataFrame:
     rows = active(daily)
     q3 = F.quarter("date") == 3
     overall = rows.agg(
-        pct(ON_TIME_SUM, ORDERS_SUM, 1).alias("otif_pct"),
+        pct(_on_time(), _orders(), 1).alias("otif_pct"),
         F.sum(F.when(q3, F.col("on_time_orders"))).alias("_q3_on_time"),
         F.sum(F.when(q3, F.col("order_count"))).alias("_q3_orders"),
     )
     worst = (
         rows.groupBy("product")
-        .agg(pct(ON_TIME_SUM, ORDERS_SUM, 1).alias("rate"))
+        .agg(pct(_on_time(), _orders(), 1).alias("rate"))
         .agg(F.min(F.struct(F.col("rate"), F.col("product"))).alias("_w"))
     )
     # The lead time is rounded from the exact mean of hundredths plus the SLA.
@@ -264,7 +270,7 @@ def undelivered_by_segment(daily: DataFrame) -> DataFrame:
     """
     segments = daily.groupBy("region", "product").agg(
         F.sum("undelivered_orders").alias("undelivered"),
-        ORDERS_SUM.alias("_orders"),
+        _orders().alias("_orders"),
     )
     whole = Window.partitionBy()
     return (

@@ -403,7 +403,7 @@ FROM events
 """
 
 IMBALANCE_EVENTS_SQL = DAILY_TABLE_CTES_SQL + _EVENTS_CTE.format(source="daily") + """
-SELECT * FROM events ORDER BY date, product, overflow_region, stockout_region
+SELECT * FROM events
 """
 
 IMBALANCE_KPIS_SQL = DAILY_TABLE_CTES_SQL + _EVENTS_CTE.format(source="daily") + _KPIS_SELECT

@@ -93,7 +93,10 @@ def annotate_lines(lines: DataFrame, feed: str) -> DataFrame:
         .when(F.size(missing) > 0, F.concat(F.lit("missing column: "), F.array_join(missing, ", ")))
     )
     values = {
-        n: F.nullif(F.try_element_at(F.col("fields"), positions[n].cast("int")), F.lit(""))
+        n: F.nullif(
+            F.when(positions[n] > 0, F.try_element_at(F.col("fields"), positions[n].cast("int"))),
+            F.lit(""),
+        )
         for n in names
     }
     is_data = (F.col("line_no") > 1) & (F.col("text") != "")
@@ -203,7 +206,7 @@ def lines_from_csv_files(spark: SparkSession, path: str) -> DataFrame:
     its path relative to ``path``. The result feeds :func:`load_feed_files`.
     """
     root = path.rstrip("/")
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     named = files.select(
         F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(root.split("://")[-1]) + "/", "")
         .alias("file_name"),
