@@ -169,6 +169,20 @@ def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _lake(spark, source_dir, "landing").write(audit, "reports", "file_audit")
 
 
+def landing_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily table built from the accepted landing CSV files alone.
+
+    The landing loads of the three feeds become the bronze tables; silver and
+    gold follow as for the Parquet feeds. Rejected files contribute nothing.
+    """
+    lines = tables.read_landing_lines(spark, source_dir)
+    feeds = {
+        feed: landing.load_feed_files(lines, feed).drop("file_name", "line_no")
+        for feed in landing.FEED_SCHEMAS
+    }
+    return pipeline.daily_from_feeds(feeds)
+
+
 # Quality -----------------------------------------------------------------------
 
 

@@ -116,7 +116,8 @@ def filter_slice(
         cond = cond & (F.col(date_col) >= F.to_date(F.lit(start)))
     if end is not None:
         cond = cond & (F.col(date_col) <= F.to_date(F.lit(end)))
-    return daily.where(F.coalesce(cond, F.lit(False)))
+    # A NULL condition keeps no row, and the bare predicate reaches the scan.
+    return daily.where(cond)
 
 
 def filter_domain(daily: DataFrame) -> DataFrame:

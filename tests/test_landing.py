@@ -176,3 +176,19 @@ def test_csv_folder_reader_matches_line_table(spark, edge_lines, tmp_path):
 def test_typed_schema(edge_lines):
     loaded = landing.load_feed_files(edge_lines, "orders")
     assert [f.dataType for f in loaded.schema.fields][2:] == [f.dataType for f in schemas.ORDERS.fields]
+
+
+def test_landing_daily_table_equals_daily_table_of_brute_force_loads(spark, sample_dir):
+    from stockflow import jobs
+    from stockflow.plans import pipeline
+
+    lines_df = tables.read_landing_lines(spark, sample_dir)
+    lines = [r.asDict() for r in lines_df.collect()]
+    feeds = {}
+    for feed, schema in landing.FEED_SCHEMAS.items():
+        rows, _ = brute_force_load(lines, feed)
+        feeds[feed] = spark.createDataFrame([r[2:] for r in rows], schema)
+    expected = sorted((tuple(r) for r in pipeline.daily_from_feeds(feeds).collect()), key=str)
+    got = sorted((tuple(r) for r in jobs.landing_daily_table(spark, sample_dir).collect()), key=str)
+    assert len(got) > 0
+    assert got == expected
