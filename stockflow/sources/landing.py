@@ -205,11 +205,17 @@ def lines_from_csv_files(spark: SparkSession, path: str) -> DataFrame:
     from 1; ``feed`` is the name of the folder holding the file, ``file_name``
     its path relative to ``path``. The result feeds :func:`load_feed_files`.
     """
-    root = path.rstrip("/")
-    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).text(path.rstrip("/"), wholetext=True)
+    return lines_from_whole_files(files, path)
+
+
+def lines_from_whole_files(files: DataFrame, path: str) -> DataFrame:
+    """Split whole-file text rows (``value`` plus file metadata) into landing lines."""
+    root = path.rstrip("/").split("://")[-1]
     named = files.select(
-        F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(root.split("://")[-1]) + "/", "")
-        .alias("file_name"),
+        F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + _escape(root) + "/", "").alias(
+            "file_name"
+        ),
         F.col("value").alias("content"),
     )
     exploded = named.select(
