@@ -67,24 +67,28 @@ def stockout_exposure(silver_orders: DataFrame, silver_inventory: DataFrame) ->
     """
     calendar = next_stockout_calendar(silver_inventory)
     first_day = silver_inventory.agg(F.min("date").alias("_first_day"))
-    delivered = (
-        silver_orders.where(F.col("actual_delivery_date").isNotNull())
-        .select("order_id", "region", "product", "order_date", "actual_delivery_date", "on_time")
-        .crossJoin(first_day)
-        .withColumn("day", F.greatest(F.col("order_date"), F.col("_first_day")))
+    delivered = silver_orders.where(F.col("actual_delivery_date").isNotNull()).select(
+        "order_id", "region", "product", "order_date", "actual_delivery_date", "on_time"
     )
-    matched = delivered.join(calendar, ["region", "product", "day"], "left")
-    exposed_row = F.coalesce(
-        F.col("next_stockout") <= F.col("actual_delivery_date"), F.lit(False)
+    exposed_ids = (
+        delivered.crossJoin(first_day)
+        .withColumn("day", F.greatest(F.col("order_date"), F.col("_first_day")))
+        .join(calendar, ["region", "product", "day"], "inner")
+        .where(F.col("next_stockout") <= F.col("actual_delivery_date"))
+        .select(F.col("order_id").alias("_exposed_id"))
+        .distinct()
     )
-    by_order = Window.partitionBy("order_id")
-    return matched.select(
+    # Distinct ids are combined map-side, so many copies of one id cost one row
+    # per task; the join back by id is one AQE can split on a hot id.
+    return delivered.join(
+        exposed_ids, delivered["order_id"] == exposed_ids["_exposed_id"], "left"
+    ).select(
         "order_id",
         "region",
         "product",
         "order_date",
         "on_time",
-        F.max(exposed_row).over(by_order).alias("had_stockout"),
+        F.col("_exposed_id").isNotNull().alias("had_stockout"),
     )
 
 

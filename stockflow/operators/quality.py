@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow import schemas
@@ -243,32 +243,32 @@ def overcapacity_anomalies(production: DataFrame) -> DataFrame:
     return _most_days_first(grouped, ["plant", "product"])
 
 
-def _conflict_flag(columns: Sequence[str], over: Window | None = None) -> Column:
-    """True when some column holds two distinct non-NULL values in the group."""
-    tests = []
-    for c in columns:
-        lo, hi = F.min(c), F.max(c)
-        if over is not None:
-            lo, hi = lo.over(over), hi.over(over)
-        tests.append(F.coalesce(lo != hi, F.lit(False)))
+def _conflict_flag(columns: Sequence[str]) -> Column:
+    """Aggregate: true when some column holds two distinct non-NULL values in the group."""
+    tests = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in columns]
     return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
-def duplicate_rows(orders: DataFrame) -> DataFrame:
-    """Every order row whose order_id is held by two or more rows, by order_id.
+def _rows_of_ids(orders: DataFrame, ids: DataFrame) -> DataFrame:
+    """Order rows whose order_id is in ``ids``, sorted by every column.
 
-    One shuffle by order_id: a window count marks the repeated ids.
+    ``ids`` comes from a partial aggregation, so a hot id costs one row per map
+    task there; the semi-join back is a shuffle join AQE can split on a hot id.
     """
-    by_id = Window.partitionBy("order_id")
     cols = schemas.ORDERS.fieldNames()
     return (
-        orders.withColumn("_rows", F.count(F.lit(1)).over(by_id))
-        .where(F.col("_rows") > 1)
+        orders.join(ids, "order_id", "left_semi")
         .select(*cols)
         .orderBy(*[F.col(c).asc_nulls_last() for c in cols])
     )
 
 
+def duplicate_rows(orders: DataFrame) -> DataFrame:
+    """Every order row whose order_id is held by two or more rows, by order_id."""
+    repeated = key_groups(orders, ["order_id"]).where(F.col("_rows") > 1).select("order_id")
+    return _rows_of_ids(orders, repeated)
+
+
 def duplicate_classification(df: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
     """Repeated keys split into identical and conflicting groups, with conflicting rows.
 
@@ -306,16 +306,14 @@ def duplicate_classification_all(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def conflicting_duplicates(orders: DataFrame) -> DataFrame:
     """All rows of every order_id whose copies disagree in some column, by order_id."""
-    by_id = Window.partitionBy("order_id")
-    cols = schemas.ORDERS.fieldNames()
-    others = [c for c in cols if c != "order_id"]
-    return (
-        orders.withColumn("_rows", F.count(F.lit(1)).over(by_id))
-        .withColumn("_conflict", _conflict_flag(others, by_id))
+    others = [c for c in schemas.ORDERS.fieldNames() if c != "order_id"]
+    conflicting = (
+        orders.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_rows"), _conflict_flag(others).alias("_conflict"))
         .where((F.col("_rows") > 1) & F.col("_conflict"))
-        .select(*cols)
-        .orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+        .select("order_id")
     )
+    return _rows_of_ids(orders, conflicting)
 
 
 def layer_reconciliation(

@@ -1,11 +1,11 @@
 """Strict loading of the raw CSV landing area.
 
 The landing area holds the three feeds as CSV files, one row per physical
-line: (file_name, feed, line_no, line). Files are small (a few hundred lines)
-but there are many of them, so everything is done per line with column
-expressions, and per file with windows over ``file_name``: the lines are
-shuffled once by file, and the header binding, the checks and the file
-verdict all reuse that partitioning.
+line: (file_name, feed, line_no, line). Everything is done per line with
+column expressions; what belongs to a file (its header, its verdict) is a
+per-file aggregate joined back to the lines by ``file_name``. Aggregates are
+combined map-side and AQE splits a skewed join key, so no file, however large,
+has to fit in one task.
 
 Rules, per file:
 
@@ -25,7 +25,7 @@ Rules, per file:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
@@ -72,16 +72,22 @@ def annotate_lines(lines: DataFrame, feed: str) -> DataFrame:
 
     Columns: file_name, feed, line_no, is_data, the schema's columns as raw
     text (``_v_<name>``), ``_problem`` (text or NULL) for data lines and
-    ``_header_problem`` for the file.
+    ``_header_problem`` for the file. The header of each file is a one-row
+    aggregate per file joined back to its lines, so a very large file is
+    split by AQE on the join instead of landing whole in one task.
     """
     schema = FEED_SCHEMAS[feed]
     text = F.regexp_replace(F.col("line"), "\r$", "")
     base = lines.where(F.col("feed") == feed).select(
-        "file_name", "feed", "line_no", text.alias("text")
+        "line_id", "file_name", "feed", "line_no", text.alias("text")
     )
-    by_file = Window.partitionBy("file_name")
-    parsed = base.withColumn("fields", split_fields(F.col("text"))).withColumn(
-        "header", F.first(F.when(F.col("line_no") == 1, F.col("fields")), ignorenulls=True).over(by_file)
+    headers = (
+        base.where(F.col("line_no") == 1)
+        .groupBy("file_name")
+        .agg(F.min_by(split_fields(F.col("text")), F.col("line_id")).alias("header"))
+    )
+    parsed = base.withColumn("fields", split_fields(F.col("text"))).join(
+        headers, "file_name", "left"
     )
     names = schema.fieldNames()
     positions = {n: F.array_position(F.col("header"), n) for n in names}
@@ -129,16 +135,21 @@ def annotate_lines(lines: DataFrame, feed: str) -> DataFrame:
 
 
 def load_feed_files(lines: DataFrame, feed: str) -> DataFrame:
-    """Typed rows of every accepted file of ``feed``: (file_name, line_no, columns...)."""
+    """Typed rows of every accepted file of ``feed``: (file_name, line_no, columns...).
+
+    The verdict per file is a partial aggregation; the accepted files are
+    semi-joined back to their data lines.
+    """
     schema = FEED_SCHEMAS[feed]
     annotated = annotate_lines(lines, feed)
-    by_file = Window.partitionBy("file_name")
-    rejected = F.max(
-        F.col("_problem").isNotNull() | F.col("_header_problem").isNotNull()
-    ).over(by_file)
-    kept = annotated.withColumn("_rejected", rejected).where(
-        F.col("is_data") & ~F.col("_rejected")
+    bad = F.col("_problem").isNotNull() | F.col("_header_problem").isNotNull()
+    accepted = (
+        annotated.groupBy("file_name")
+        .agg(F.max(bad).alias("_rejected"))
+        .where(~F.col("_rejected"))
+        .select("file_name")
     )
+    kept = annotated.where(F.col("is_data")).join(accepted, "file_name", "left_semi")
     return kept.select(
         "file_name",
         "line_no",
