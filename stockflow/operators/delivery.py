@@ -192,9 +192,9 @@ def otif_matrix(daily: DataFrame) -> DataFrame:
     rates = rows.groupBy("product", "region").agg(
         pct(_on_time(), _orders(), 1).alias("otif_pct")
     )
-    return complete_grid(
-        rates.where(F.col("region").isNotNull()), "product", "region", "otif_pct", rows
-    ).orderBy(F.col("product").asc_nulls_last(), F.col("region").asc_nulls_last())
+    return complete_grid(rates, "product", "region", "otif_pct", rows).orderBy(
+        F.col("product").asc_nulls_last(), F.col("region").asc_nulls_last()
+    )
 
 
 def delivery_kpis(daily: DataFrame, sla_days: int = 5) -> DataFrame:

@@ -8,24 +8,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest column domain shipped to every task as one array; beyond it the grid
+# is built with a shuffled cartesian product instead.
+MAX_BROADCAST_DOMAIN = 100_000
+
+
 def complete_grid(
-    rates: DataFrame, row_key: str, col_key: str, value: str, domain: DataFrame
+    rates: DataFrame,
+    long_key: str,
+    short_key: str,
+    value: str,
+    domain: DataFrame,
+    max_broadcast: int = MAX_BROADCAST_DOMAIN,
 ) -> DataFrame:
-    """Long-form matrix over every (row_key, col_key) pair of the domains.
+    """Long-form matrix over every (long_key, short_key) pair of ``domain``.
 
-    ``rates`` holds at most one ``value`` per pair and no NULL ``col_key``.
-    Each row key gathers its values into a map, the column domain is one sorted
-    array from a one-row aggregate of ``domain``, and exploding that array
-    fills missing pairs with NULL. No two data rows are ever paired up.
+    ``rates`` holds at most one ``value`` per pair, and every ``long_key`` of
+    ``domain`` occurs in it. ``short_key`` is the small dimension (regions,
+    plants): its distinct values are counted first and, within
+    ``max_broadcast``, gathered into one sorted array that every row of the
+    large dimension explodes, filling missing pairs with NULL from a per-row
+    map. A larger domain falls back to Spark's own cartesian product of the two
+    distinct-value sets, which its planner sizes and shuffles. Either way the
+    result is the full grid, which is as large as the output requires.
     """
-    per_row = rates.groupBy(row_key).agg(
-        F.map_from_entries(F.collect_list(F.struct(col_key, value))).alias("_values")
+    shorts = domain.select(short_key).where(F.col(short_key).isNotNull()).distinct()
+    if shorts.count() > max_broadcast:
+        longs = domain.select(long_key).distinct()
+        grid = longs.crossJoin(shorts)
+        return grid.join(
+            rates,
+            grid[long_key].eqNullSafe(rates[long_key]) & (grid[short_key] == rates[short_key]),
+            "left",
+        ).select(grid[long_key], grid[short_key], rates[value])
+    per_long = rates.where(F.col(short_key).isNotNull()).groupBy(long_key).agg(
+        F.map_from_entries(F.collect_list(F.struct(short_key, value))).alias("_values")
     )
-    columns = domain.agg(F.sort_array(F.collect_set(col_key)).alias("_columns"))
+    columns = shorts.agg(F.sort_array(F.collect_list(short_key)).alias("_columns"))
     return (
-        per_row.crossJoin(columns)
-        .select(row_key, F.explode("_columns").alias(col_key), "_values")
-        .select(row_key, col_key, F.col("_values")[F.col(col_key)].alias(value))
+        per_long.crossJoin(F.broadcast(columns))
+        .select(long_key, F.explode("_columns").alias(short_key), "_values")
+        .select(long_key, short_key, F.col("_values")[F.col(short_key)].alias(value))
     )
 
 

@@ -54,16 +54,21 @@ def utilization_matrix(daily: DataFrame) -> DataFrame:
     """Mean utilization (4 dp) for every plant and product pair, in long form.
 
     The grid is complete over the plants and products of rows with a plant; a
-    pair with no rows or no values is NULL. Pivot with ``to_wide`` for the
-    plant by product matrix.
+    pair with no rows or no values is NULL. Plants (one or two per region) are
+    the small dimension spread over every product. Pivot with ``to_wide`` for
+    the plant by product matrix.
     """
     rows = daily.where(F.col("plant").isNotNull())
     rates = rows.groupBy("plant", "product").agg(
         mean_of_ratios("produced_quantity", "production_capacity", 4).alias("avg_utilization")
     )
-    return complete_grid(
-        rates.where(F.col("product").isNotNull()), "plant", "product", "avg_utilization", rows
-    ).orderBy(F.col("plant").asc_nulls_last(), F.col("product").asc_nulls_last())
+    named = rows.where(F.col("product").isNotNull())
+    grid = complete_grid(
+        rates.where(F.col("product").isNotNull()), "product", "plant", "avg_utilization", named
+    )
+    return grid.select("plant", "product", "avg_utilization").orderBy(
+        F.col("plant").asc_nulls_last(), F.col("product").asc_nulls_last()
+    )
 
 
 # DuckDB SQL stating each plant query over the raw tables.

@@ -132,3 +132,18 @@ def test_constant_series_has_no_correlation(spark):
     ]
     daily = spark.createDataFrame(rows, "date date, region string, product string, stock_level int")
     assert [tuple(r) for r in inventory.stock_correlation(daily).collect()] == [("A", "NA", "EU", None)]
+
+
+def test_grid_fallback_gives_the_same_matrix(spark):
+    from stockflow.operators.matrix import complete_grid
+
+    rates = spark.createDataFrame(
+        [("A", "EU", 1.0), ("A", "NA", 2.0), ("B", "NA", 3.0), ("C", "EU", None)],
+        "product string, region string, rate double",
+    )
+    broadcast = _rows(complete_grid(rates, "product", "region", "rate", rates))
+    shuffled = _rows(complete_grid(rates, "product", "region", "rate", rates, max_broadcast=0))
+    assert broadcast == shuffled == [
+        ("A", "EU", 1.0), ("A", "NA", 2.0), ("B", "EU", None), ("B", "NA", 3.0),
+        ("C", "EU", None), ("C", "NA", None),
+    ]
