@@ -36,11 +36,14 @@ def complete_grid(
     if shorts.count() > max_broadcast:
         longs = domain.select(long_key).distinct()
         grid = longs.crossJoin(shorts)
+        known = rates.select(
+            F.col(long_key).alias("_long"), F.col(short_key).alias("_short"), F.col(value).alias("_value")
+        )
         return grid.join(
-            rates,
-            grid[long_key].eqNullSafe(rates[long_key]) & (grid[short_key] == rates[short_key]),
+            known,
+            F.col(long_key).eqNullSafe(F.col("_long")) & (F.col(short_key) == F.col("_short")),
             "left",
-        ).select(grid[long_key], grid[short_key], rates[value])
+        ).select(long_key, short_key, F.col("_value").alias(value))
     per_long = rates.where(F.col(short_key).isNotNull()).groupBy(long_key).agg(
         F.map_from_entries(F.collect_list(F.struct(short_key, value))).alias("_values")
     )
