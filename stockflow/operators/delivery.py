@@ -272,11 +272,15 @@ def undelivered_by_segment(daily: DataFrame) -> DataFrame:
         F.sum("undelivered_orders").alias("undelivered"),
         _orders().alias("_orders"),
     )
-    whole = Window.partitionBy()
+    # Whole-table totals are one-row aggregates broadcast back to the segments,
+    # so the number of segments never has to fit in one task.
+    totals = segments.agg(
+        F.sum("_orders").alias("_all_orders"),
+        F.sum(F.when(F.col("undelivered") > 0, F.col("undelivered"))).alias("total_undelivered"),
+    )
     return (
-        segments.withColumn("_all_orders", F.sum("_orders").over(whole))
-        .where(F.col("undelivered") > 0)
-        .withColumn("total_undelivered", F.sum("undelivered").over(whole))
+        segments.where(F.col("undelivered") > 0)
+        .crossJoin(F.broadcast(totals))
         .select(
             "region",
             "product",

@@ -228,19 +228,21 @@ def imbalance_by_pair(events: DataFrame) -> DataFrame:
         F.sum(F.col("idle_stock").cast("long")).alias("_idle"),
         F.count(F.lit(1)).alias("_n"),
     )
-    whole = Window.partitionBy()
-    return (
-        grouped.select(
-            "product",
-            "overflow_region",
-            "stockout_region",
-            F.concat_ws(" -> ", "overflow_region", "stockout_region").alias("route"),
-            "days",
-            round_ratio("_idle", "_n", 0).alias("avg_idle_stock"),
-        )
-        .withColumn("mean_days", F.avg("days").over(whole))
-        .withColumn("mean_idle_stock", F.avg("avg_idle_stock").over(whole))
-        .orderBy(F.col("days").desc(), F.col("product").asc_nulls_last(), F.col("route"))
+    pairs = grouped.select(
+        "product",
+        "overflow_region",
+        "stockout_region",
+        F.concat_ws(" -> ", "overflow_region", "stockout_region").alias("route"),
+        "days",
+        round_ratio("_idle", "_n", 0).alias("avg_idle_stock"),
+    )
+    # The means over all pairs are a one-row aggregate broadcast back, so the
+    # pair table (which grows with the product range) is never gathered in one task.
+    means = pairs.agg(
+        F.avg("days").alias("mean_days"), F.avg("avg_idle_stock").alias("mean_idle_stock")
+    )
+    return pairs.crossJoin(F.broadcast(means)).orderBy(
+        F.col("days").desc(), F.col("product").asc_nulls_last(), F.col("route")
     )
 
 
