@@ -187,60 +187,74 @@ def landing_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each raw feed."""
     return quality.row_counts(tables.read_feeds(spark, source_dir))
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in every column of each raw feed."""
     return quality.null_counts(tables.read_feeds(spark, source_dir))
 
 
 def duplicate_key_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checked-key values held by more than one row, per feed."""
     return quality.duplicate_key_groups(tables.read_feeds(spark, source_dir))
 
 
 def rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows breaking the stock and capacity rules."""
     return quality.rule_violations(
         tables.read_inventory(spark, source_dir), tables.read_production(spark, source_dir)
     )
 
 
 def grid_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock rows against the full day x region x product grid."""
     return quality.grid_completeness(tables.read_inventory(spark, source_dir))
 
 
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of every product and region value in the raw stock feed."""
     return quality.value_counts(tables.read_inventory(spark, source_dir))
 
 
 def stockout_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw stock rows at or below zero per region and product."""
     return quality.stockout_anomalies(tables.read_inventory(spark, source_dir))
 
 
 def overflow_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw stock rows above warehouse capacity per region and product."""
     return quality.overflow_anomalies(tables.read_inventory(spark, source_dir))
 
 
 def overcapacity_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw output rows above plant capacity per plant and product."""
     return quality.overcapacity_anomalies(tables.read_production(spark, source_dir))
 
 
 def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw order row whose order id repeats, for review."""
     return quality.duplicate_rows(tables.read_orders(spark, source_dir))
 
 
 def duplicate_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys per feed split into identical and conflicting copies."""
     return quality.duplicate_classification_all(tables.read_feeds(spark, source_dir))
 
 
 def conflicting_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order rows of every order id whose copies disagree."""
     return quality.conflicting_duplicates(tables.read_orders(spark, source_dir))
 
 
 def obt_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders never delivered and rows with negative stock in the daily table."""
     return inventory.obt_quality(_daily(spark, source_dir))
 
 
 def bronze_anomaly_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw-layer review of all three feeds as one report."""
     return reviews.bronze_anomaly_review(tables.read_feeds(spark, source_dir))
 
 
@@ -248,50 +262,62 @@ def bronze_anomaly_review(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-level delivery figures over delivered orders."""
     return delivery.delivery_summary(_silver_orders(spark, source_dir))
 
 
 def otif_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overall on-time rate with mean, median and P90 of the daily mean delay."""
     return delivery.otif_summary(_daily(spark, source_dir))
 
 
 def otif_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate and mean daily delay per region, worst first."""
     return delivery.otif_by_region(_daily(spark, source_dir))
 
 
 def otif_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate and mean daily delay per product, worst first."""
     return delivery.otif_by_product(_daily(spark, source_dir))
 
 
 def otif_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly on-time trend."""
     return delivery.otif_by_month(_daily(spark, source_dir))
 
 
 def otif_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonal on-time profile by calendar quarter, years pooled."""
     return delivery.otif_by_quarter(_daily(spark, source_dir))
 
 
 def otif_period_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarters ranked by on-time rate against the mean of quarter rates."""
     return delivery.otif_period_ranking(_daily(spark, source_dir), "quarter")
 
 
 def otif_vs_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's on-time rate against the pooled rate, with the spread."""
     return delivery.otif_vs_overall(_daily(spark, source_dir), "region")
 
 
 def otif_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate for every product and region pair (long form)."""
     return delivery.otif_matrix(_daily(spark, source_dir))
 
 
 def delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline delivery figures for a 5-day promise."""
     return delivery.delivery_kpis(_daily(spark, source_dir), sla_days=5)
 
 
 def sla_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promised lead time from the data against the actual lead time."""
     return delivery.sla_check(_silver_orders(spark, source_dir))
 
 
 def undelivered_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region and product segments with undelivered orders, most first."""
     return delivery.undelivered_by_segment(_daily(spark, source_dir))
 
 
@@ -299,70 +325,87 @@ def undelivered_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inventory_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stockout and overflow counts and mean warehouse utilization."""
     return inventory.inventory_summary(_silver_inventory(spark, source_dir))
 
 
 def stockout_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of stock days out of stock per region and product."""
     return inventory.stockout_frequency(_daily(spark, source_dir))
 
 
 def overflow_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of stock days above capacity per region and product."""
     return inventory.overflow_frequency(_daily(spark, source_dir))
 
 
 def region_stock_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stockout and overflow shares and mean stock per region."""
     return inventory.region_stock_profile(_daily(spark, source_dir))
 
 
 def flag_rate_by_region_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stockout rate per region and quarter (heat-map data)."""
     return inventory.flag_rate_by_region_period(_daily(spark, source_dir), "stockout", "quarter")
 
 
 def stockout_by_product_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stockout rate per product and quarter."""
     return inventory.stockout_by_product_period(_daily(spark, source_dir), "quarter")
 
 
 def stockout_days_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct stockout days per region, marking the worst."""
     return inventory.stockout_days_by_region(_daily(spark, source_dir))
 
 
 def imbalance_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days and products where one region overflows while another is empty."""
     return inventory.imbalance_events(_daily(spark, source_dir))
 
 
 def imbalance_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imbalance days and mean idle stock."""
     return inventory.imbalance_kpis(_daily(spark, source_dir))
 
 
 def imbalance_by_donor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imbalance days and idle stock per product and overflowing region."""
     return inventory.imbalance_by_donor(_daily(spark, source_dir))
 
 
 def imbalance_by_pair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock transfer candidates per product and region pair."""
     return inventory.imbalance_by_pair(inventory.imbalance_events(_daily(spark, source_dir)))
 
 
 def stock_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of daily stock between every two regions per product."""
     return inventory.stock_correlation(_daily(spark, source_dir))
 
 
 def negative_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which supply did not cover demand, per region and product."""
     return inventory.negative_gap_days(_daily(spark, source_dir))
 
 
 def plant_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean utilization and over-capacity share per plant and product."""
     return production.plant_utilization(_silver_production(spark, source_dir))
 
 
 def plant_region_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Utilization per plant, region and product of the daily table."""
     return production.plant_region_utilization(_daily(spark, source_dir))
 
 
 def utilization_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean utilization for every plant and product pair (long form)."""
     return production.utilization_matrix(_daily(spark, source_dir))
 
 
 def sliced_imbalance_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imbalance headline figures for the default dashboard slice."""
     return inventory.imbalance_kpis(DEFAULT_REQUEST.slice(_daily(spark, source_dir)))
 
 
@@ -370,30 +413,37 @@ def sliced_imbalance_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stockout_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders flagged when their series ran out of stock in their cycle."""
     return _exposure(spark, source_dir)
 
 
 def exposure_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size, share and on-time rate of exposed and unexposed delivered orders."""
     return causes.exposure_impact(_exposure(spark, source_dir))
 
 
 def otif_by_same_day_stockout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate of orders placed on stockout days against other days."""
     return causes.otif_by_same_day_stockout(_daily(spark, source_dir))
 
 
 def delay_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders late and share of days with any stockout."""
     return causes.delay_kpis(_daily(spark, source_dir))
 
 
 def stockout_delay_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stockout rate beside mean daily delay per quarter, marking the peak."""
     return causes.stockout_delay_by_period(_daily(spark, source_dir), "quarter")
 
 
 def stockout_free_otif(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What-if on-time rate if exposed orders did as well as unexposed ones."""
     return causes.stockout_free_otif(_daily(spark, source_dir), _exposure(spark, source_dir))
 
 
 def sliced_stockout_free_otif(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stockout what-if for the default dashboard slice."""
     r = DEFAULT_REQUEST
     return causes.sliced_stockout_free_otif(
         _daily(spark, source_dir), _exposure(spark, source_dir), r.regions, r.products, r.start, r.end
@@ -401,10 +451,12 @@ def sliced_stockout_free_otif(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def sla_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate under promises of 5, 6, 7, 8 and 10 days."""
     return causes.sla_scenarios(_daily(spark, source_dir))
 
 
 def stockout_impact_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exposure, group comparison and stockout-free estimate as one report."""
     return reviews.stockout_impact_study(_daily(spark, source_dir), _exposure(spark, source_dir))
 
 
@@ -412,18 +464,22 @@ def stockout_impact_study(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def excess_production_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of output above capacity, 40 bins."""
     return distributions.excess_production_histogram(tables.read_production(spark, source_dir))
 
 
 def lead_time_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of lead time of delivered orders, 30 bins."""
     return distributions.lead_time_histogram(_silver_orders(spark, source_dir))
 
 
 def delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of signed delay against the promise, 40 bins."""
     return distributions.delay_histogram(_silver_orders(spark, source_dir))
 
 
 def warehouse_utilization_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of warehouse utilization in [-0.5, 2], 50 bins."""
     return distributions.warehouse_utilization_histogram(_silver_inventory(spark, source_dir))
 
 
@@ -438,14 +494,17 @@ def dashboard_request(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def problem_tab(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery tab of the default dashboard slice as one report."""
     return dashboard.problem_tab(DEFAULT_REQUEST.slice(_stored_daily(spark, source_dir)))
 
 
 def stock_tab(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock tab of the default dashboard slice as one report."""
     return dashboard.stock_tab(DEFAULT_REQUEST.slice(_stored_daily(spark, source_dir)))
 
 
 def causes_tab(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Root-cause tab of the default dashboard slice as one report."""
     return dashboard.causes_tab(
         DEFAULT_REQUEST.slice(_stored_daily(spark, source_dir)), _exposure(spark, source_dir)
     )
