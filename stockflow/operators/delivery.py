@@ -192,7 +192,7 @@ def otif_matrix(daily: DataFrame) -> DataFrame:
     rates = rows.groupBy("product", "region").agg(
         pct(_on_time(), _orders(), 1).alias("otif_pct")
     )
-    return complete_grid(rates, "product", "region", "otif_pct", rows).orderBy(
+    return complete_grid(rates, "product", "region", "otif_pct").orderBy(
         F.col("product").asc_nulls_last(), F.col("region").asc_nulls_last()
     )
 

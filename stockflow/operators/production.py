@@ -62,9 +62,8 @@ def utilization_matrix(daily: DataFrame) -> DataFrame:
     rates = rows.groupBy("plant", "product").agg(
         mean_of_ratios("produced_quantity", "production_capacity", 4).alias("avg_utilization")
     )
-    named = rows.where(F.col("product").isNotNull())
     grid = complete_grid(
-        rates.where(F.col("product").isNotNull()), "product", "plant", "avg_utilization", named
+        rates.where(F.col("product").isNotNull()), "product", "plant", "avg_utilization"
     )
     return grid.select("plant", "product", "avg_utilization").orderBy(
         F.col("plant").asc_nulls_last(), F.col("product").asc_nulls_last()

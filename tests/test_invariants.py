@@ -141,8 +141,8 @@ def test_grid_fallback_gives_the_same_matrix(spark):
         [("A", "EU", 1.0), ("A", "NA", 2.0), ("B", "NA", 3.0), ("C", "EU", None)],
         "product string, region string, rate double",
     )
-    broadcast = _rows(complete_grid(rates, "product", "region", "rate", rates))
-    shuffled = _rows(complete_grid(rates, "product", "region", "rate", rates, max_broadcast=0))
+    broadcast = _rows(complete_grid(rates, "product", "region", "rate"))
+    shuffled = _rows(complete_grid(rates, "product", "region", "rate", max_broadcast=0))
     assert broadcast == shuffled == [
         ("A", "EU", 1.0), ("A", "NA", 2.0), ("B", "EU", None), ("B", "NA", 3.0),
         ("C", "EU", None), ("C", "NA", None),
