@@ -296,6 +296,16 @@ def otif_period_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.otif_period_ranking(_daily(spark, source_dir), "quarter")
 
 
+def otif_period_ranking_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months ranked by on-time rate against the mean of month rates."""
+    return delivery.otif_period_ranking(_daily(spark, source_dir), "month")
+
+
+def otif_vs_overall_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each quarter's on-time rate (years pooled) against the pooled rate, with the spread."""
+    return delivery.otif_vs_overall(_daily(spark, source_dir), "quarter")
+
+
 def otif_vs_overall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's on-time rate against the pooled rate, with the spread."""
     return delivery.otif_vs_overall(_daily(spark, source_dir), "region")
@@ -349,6 +359,11 @@ def flag_rate_by_region_period(spark: SparkSession, source_dir: str) -> DataFram
     return inventory.flag_rate_by_region_period(_daily(spark, source_dir), "stockout", "quarter")
 
 
+def overflow_rate_by_region_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overflow rate per region and quarter (heat-map data)."""
+    return inventory.flag_rate_by_region_period(_daily(spark, source_dir), "overflow", "quarter")
+
+
 def stockout_by_product_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stockout rate per product and quarter."""
     return inventory.stockout_by_product_period(_daily(spark, source_dir), "quarter")

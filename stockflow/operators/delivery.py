@@ -343,9 +343,10 @@ SELECT 'Q' || CAST(quarter(date) AS VARCHAR) AS period, {_OTIF} AS otif_pct
 FROM active GROUP BY 1 ORDER BY 1
 """
 
-OTIF_PERIOD_RANKING_SQL = DAILY_TABLE_CTES_SQL + f""",
+def _period_ranking_sql(period_expr: str) -> str:
+    return DAILY_TABLE_CTES_SQL + f""",
 periods AS (
-    SELECT 'Q' || CAST(quarter(date) AS VARCHAR) AS period, {_OTIF_1DP} AS otif_pct
+    SELECT {period_expr} AS period, {_OTIF_1DP} AS otif_pct
     FROM active GROUP BY 1),
 ranked AS (
     SELECT period, otif_pct,
@@ -357,9 +358,14 @@ SELECT period, otif_pct, mean_pct, otif_pct < mean_pct AS below_mean, is_worst
 FROM ranked ORDER BY otif_pct, period
 """
 
-OTIF_VS_OVERALL_SQL = DAILY_TABLE_CTES_SQL + f""",
+
+OTIF_PERIOD_RANKING_SQL = _period_ranking_sql("'Q' || CAST(quarter(date) AS VARCHAR)")
+OTIF_PERIOD_RANKING_MONTH_SQL = _period_ranking_sql("strftime(date, '%Y-%m')")
+
+def _vs_overall_sql(key_expr: str) -> str:
+    return DAILY_TABLE_CTES_SQL + f""",
 groups AS (
-    SELECT region AS group_key, sum(order_count) AS n, sum(on_time_orders) AS k
+    SELECT {key_expr} AS group_key, sum(order_count) AS n, sum(on_time_orders) AS k
     FROM active GROUP BY 1),
 rated AS (
     SELECT group_key,
@@ -371,6 +377,10 @@ SELECT group_key, otif_pct, overall_pct, otif_pct < overall_pct AS below_overall
 FROM rated ORDER BY group_key
 """
 
+
+OTIF_VS_OVERALL_SQL = _vs_overall_sql("region")
+OTIF_VS_OVERALL_QUARTER_SQL = _vs_overall_sql("'Q' || CAST(quarter(date) AS VARCHAR)")
+
 OTIF_MATRIX_SQL = DAILY_TABLE_CTES_SQL + f""",
 rates AS (
     SELECT product, region, sum(on_time_orders) AS k, sum(order_count) AS n

@@ -370,12 +370,17 @@ SELECT region,
 FROM daily GROUP BY region ORDER BY stockout_pct DESC, region
 """
 
-FLAG_RATE_BY_REGION_PERIOD_SQL = DAILY_TABLE_CTES_SQL + f"""
+def _flag_rate_sql(flag: str) -> str:
+    return DAILY_TABLE_CTES_SQL + f"""
 SELECT region, 'Q' || CAST(quarter(date) AS VARCHAR) AS period,
-       {sql_pct("count(*) FILTER (WHERE stockout_flag)", "count(*)", 1)} AS rate_pct
+       {sql_pct(f"count(*) FILTER (WHERE {flag})", "count(*)", 1)} AS rate_pct
 FROM daily GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+
+FLAG_RATE_BY_REGION_PERIOD_SQL = _flag_rate_sql("stockout_flag")
+OVERFLOW_RATE_BY_REGION_PERIOD_SQL = _flag_rate_sql("overflow_flag")
+
 STOCKOUT_BY_PRODUCT_PERIOD_SQL = DAILY_TABLE_CTES_SQL + f"""
 SELECT product, 'Q' || CAST(quarter(date) AS VARCHAR) AS period,
        {sql_pct("count(*) FILTER (WHERE stockout_flag)", "count(*)", 1)} AS stockout_pct

@@ -50,6 +50,7 @@ REFERENCE_SQL = {
     "overflow_frequency": inventory.OVERFLOW_FREQUENCY_SQL,
     "region_stock_profile": inventory.REGION_STOCK_PROFILE_SQL,
     "flag_rate_by_region_period": inventory.FLAG_RATE_BY_REGION_PERIOD_SQL,
+    "overflow_rate_by_region_period": inventory.OVERFLOW_RATE_BY_REGION_PERIOD_SQL,
     "stockout_by_product_period": inventory.STOCKOUT_BY_PRODUCT_PERIOD_SQL,
     "stockout_days_by_region": inventory.STOCKOUT_DAYS_BY_REGION_SQL,
     "imbalance_events": inventory.IMBALANCE_EVENTS_SQL,
@@ -67,6 +68,8 @@ REFERENCE_SQL = {
     "otif_by_quarter": delivery.OTIF_BY_QUARTER_SQL,
     "otif_period_ranking": delivery.OTIF_PERIOD_RANKING_SQL,
     "otif_vs_overall": delivery.OTIF_VS_OVERALL_SQL,
+    "otif_vs_overall_quarter": delivery.OTIF_VS_OVERALL_QUARTER_SQL,
+    "otif_period_ranking_month": delivery.OTIF_PERIOD_RANKING_MONTH_SQL,
     "otif_matrix": delivery.OTIF_MATRIX_SQL,
     "delivery_kpis": delivery.DELIVERY_KPIS_SQL,
     "sla_check": delivery.SLA_CHECK_SQL,
