@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockflow.functions import mean_of_ratios, mean_rounded, pct, period_label, round_ratio
@@ -56,3 +59,34 @@ def test_unknown_grain_is_rejected():
     except ValueError:
         return
     raise AssertionError("expected ValueError")
+
+
+def _exact_round(num: int, den: int, digits: int) -> float:
+    """Half-away-from-zero rounding of num/den computed with exact fractions."""
+    scaled = abs(Fraction(num, den)) * 10**digits
+    whole = int(scaled)
+    if scaled - whole >= Fraction(1, 2):
+        whole += 1
+    return (whole if num >= 0 else -whole) / 10**digits
+
+
+def test_round_ratio_matches_exact_fractions_on_random_pairs(spark):
+    pairs: list[tuple[int, int, int]] = []
+
+    @settings(max_examples=400, derandomize=True)
+    @given(
+        st.integers(min_value=-(10**12), max_value=10**12),
+        st.integers(min_value=1, max_value=10**7),
+        st.integers(min_value=0, max_value=4),
+    )
+    def collect(num, den, digits):
+        pairs.append((num, den, digits))
+
+    collect()
+    # Ties on purpose: halves at every precision.
+    pairs += [(5 * 10**k + 10 ** (k + 1) * m, 10 ** (k + 1), k) for k in range(4) for m in range(3)]
+    df = spark.createDataFrame(pairs, "num long, den long, digits int")
+    exprs = [round_ratio("num", "den", k).alias(f"r{k}") for k in range(5)]
+    got = df.select("num", "den", "digits", *exprs).collect()
+    for row in got:
+        assert row[f"r{row.digits}"] == _exact_round(row.num, row.den, row.digits)
