@@ -47,7 +47,7 @@ def next_stockout_calendar(silver_inventory: DataFrame) -> DataFrame:
         F.col("stockout_flag") & F.col("region").isNotNull() & F.col("product").isNotNull()
     ).select("region", "product", "date")
     previous = F.lag("date").over(Window.partitionBy("region", "product").orderBy("date"))
-    intervals = outs.withColumn("_previous", previous).crossJoin(first_day)
+    intervals = outs.withColumn("_previous", previous).crossJoin(F.broadcast(first_day))
     start = F.coalesce(F.date_add("_previous", 1), F.col("_first_day"))
     return intervals.select(
         "region",
@@ -71,7 +71,7 @@ def stockout_exposure(silver_orders: DataFrame, silver_inventory: DataFrame) ->
         "order_id", "region", "product", "order_date", "actual_delivery_date", "on_time"
     )
     exposed_ids = (
-        delivered.crossJoin(first_day)
+        delivered.crossJoin(F.broadcast(first_day))
         .withColumn("day", F.greatest(F.col("order_date"), F.col("_first_day")))
         .join(calendar, ["region", "product", "day"], "inner")
         .where(F.col("next_stockout") <= F.col("actual_delivery_date"))
@@ -165,7 +165,7 @@ def stockout_free_otif(daily: DataFrame, exposure: DataFrame) -> DataFrame:
     segments = daily.select("region", "product").distinct()
     kept = (
         exposure.join(segments, ["region", "product"], "left_semi")
-        .crossJoin(bounds)
+        .crossJoin(F.broadcast(bounds))
         .where(F.col("order_date").between(F.col("_lo"), F.col("_hi")))
     )
     on_time = F.coalesce(F.col("on_time"), F.lit(False))
@@ -185,7 +185,7 @@ def stockout_free_otif(daily: DataFrame, exposure: DataFrame) -> DataFrame:
     current = pct("_k", "_n", 1)
     potential = round_ratio(numerator, denominator, 1, wide=True)
     return (
-        totals.crossJoin(groups)
+        totals.crossJoin(F.broadcast(groups))
         .select(current.alias("current_pct"), potential.alias("potential_pct"))
         .select(
             "current_pct",

@@ -210,6 +210,8 @@ def delivery_kpis(daily: DataFrame, sla_days: int = 5) -> DataFrame:
         pct(_on_time(), _orders(), 1).alias("otif_pct"),
         F.sum(F.when(q3, F.col("on_time_orders"))).alias("_q3_on_time"),
         F.sum(F.when(q3, F.col("order_count"))).alias("_q3_orders"),
+        F.sum(F.round(F.col("avg_delay") * 100).cast("long")).alias("_delay_h"),
+        F.count("avg_delay").alias("_delay_n"),
     )
     worst = (
         rows.groupBy("product")
@@ -220,22 +222,15 @@ def delivery_kpis(daily: DataFrame, sla_days: int = 5) -> DataFrame:
     lead_time = round_ratio(
         F.col("_delay_h") + F.col("_delay_n") * (100 * sla_days), F.col("_delay_n") * 100, 1
     )
-    delay_parts = rows.agg(
-        F.sum(F.round(F.col("avg_delay") * 100).cast("long")).alias("_delay_h"),
-        F.count("avg_delay").alias("_delay_n"),
-    )
     q3_pct = F.coalesce(pct("_q3_on_time", "_q3_orders", 1), F.lit(0.0))
-    return (
-        overall.crossJoin(delay_parts)
-        .crossJoin(worst)
-        .select(
-            "otif_pct",
-            lead_time.alias("lead_time"),
-            q3_pct.alias("q3_pct"),
-            F.round(q3_pct - F.col("otif_pct"), 1).alias("q3_delta_pp"),
-            F.col("_w.product").alias("worst_product"),
-            F.col("_w.rate").alias("worst_pct"),
-        )
+    # Both sides are one-row aggregates.
+    return overall.crossJoin(F.broadcast(worst)).select(
+        "otif_pct",
+        lead_time.alias("lead_time"),
+        q3_pct.alias("q3_pct"),
+        F.round(q3_pct - F.col("otif_pct"), 1).alias("q3_delta_pp"),
+        F.col("_w.product").alias("worst_product"),
+        F.col("_w.rate").alias("worst_pct"),
     )
 
 

@@ -32,7 +32,7 @@ def histogram(values: DataFrame, col: str, bins: int, integral: bool = False) ->
     else:
         raw = F.floor((F.col("x") - lo) * bins / F.when(hi > lo, hi - lo))
     bin_of = F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")
-    counts = x.crossJoin(stats).select(bin_of.alias("bin")).groupBy("bin").agg(
+    counts = x.crossJoin(F.broadcast(stats)).select(bin_of.alias("bin")).groupBy("bin").agg(
         F.count(F.lit(1)).alias("rows")
     )
     last = F.when(hi == lo, F.lit(0)).otherwise(F.lit(bins - 1))

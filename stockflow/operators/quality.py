@@ -324,7 +324,7 @@ def layer_reconciliation(
         [
             before[name]
             .agg(F.count(F.lit(1)).alias("before"))
-            .crossJoin(after[name].agg(F.count(F.lit(1)).alias("after")))
+            .crossJoin(F.broadcast(after[name].agg(F.count(F.lit(1)).alias("after"))))
             .select(
                 F.lit(name).alias("table_name"),
                 "before",
