@@ -1,6 +1,6 @@
 """Run one job from the command line and store or show its result.
 
-    spark-submit -m stockflow otif_by_region /data/feeds --out /data/results/otif_by_region
+    spark-submit --py-files stockflow.zip stockflow/__main__.py otif_by_region /data/feeds --out /data/results/otif_by_region
     python -m stockflow --list
 
 Without ``--out`` the first rows are printed; with it the whole result is

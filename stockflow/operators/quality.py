@@ -249,24 +249,25 @@ def _conflict_flag(columns: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
-def _rows_of_ids(orders: DataFrame, ids: DataFrame) -> DataFrame:
-    """Order rows whose order_id is in ``ids``, sorted by every column.
+def _rows_of_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys``, sorted by key, then every other column.
 
-    ``ids`` comes from a partial aggregation, so a hot id costs one row per map
-    task there; the semi-join back is a shuffle join AQE can split on a hot id.
+    ``keys`` comes from a partial aggregation, so a hot key costs one row per
+    map task there; the semi-join back is a shuffle join AQE can split on a
+    hot key. Keys match NULL-safely, as NULLs group together in the counts.
     """
-    cols = schemas.ORDERS.fieldNames()
-    return (
-        orders.join(ids, "order_id", "left_semi")
-        .select(*cols)
-        .orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+    renamed = keys.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(key)])
+    match = reduce(
+        lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(key)]
     )
+    order = [*key, *[c for c in df.columns if c not in key]]
+    return df.join(renamed, match, "left_semi").orderBy(*[F.col(c).asc_nulls_last() for c in order])
 
 
-def duplicate_rows(orders: DataFrame) -> DataFrame:
-    """Every order row whose order_id is held by two or more rows, by order_id."""
-    repeated = key_groups(orders, ["order_id"]).where(F.col("_rows") > 1).select("order_id")
-    return _rows_of_ids(orders, repeated)
+def duplicate_rows(df: DataFrame, key: Sequence[str] = schemas.ORDERS_KEY) -> DataFrame:
+    """Every row whose key is held by two or more rows, sorted by key (orders by order_id)."""
+    repeated = key_groups(df, key).where(F.col("_rows") > 1).select(*key)
+    return _rows_of_keys(df, repeated, key)
 
 
 def duplicate_classification(df: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
@@ -304,16 +305,20 @@ def duplicate_classification_all(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def conflicting_duplicates(orders: DataFrame) -> DataFrame:
-    """All rows of every order_id whose copies disagree in some column, by order_id."""
-    others = [c for c in schemas.ORDERS.fieldNames() if c != "order_id"]
+def conflicting_duplicates(df: DataFrame, key: Sequence[str] = schemas.ORDERS_KEY) -> DataFrame:
+    """All rows of every key whose copies disagree in some column, sorted by key.
+
+    A key conflicts when some other column holds two distinct non-NULL values
+    among its rows; its exact copies are returned too.
+    """
+    others = [c for c in df.columns if c not in key]
     conflicting = (
-        orders.groupBy("order_id")
+        df.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_rows"), _conflict_flag(others).alias("_conflict"))
         .where((F.col("_rows") > 1) & F.col("_conflict"))
-        .select("order_id")
+        .select(*key)
     )
-    return _rows_of_ids(orders, conflicting)
+    return _rows_of_keys(df, conflicting, key)
 
 
 def layer_reconciliation(

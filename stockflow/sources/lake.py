@@ -48,15 +48,24 @@ class Lake:
         table: str,
         sort_by: Sequence[str] | None = None,
         partition_by: Sequence[str] | None = None,
+        view: str | None = None,
     ) -> DataFrame:
-        """Overwrite ``layer/table`` with ``df`` and return the table as stored."""
+        """Overwrite ``layer/table`` with ``df`` and return the table as stored.
+
+        ``sort_by`` writes the rows globally sorted, ``partition_by`` lays the
+        files out in folders per value, and ``view`` also registers the stored
+        table as a temporary view under that name.
+        """
         out = df.orderBy(*sort_by) if sort_by else df
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         path = self.path(layer, table)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        stored = self.spark.read.parquet(path)
+        if view:
+            stored.createOrReplaceTempView(view)
+        return stored
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))

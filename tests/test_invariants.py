@@ -147,3 +147,23 @@ def test_grid_fallback_gives_the_same_matrix(spark):
         ("A", "EU", 1.0), ("A", "NA", 2.0), ("B", "EU", None), ("B", "NA", 3.0),
         ("C", "EU", None), ("C", "NA", None),
     ]
+
+
+def test_duplicate_review_with_null_keys(spark):
+    from stockflow.operators import quality
+
+    # Made-up production rows: a NULL plant repeats, one copy disagrees.
+    rows = [
+        (dt.date(2024, 1, 1), None, "NA", "A", 5, 10),
+        (dt.date(2024, 1, 1), None, "NA", "A", 6, 10),
+        (dt.date(2024, 1, 1), "P_NA", "NA", "A", 5, 10),
+        (dt.date(2024, 1, 2), "P_NA", "NA", "A", 5, 10),
+        (dt.date(2024, 1, 2), "P_NA", "NA", "A", 5, None),
+    ]
+    df = spark.createDataFrame(rows, schemas.PRODUCTION)
+    key = schemas.PRODUCTION_KEY
+    assert quality.duplicate_rows(df, key).count() == 4
+    conflicting = quality.conflicting_duplicates(df, key).collect()
+    assert [(r.plant, r.produced_quantity) for r in conflicting] == [(None, 5), (None, 6)]
+    summary = quality.duplicate_classification(df, key, "production").first()
+    assert (summary.groups, summary.identical, summary.conflicting, summary.conflicting_rows) == (2, 1, 1, 2)
