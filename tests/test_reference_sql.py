@@ -124,3 +124,39 @@ def test_job_matches_reference_sql(spark, duck, sample_dir, name):
     # A final ORDER BY (not one inside a window) fixes the row order too.
     if re.search(r"ORDER BY [^)]*$", REFERENCE_SQL[name].strip()):
         assert got == expected
+
+
+# Jobs re-checked on the small copy of the tables with NULLs, repeated rows and
+# repeated keys, when that folder is present beside the samples.
+ODD_CASES = [
+    "silver_production", "silver_inventory", "daily_orders", "gold_daily_table",
+    "null_counts", "duplicate_key_groups", "duplicate_classification", "conflicting_duplicates",
+    "value_counts", "stockout_exposure", "stockout_free_otif", "imbalance_kpis",
+    "imbalance_by_donor", "stock_correlation", "plant_utilization", "otif_matrix",
+    "delivery_kpis", "lead_time_histogram",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    folder = data_root / "odd"
+    if not folder.exists():
+        pytest.skip("no odd sample beside the scale factors")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for table in RAW_TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{odd_dir}/{table}.parquet'")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, name):
+    result = getattr(jobs, name)(spark, odd_dir)
+    got = [tuple(_normal(v) for v in row) for row in result.collect()]
+    expected = [tuple(_normal(v) for v in row) for row in odd_duck.execute(REFERENCE_SQL[name]).fetchall()]
+    assert sorted(got, key=_sort_key) == sorted(expected, key=_sort_key)
