@@ -248,48 +248,54 @@ def imbalance_by_pair(events: DataFrame) -> DataFrame:
 
 CORRELATION_SCHEMA = "product string, region_a string, region_b string, corr double"
 
-# Stock values below this bound keep every Gram-matrix sum exact in int64.
-_EXACT_INT_BOUND = 1 << 20
+# Below these bounds (|stock| < 2^20, at most 2^11 dates) every Gram-matrix sum
+# and every product of sums below stays exact in int64 (under 2^62); beyond
+# them the same arithmetic runs on Python integers.
+_EXACT_VALUE_BOUND = 1 << 20
+_EXACT_DATE_BOUND = 1 << 11
 
 
 def _product_correlations(pdf: pd.DataFrame) -> pd.DataFrame:
     """Pearson correlation of every region pair of one product over common dates."""
     product = pdf["product"].iloc[0]
-    regions = sorted(pdf["region"].unique())
+    regions = np.array(sorted(pdf["region"].unique()), dtype=object)
     dates = pd.Index(sorted(pdf["date"].unique()))
     present = pdf[pdf["stock_level"].notna()]
     r_idx = pd.Index(regions).get_indexer(present["region"])
     d_idx = dates.get_indexer(present["date"])
     values = present["stock_level"].astype("int64").to_numpy()
 
-    wide = len(values) and int(np.abs(values).max()) >= _EXACT_INT_BOUND
-    dtype = object if wide else np.int64
+    exact = (not len(values) or int(np.abs(values).max()) < _EXACT_VALUE_BOUND) and len(
+        dates
+    ) <= _EXACT_DATE_BOUND
+    dtype = np.int64 if exact else object
     x = np.zeros((len(dates), len(regions)), dtype=dtype)
     m = np.zeros((len(dates), len(regions)), dtype=dtype)
-    x[d_idx, r_idx] = values if not wide else [int(v) for v in values]
+    x[d_idx, r_idx] = values if exact else [int(v) for v in values]
     m[d_idx, r_idx] = 1
 
     n = m.T @ m  # common dates of (a, b)
-    sx = x.T @ m  # sum of a over dates where b is present
-    sxx = (x * x).T @ m  # sum of a^2 over dates where b is present
+    sx = x.T @ m  # sum of a over the dates where b is present
+    sxx = (x * x).T @ m  # sum of a^2 over the dates where b is present
     sxy = x.T @ x  # sum of a * b over common dates
 
-    rows = []
-    for i in range(len(regions)):
-        for j in range(len(regions)):
-            # region_a > region_b by code point, so each pair appears once.
-            if not regions[i] > regions[j]:
-                continue
-            k = int(n[i, j])
-            sa, sb = int(sx[i, j]), int(sx[j, i])
-            cov = k * int(sxy[i, j]) - sa * sb
-            var_a = k * int(sxx[i, j]) - sa * sa
-            var_b = k * int(sxx[j, i]) - sb * sb
-            corr = None
-            if k >= 2 and var_a > 0 and var_b > 0:
-                corr = float(cov) / float(np.sqrt(float(var_a)) * np.sqrt(float(var_b)))
-            rows.append((product, regions[i], regions[j], corr))
-    return pd.DataFrame(rows, columns=["product", "region_a", "region_b", "corr"])
+    # Regions are sorted, so i > j gives region_a > region_b: each pair once.
+    i, j = np.tril_indices(len(regions), k=-1)
+    k, sa, sb = n[i, j], sx[i, j], sx[j, i]
+    cov = k * sxy[i, j] - sa * sb
+    var_a = k * sxx[i, j] - sa * sa
+    var_b = k * sxx[j, i] - sb * sb
+    defined = (k >= 2) & (var_a > 0) & (var_b > 0)
+    scale = np.sqrt(var_a.astype(float)) * np.sqrt(var_b.astype(float))
+    corr = np.where(defined, cov.astype(float) / np.where(defined, scale, 1.0), np.nan)
+    return pd.DataFrame(
+        {
+            "product": product,
+            "region_a": regions[i],
+            "region_b": regions[j],
+            "corr": pd.Series(corr).where(defined.astype(bool), None),
+        }
+    )
 
 
 def stock_correlation(daily: DataFrame) -> DataFrame:

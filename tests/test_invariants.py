@@ -167,3 +167,28 @@ def test_duplicate_review_with_null_keys(spark):
     assert [(r.plant, r.produced_quantity) for r in conflicting] == [(None, 5), (None, 6)]
     summary = quality.duplicate_classification(df, key, "production").first()
     assert (summary.groups, summary.identical, summary.conflicting, summary.conflicting_rows) == (2, 1, 1, 2)
+
+
+@pytest.mark.parametrize("offset", [0, 1 << 40])
+def test_correlation_exact_paths_agree_with_numpy(offset):
+    import pandas as pd
+
+    from stockflow.operators.inventory import _product_correlations
+
+    rng = np.random.default_rng(7)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    rows = []
+    for region in ("EU", "NA", "APAC"):
+        for day, v in zip(days, rng.integers(-500, 500, size=len(days))):
+            rows.append(("A", region, day, int(v) + offset))
+    rows.append(("A", "LATAM", days[0], 5))  # one date only: no correlation
+    pdf = pd.DataFrame(rows, columns=["product", "region", "date", "stock_level"])
+    got = {(r.region_a, r.region_b): r.corr for r in _product_correlations(pdf).itertuples()}
+    assert len(got) == 6
+    for (a, b), corr in got.items():
+        if "LATAM" in (a, b):
+            assert corr is None or pd.isna(corr)
+            continue
+        sa = pdf[pdf.region == a].set_index("date").stock_level.astype(float)
+        sb = pdf[pdf.region == b].set_index("date").stock_level.astype(float)
+        assert corr == pytest.approx(np.corrcoef(sa - offset, sb - offset)[0, 1], abs=1e-9)
