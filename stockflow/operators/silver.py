@@ -4,17 +4,16 @@ Orders keep every row (copies included) and gain lead time, signed delay and an
 on-time flag. Production and inventory keep one row per daily cell
 (date, region, product) and gain capacity ratios and flags.
 
-Deduplication is a top-1 per key. Spark plans ``row_number() == 1`` as a
-partial ``WindowGroupLimit`` before the shuffle and a final one after it, so
-each task already drops its local losers and a hot key ships at most one row
-per map task instead of all its copies.
+Deduplication is a top-1 per key written as an aggregation (the minimum of a
+struct of the ranking columns), so each task combines its copies before the
+shuffle and a hot key ships at most one row per map task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow import schemas
@@ -50,14 +49,23 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
 def dedup_by_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep one row per ``key``: the first by ``order_by`` ascending, NULLs last.
 
-    NULL keys group together. When ``key`` and ``order_by`` cover every column
-    the survivor is fully determined, so the result does not depend on
-    partitioning and applying it twice changes nothing.
+    NULL keys group together. The survivor is the smallest of a struct of
+    (is-NULL flag, value) pairs over ``order_by`` and then every other column,
+    so it is fully determined: the result does not depend on partitioning and
+    applying it twice changes nothing. As an aggregation it is combined
+    map-side (a hot key ships one row per task), and its output is known to be
+    unique on ``key``, which lets Spark drop a left join to it when a query
+    reads none of its columns.
     """
-    rank = F.row_number().over(
-        Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    )
-    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    rest = [c for c in df.columns if c not in key and c not in order_by]
+    ranked = [*order_by, *rest]
+    fields = []
+    for i, c in enumerate(ranked):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    first = df.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_first"))
+    return first.select(
+        *key, *[F.col(f"_first._v{i}").alias(c) for i, c in enumerate(ranked)]
+    ).select(*df.columns)
 
 
 def enrich_production(production: DataFrame) -> DataFrame:
