@@ -49,3 +49,10 @@ def test_exposure_uses_an_equi_join(spark, sample_dir):
     assert "CartesianProduct" not in plan
     # The only nested-loop joins attach one-row aggregates (the first stock date).
     assert plan.count("BroadcastNestedLoopJoin") <= 2
+
+
+def test_unused_branches_are_not_scanned(spark, sample_dir):
+    plan = _plan(jobs.stockout_frequency(spark, sample_dir))
+    assert "stock_positions.parquet" in plan
+    assert "plant_output.parquet" not in plan
+    assert "order_book.parquet" not in plan
