@@ -19,6 +19,26 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for a large cluster with ``total_cores`` executor cores.
+
+    Shuffles start with about three partitions per core and AQE coalesces
+    them towards 128 MB each, so neither small nor huge stages need tuning;
+    a shuffle partition five times the median and over 256 MB counts as
+    skewed and is split on joins; scans split files into 256 MB pieces. The
+    broadcast limit stays at Spark's own size-checked threshold.
+    """
+    partitions = str(max(3 * total_cores, 200))
+    return {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+    }
+
+
 def build_session(
     app_name: str = "stockflow",
     master: str | None = None,
