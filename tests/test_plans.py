@@ -52,6 +52,8 @@ def test_exposure_uses_an_equi_join(spark, sample_dir):
 
 
 def test_unused_branches_are_not_scanned(spark, sample_dir):
+    # Cached tables from other tests would stand in for the scans.
+    spark.catalog.clearCache()
     plan = _plan(jobs.stockout_frequency(spark, sample_dir))
     assert "stock_positions.parquet" in plan
     assert "plant_output.parquet" not in plan
