@@ -156,9 +156,9 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "part", "before"])
 
     row = "id long, n_tokens long, bits binary, block_bits binary"
-    coded = encoded.mapInArrow(encode, row).withColumn("_row", F.monotonically_increasing_id())
-    ordered = coded.repartitionByRange("id", "_row").sortWithinPartitions("id", "_row").drop("_row")
-    placed = ordered.mapInArrow(place, f"{row}, part int, before long")
+    numbered = encoded.withColumn("_row", F.monotonically_increasing_id())
+    ordered = numbered.repartitionByRange("id", "_row").sortWithinPartitions("id", "_row").drop("_row")
+    placed = ordered.mapInArrow(encode, row).mapInArrow(place, f"{row}, part int, before long")
     placed.write.option("compression", "none").parquet(f"{path}/documents")
 
 

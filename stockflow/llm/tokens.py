@@ -8,11 +8,14 @@ for byte-level BPE tokenizers with the usual split pattern.
 
 from __future__ import annotations
 
+import functools
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ from stockflow.llm.words import small_slices
 REMEMBERED = 400_000
 # A space after a non-space always begins a new token.
 GAP = re.compile(r"(?<=\S)(?= )")
+# The usual split pattern, used for Latin text, whose classes are the same in all libraries.
+GROUPS = regex.compile(
+    r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
 SPACE_RUN = re.compile(r"\s ")
 
 
@@ -44,19 +52,25 @@ class TextEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.groups = GROUPS.findall
+        self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.space = self.letters[ord(" ")]
 
     def __missing__(self, stretch: str) -> bytes:
-        word = stretch[1:] if stretch[:1] == " " else stretch
-        if word.isalpha() and max(word) < "ɐ":
-            # One word is one token group: the model alone is enough.
-            spelt = stretch.encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.tokenizer.model.tokenize(spelt)]
-        elif word[-1:] in (".", ",") and word[:-1].isalpha() and max(word) < "ɐ":
-            return self._keep(stretch, self[stretch[:-1]] + self[word[-1]])
+        if stretch and max(stretch) < "ɐ":
+            groups = self.groups(stretch)
+            if len(groups) > 1:
+                return self._keep(stretch, b"".join(map(self.__getitem__, groups)))
+            # The model alone is enough for a single token group.
+            if stretch.isascii() and stretch.isprintable():
+                spelt = stretch.replace(" ", self.space)
+            else:
+                spelt = stretch.encode().decode("latin-1").translate(self.letters)
+            ids = [t.id for t in self.model.tokenize(spelt)]
         else:
             ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
-        return self._keep(stretch, np.array(ids, "<u4").tobytes())
+        return self._keep(stretch, array("I", ids).tobytes())
 
     def _keep(self, stretch: str, ids: bytes) -> bytes:
         if len(stretch) <= 64:
@@ -70,7 +84,13 @@ class TextEncoder(dict):
             stretches = GAP.split(text)
         else:
             stretches = text.replace(" ", "\0 ").split("\0") if "\0" not in text else GAP.split(text)
-        return b"".join(map(self.__getitem__, stretches))
+        return b"".join(map(self.__getitem__, stretches)) if text else b""
+
+
+@functools.lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps what it remembers from task to task."""
+    return TextEncoder(tokenizer_json)
 
 
 def read_tokenizer(path: str) -> str:
@@ -91,7 +111,7 @@ def encode_texts(
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in small_slices(batches, "text"):
             ids, wide = [], []
             for text in batch.column("text").to_pylist():
