@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import byte_pairs, packing, token_files
+from stockflow.llm import byte_pairs, language, packing, token_files
 from stockflow.llm.storage import new_folder, table
 
 # The split pattern that belongs to the rank file.
@@ -72,3 +72,10 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack the token pieces of all documents into sequences of 1024 ids."""
     docs = table(spark, source_dir, "documents")
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2, 1024)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones that aren't held out."""
+    docs = table(spark, source_dir, "documents").withColumn("held_out", language.held_out(F.col("doc_id"), 4, 2))
+    passages = language.labelled_passages(docs.where(~F.col("held_out")))
+    return language.identify(docs.select("doc_id", "held_out", "text"), passages).drop("text")
