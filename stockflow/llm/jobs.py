@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import byte_pairs, language, packing, token_files
+from stockflow.llm import byte_pairs, language, near_text, packing, token_files
 from stockflow.llm.storage import new_folder, table
 
 # The split pattern that belongs to the rank file.
@@ -79,3 +79,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents").withColumn("held_out", language.held_out(F.col("doc_id"), 4, 2))
     passages = language.labelled_passages(docs.where(~F.col("held_out")))
     return language.identify(docs.select("doc_id", "held_out", "text"), passages).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their two-word shingles."""
+    return near_text.near_duplicates(table(spark, source_dir, "documents"), words=2, percent=80)
