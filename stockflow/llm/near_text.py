@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import components
@@ -30,7 +30,7 @@ from stockflow.llm.words import LOWER, find_words, hash_words, mix, small_slices
 
 COORDINATES = 48
 MATCHES = 26
-COUNTERS = 1 << 18
+FILTER_BITS = 1 << 24
 SPREAD = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 
 
@@ -94,38 +94,23 @@ def posting_keys(sig: list[bytes]) -> np.ndarray:
 
 
 def postings(texts: DataFrame) -> DataFrame:
-    """(key, id) for each text's rarest coordinates.
-
-    How often values occur is counted in a fixed number of counters. Where
-    several values share one, the order of rarity is only less sharp: any order
-    that all texts share keeps every pair.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            keys = posting_keys(batch.column("sig").to_pylist())
-            total += np.bincount((keys % np.uint64(COUNTERS)).astype(np.int64).ravel(), minlength=COUNTERS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["counter", "n"])
-
-    counted = texts.select("sig").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    found = counted.toPandas()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"]] = found["n"]
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
-    posted = COORDINATES - MATCHES + 1
+    """(key, id) for each text's rarest coordinates, without values that only one text has."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = posting_keys(batch.column("sig").to_pylist())
-            often = shared.value[(keys % np.uint64(COUNTERS)).astype(np.int64)]
-            rarest = np.lexsort((keys, often), axis=1)[:, :posted]
-            chosen = np.take_along_axis(keys, rarest, 1).view(np.int64)
-            ids = np.repeat(np.asarray(batch.column("id")), posted)
-            yield pa.RecordBatch.from_arrays([pa.array(chosen.ravel()), pa.array(ids)], names=["key", "id"])
-
-    return texts.select("id", "sig").mapInArrow(post, "key long, id long")
+            keys = posting_keys(batch.column("sig").to_pylist()).view(np.int64)
+            ids = np.repeat(np.asarray(batch.column("id")), COORDINATES)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], names=["key", "id"])
+
+    every = texts.select("id", "sig").mapInArrow(post, "key long, id long")
+    shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    of_text = Window.partitionBy("id")
+    # Values that a text has alone are its rarest, so they use up their share of the places.
+    places = F.lit(COORDINATES - MATCHES + 1) - F.lit(COORDINATES) + F.count("*").over(of_text)
+    ranked = every.join(shared, "key").select(
+        "key", "id", F.row_number().over(of_text.orderBy("n", "key")).alias("rank"), places.alias("places")
+    )
+    return ranked.where("rank <= places").select("key", "id")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -226,11 +211,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
 
 
 def shingle_table(source: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(id, set) with the full shingle sets of the texts whose ids are in ``wanted``."""
+    """(id, set) with the full shingle sets of the texts whose ids are in ``wanted``.
+
+    A bit table of ``FILTER_BITS`` hashed ids leaves most other texts out before
+    anything is shuffled; the join then decides exactly.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = wanted.groupBy(F.shiftright(place, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64(id), {FILTER_BITS}) % 64))")).alias("bits")
+    )
+    found = bits.toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[found["word"].to_numpy(np.int64)] = found["bits"]
+    shared = source.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text"):
+            at = np.asarray(batch.column("place")).astype(np.uint64)
+            maybe = shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)
+            batch = batch.filter(pa.array(maybe.astype(bool)))
             sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "set"])
 
-    return source.join(wanted, "id", "left_semi").dropDuplicates(["id", "text"]).mapInArrow(collect, "id long, set binary")
+    sets = source.where("id is not null").withColumn("place", place).mapInArrow(collect, "id long, set binary")
+    return sets.join(wanted, "id", "left_semi").dropDuplicates(["id", "set"])
