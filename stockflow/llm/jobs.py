@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import byte_pairs, language, near_text, packing, token_files
+from stockflow.llm import byte_pairs, language, near_text, packing, text_rules, token_files
 from stockflow.llm.storage import new_folder, table
 
 # The split pattern that belongs to the rank file.
@@ -84,3 +84,10 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
     return near_text.near_duplicates(table(spark, source_dir, "documents"), words=2, percent=80)
+
+
+def ruled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule counts and the verdict for every document; documents labelled as good are the trusted ones."""
+    docs = table(spark, source_dir, "documents")
+    good = table(spark, source_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    return text_rules.apply_rules(docs, docs.join(good, "doc_id", "left_semi"))
