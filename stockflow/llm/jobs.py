@@ -16,8 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import byte_pairs, language, near_text, packing, text_rules, token_files
-from stockflow.llm.storage import new_folder, table
+from stockflow.llm import (
+    byte_pairs,
+    chat,
+    language,
+    near_text,
+    near_vectors,
+    packing,
+    quality,
+    text_rules,
+    token_files,
+    toxicity,
+)
+from stockflow.llm.samples import held_out
+from stockflow.llm.storage import new_folder, stored, table
 
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,7 +88,7 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled ones that aren't held out."""
-    docs = table(spark, source_dir, "documents").withColumn("held_out", language.held_out(F.col("doc_id"), 4, 2))
+    docs = table(spark, source_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 4, 2))
     passages = language.labelled_passages(docs.where(~F.col("held_out")))
     return language.identify(docs.select("doc_id", "held_out", "text"), passages).drop("text")
 
@@ -91,3 +103,47 @@ def ruled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents")
     good = table(spark, source_dir, "labels").where("quality = 1").select("doc_id").distinct()
     return text_rules.apply_rules(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quality score for every document from a rule ensemble fitted on labelled ones."""
+    docs = table(spark, source_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 4, 2))
+    labels = table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    rules = quality.fit(docs.where(~F.col("held_out")).join(labels, "doc_id").select("text", "label"))
+    scored = quality.score(docs.select("doc_id", "held_out", "text"), rules)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A toxicity score for every document from its nearest labelled examples, with their ids as evidence."""
+    docs = table(spark, source_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 3, 1))
+    labels = table(spark, source_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    labelled = docs.where(~F.col("held_out")).join(labels, "doc_id").select("doc_id", "text", "label")
+    index = toxicity.build_index(labelled, docs)
+    scored = toxicity.score(docs.select("doc_id", "held_out", "text"), index)
+    return scored.select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Format conversations given as rows (conv_id, turn, role, text), store them and sum up what was stored."""
+    records = chat.canonical_turns(chat.gather_messages(rows))
+    written = stored(chat.format_turns(records).select("conv_id", "formatted", "loss_spans"), "chat")
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return written.select(
+        "conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+    ).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_vectors.near_duplicates(table(spark, source_dir, "embeddings"))
