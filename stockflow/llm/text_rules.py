@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.storage import stored
+
 GAPS = r"[\\x20\\x09-\\x0D]+"
 BUCKETS = 10_000
 UNIT = 1_000_000
@@ -75,7 +77,7 @@ def gram_weights(trusted: DataFrame, corpus: DataFrame) -> DataFrame:
     """One row with an array of each bucket's log ratio, in millionths."""
 
     def shares(docs: DataFrame, name: str) -> DataFrame:
-        counts = gram_counts(docs)
+        counts = stored(gram_counts(docs), "gram-counts")
         total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
         every = docs.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket")
         share = F.log((F.coalesce("n", F.lit(0)) + 1) / (F.col("total") + BUCKETS))
