@@ -54,10 +54,13 @@ def _exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily table built from the feeds, written and read back."""
-    return _lake(spark, source_dir, "dashboard").write(
-        _daily(spark, source_dir), "gold", "daily_table", sort_by=("region", "product", "date")
-    )
+    """The requested slice of the daily table, stored once for all tables of a tab.
+
+    It is cut before it is stored, so the filters reach the raw feeds. No tab
+    uses the supply gap, whose window would keep them from it.
+    """
+    sliced = DEFAULT_REQUEST.slice(_daily(spark, source_dir).drop("supply_gap"))
+    return _lake(spark, source_dir, "dashboard").write(sliced, "gold", "daily_slice")
 
 
 # Layers ------------------------------------------------------------------

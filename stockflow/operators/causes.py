@@ -35,20 +35,23 @@ from stockflow.functions import (
 from stockflow.operators.gold import DAILY_TABLE_CTES_SQL, active, filter_slice
 
 
-def next_stockout_calendar(silver_inventory: DataFrame) -> DataFrame:
-    """(region, product, day, next_stockout) for every day up to a series' last stockout.
+def next_stockout_calendar(silver_inventory: DataFrame, delivered: DataFrame) -> DataFrame:
+    """(region, product, day, next_stockout) for the days on which an order could meet that stockout.
 
-    Days run from the first stock date of the whole table; a series without
-    stockouts has no rows. Stockout cells with a NULL region or product are
-    left out, since they can match no order.
+    An interval starts after the series' previous stockout, and no earlier than
+    the longest delivery time before this one: an order placed before that had
+    arrived. Stockout cells with a NULL region or product are left out, since
+    they can match no order.
     """
-    first_day = silver_inventory.agg(F.min("date").alias("_first_day"))
+    longest = delivered.agg(
+        F.greatest(F.max(F.datediff("actual_delivery_date", "order_date")), F.lit(0)).alias("_longest")
+    )
     outs = silver_inventory.where(
         F.col("stockout_flag") & F.col("region").isNotNull() & F.col("product").isNotNull()
     ).select("region", "product", "date")
     previous = F.lag("date").over(Window.partitionBy("region", "product").orderBy("date"))
-    intervals = outs.withColumn("_previous", previous).crossJoin(F.broadcast(first_day))
-    start = F.coalesce(F.date_add("_previous", 1), F.col("_first_day"))
+    intervals = outs.withColumn("_previous", previous).crossJoin(F.broadcast(longest))
+    start = F.greatest(F.date_add("_previous", 1), F.date_sub("date", F.col("_longest")))
     return intervals.select(
         "region",
         "product",
@@ -65,14 +68,12 @@ def stockout_exposure(silver_orders: DataFrame, silver_inventory: DataFrame) ->
     its order date matches nothing. The flag is shared by every delivered row
     of the same order_id.
     """
-    calendar = next_stockout_calendar(silver_inventory)
-    first_day = silver_inventory.agg(F.min("date").alias("_first_day"))
     delivered = silver_orders.where(F.col("actual_delivery_date").isNotNull()).select(
         "order_id", "region", "product", "order_date", "actual_delivery_date", "on_time"
     )
+    calendar = next_stockout_calendar(silver_inventory, delivered)
     exposed_ids = (
-        delivered.crossJoin(F.broadcast(first_day))
-        .withColumn("day", F.greatest(F.col("order_date"), F.col("_first_day")))
+        delivered.withColumn("day", F.col("order_date"))
         .join(calendar, ["region", "product", "day"], "inner")
         .where(F.col("next_stockout") <= F.col("actual_delivery_date"))
         .select(F.col("order_id").alias("_exposed_id"))
@@ -162,9 +163,9 @@ def stockout_free_otif(daily: DataFrame, exposure: DataFrame) -> DataFrame:
         F.sum("order_count").alias("_n"), F.sum("on_time_orders").alias("_k")
     )
     bounds = daily.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    segments = daily.select("region", "product").distinct()
     kept = (
-        exposure.join(segments, ["region", "product"], "left_semi")
+        exposure.join(daily.select("region").distinct(), "region", "left_semi")
+        .join(daily.select("product").distinct(), "product", "left_semi")
         .crossJoin(F.broadcast(bounds))
         .where(F.col("order_date").between(F.col("_lo"), F.col("_hi")))
     )
@@ -248,19 +249,18 @@ def sla_scenarios(
 
 
 # DuckDB SQL stating each cause and scenario query over the raw tables. The
-# exposure is written here as the plain range join of the definition, which
-# makes it an independent check of the calendar lookup above.
+# exposure looks for a stockout day per row, without the calendar used above.
 _EXPOSURE_CTES = """,
-delivered AS (SELECT * FROM silver_orders WHERE actual_delivery_date IS NOT NULL),
-exposed_ids AS (
-    SELECT DISTINCT d.order_id
-    FROM delivered d JOIN silver_inventory i
-      ON i.region = d.region AND i.product = d.product AND i.stockout_flag
-     AND i.date BETWEEN d.order_date AND d.actual_delivery_date),
+empty_days AS (SELECT region AS r, product AS p, date AS day FROM silver_inventory WHERE stockout_flag),
+rows_met AS (
+    SELECT o.*, EXISTS (
+        SELECT 1 FROM empty_days
+        WHERE r = o.region AND p = o.product AND day >= o.order_date AND day <= o.actual_delivery_date) AS met
+    FROM silver_orders o WHERE o.actual_delivery_date IS NOT NULL),
 exposure AS (
-    SELECT d.order_id, d.region, d.product, d.order_date, d.on_time,
-           e.order_id IS NOT NULL AS had_stockout
-    FROM delivered d LEFT JOIN exposed_ids e ON e.order_id = d.order_id)
+    SELECT order_id, region, product, order_date, on_time,
+           order_id IS NOT NULL AND bool_or(met) OVER (PARTITION BY order_id) AS had_stockout
+    FROM rows_met)
 """
 
 STOCKOUT_EXPOSURE_SQL = DAILY_TABLE_CTES_SQL + _EXPOSURE_CTES + "SELECT * FROM exposure"
@@ -309,7 +309,7 @@ totals AS (SELECT sum(order_count) AS n, sum(on_time_orders) AS k FROM {source}
 bounds AS (SELECT min(date) AS lo, max(date) AS hi FROM {source}),
 kept AS (
     SELECT x.* FROM exposure x, bounds
-    WHERE EXISTS (SELECT 1 FROM {source} s WHERE s.region = x.region AND s.product = x.product)
+    WHERE x.region IN (SELECT region FROM {source}) AND x.product IN (SELECT product FROM {source})
       AND x.order_date BETWEEN bounds.lo AND bounds.hi),
 groups AS (
     SELECT count(*) FILTER (WHERE had_stockout) AS e,

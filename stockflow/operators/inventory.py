@@ -248,12 +248,6 @@ def imbalance_by_pair(events: DataFrame) -> DataFrame:
 
 CORRELATION_SCHEMA = "product string, region_a string, region_b string, corr double"
 
-# Below these bounds (|stock| < 2^20, at most 2^11 dates) every Gram-matrix sum
-# and every product of sums below stays exact in int64 (under 2^62); beyond
-# them the same arithmetic runs on Python integers.
-_EXACT_VALUE_BOUND = 1 << 20
-_EXACT_DATE_BOUND = 1 << 11
-
 
 def _product_correlations(pdf: pd.DataFrame) -> pd.DataFrame:
     """Pearson correlation of every region pair of one product over common dates."""
@@ -265,27 +259,31 @@ def _product_correlations(pdf: pd.DataFrame) -> pd.DataFrame:
     d_idx = dates.get_indexer(present["date"])
     values = present["stock_level"].astype("int64").to_numpy()
 
-    exact = (not len(values) or int(np.abs(values).max()) < _EXACT_VALUE_BOUND) and len(
-        dates
-    ) <= _EXACT_DATE_BOUND
-    dtype = np.int64 if exact else object
-    x = np.zeros((len(dates), len(regions)), dtype=dtype)
-    m = np.zeros((len(dates), len(regions)), dtype=dtype)
-    x[d_idx, r_idx] = values if exact else [int(v) for v in values]
-    m[d_idx, r_idx] = 1
-
-    n = m.T @ m  # common dates of (a, b)
-    sx = x.T @ m  # sum of a over the dates where b is present
-    sxx = (x * x).T @ m  # sum of a^2 over the dates where b is present
-    sxy = x.T @ x  # sum of a * b over common dates
+    # Each value is high * 2^16 + low, so all sums over the dates stay exact in
+    # int64; the halves are put together as Python integers, once per pair.
+    high = np.zeros((len(dates), len(regions)), np.int64)
+    low, m = np.zeros_like(high), np.zeros_like(high)
+    high[d_idx, r_idx], low[d_idx, r_idx], m[d_idx, r_idx] = values >> 16, values & 0xFFFF, 1
 
     # Regions are sorted, so i > j gives region_a > region_b: each pair once.
     i, j = np.tril_indices(len(regions), k=-1)
-    k, sa, sb = n[i, j], sx[i, j], sx[j, i]
-    cov = k * sxy[i, j] - sa * sb
-    var_a = k * sxx[i, j] - sa * sa
-    var_b = k * sxx[j, i] - sb * sb
-    defined = (k >= 2) & (var_a > 0) & (var_b > 0)
+
+    def joined(*parts: np.ndarray) -> np.ndarray:
+        """The sum of parts[p] * 2^(16 p)."""
+        return sum(part.astype(object) << (16 * p) for p, part in enumerate(parts))
+
+    both = m.T @ m  # common dates of (a, b)
+    cross = high.T @ low
+    square = [(x * y).T @ m for x, y in ((low, low), (2 * high, low), (high, high))]
+    total = [x.T @ m for x in (low, high)]
+    k = both[i, j].astype(object)
+    # Sums of each of the two over the dates where the other is present.
+    sa, sb = joined(*(t[i, j] for t in total)), joined(*(t[j, i] for t in total))
+    sab = joined((low.T @ low)[i, j], cross[i, j] + cross[j, i], (high.T @ high)[i, j])
+    cov = k * sab - sa * sb
+    var_a = k * joined(*(s[i, j] for s in square)) - sa * sa
+    var_b = k * joined(*(s[j, i] for s in square)) - sb * sb
+    defined = ((k >= 2) & (var_a > 0) & (var_b > 0)).astype(bool)
     scale = np.sqrt(var_a.astype(float)) * np.sqrt(var_b.astype(float))
     corr = np.where(defined, cov.astype(float) / np.where(defined, scale, 1.0), np.nan)
     return pd.DataFrame(
@@ -293,7 +291,7 @@ def _product_correlations(pdf: pd.DataFrame) -> pd.DataFrame:
             "product": product,
             "region_a": regions[i],
             "region_b": regions[j],
-            "corr": pd.Series(corr).where(defined.astype(bool), None),
+            "corr": pd.Series(corr).where(defined, None),
         }
     )
 

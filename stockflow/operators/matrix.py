@@ -7,53 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.session import shared_dir
 
-
-# Largest column domain shipped to every task as one array; beyond it the grid
-# is built with a shuffled cartesian product instead.
-MAX_BROADCAST_DOMAIN = 100_000
-
-
-def complete_grid(
-    rates: DataFrame,
-    long_key: str,
-    short_key: str,
-    value: str,
-    max_broadcast: int = MAX_BROADCAST_DOMAIN,
-) -> DataFrame:
+def complete_grid(rates: DataFrame, long_key: str, short_key: str, value: str) -> DataFrame:
     """Long-form matrix over every (long_key, short_key) pair seen in ``rates``.
 
     ``rates`` holds at most one ``value`` per pair; the grid's two domains are
     the distinct keys it holds, so a pair missing from it gets NULL.
-    ``rates`` is checkpointed first (it is small: one row per pair), so the
-    plan that produced it runs once although it is read twice below.
-    ``short_key`` is the small dimension (regions, plants): its distinct values
-    are counted and, within ``max_broadcast``, gathered into one sorted array
-    that every row of the large dimension explodes, filling missing pairs from
-    a per-row map. A larger domain falls back to Spark's own cartesian product
-    of the two distinct-value sets, which its planner sizes and shuffles.
-    Either way the result is the full grid, which is as large as the output
-    requires.
+    ``short_key`` is the small dimension (regions or plants, a few dozen): its
+    labels are gathered into one row, which every row of the large dimension
+    explodes, filling missing pairs from a map of its own.
     """
-    shared_dir(rates.sparkSession)
-    stored = rates.select(long_key, short_key, value).checkpoint()
-    shorts = stored.select(short_key).where(F.col(short_key).isNotNull()).distinct()
-    if shorts.count() > max_broadcast:
-        longs = stored.select(long_key).distinct()
-        known = stored.select(
-            F.col(long_key).alias("_long"), F.col(short_key).alias("_short"), F.col(value).alias("_value")
-        )
-        return (
-            longs.crossJoin(shorts)
-            .join(
-                known,
-                F.col(long_key).eqNullSafe(F.col("_long")) & (F.col(short_key) == F.col("_short")),
-                "left",
-            )
-            .select(long_key, short_key, F.col("_value").alias(value))
-        )
-    per_long = stored.groupBy(long_key).agg(
+    pairs = rates.select(long_key, short_key, value)
+    shorts = pairs.select(short_key).where(F.col(short_key).isNotNull()).distinct()
+    per_long = pairs.groupBy(long_key).agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col(short_key).isNotNull(), F.struct(short_key, value)))
         ).alias("_values")

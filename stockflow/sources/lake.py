@@ -1,14 +1,17 @@
 """Layered table storage: bronze, silver and gold Parquet tables under one root.
 
-Every write overwrites its table completely and the caller gets the table
-read back from storage, so the next layer starts from the written files (not
-from the lineage that produced them) and never from a table of an earlier
-run. A rerun, or a run restarted after a stop, rewrites every table whole:
-nothing is ever appended.
+Every write stores its table whole as a new version, in a folder of its own,
+and the caller gets that version read back: the next layer starts from the
+written files, not from the lineage that produced them. A version counts once
+its write has ended, so readers of an earlier one are never disturbed and a run
+that stops midway leaves the last whole table in place. Old versions stay until
+the owner of the storage removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +53,17 @@ class Lake:
         partition_by: Sequence[str] | None = None,
         view: str | None = None,
     ) -> DataFrame:
-        """Overwrite ``layer/table`` with ``df`` and return the table as stored.
+        """Store ``df`` as the new version of ``layer/table`` and return it as stored.
 
         ``sort_by`` writes the rows globally sorted, ``partition_by`` lays the
         files out in folders per value, and ``view`` also registers the stored
         table as a temporary view under that name.
         """
         out = df.orderBy(*sort_by) if sort_by else df
-        writer = out.write.mode("overwrite")
+        writer = out.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        path = self.path(layer, table)
+        path = self._new_version(layer, table)
         writer.parquet(path)
         stored = self.spark.read.parquet(path)
         if view:
@@ -68,7 +71,20 @@ class Lake:
         return stored
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.parquet(self.latest(layer, table))
+
+    def _new_version(self, layer: str, table: str) -> str:
+        return f"{self.path(layer, table)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def latest(self, layer: str, table: str) -> str:
+        """The folder of the newest version whose write has ended."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        ended = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder, "v*/_SUCCESS")) or []
+        versions = sorted(f.getPath().getParent().toString() for f in ended)
+        if not versions:
+            raise FileNotFoundError(f"no whole version of {layer}/{table} under {self.root}")
+        return versions[-1]
 
     def write_quality_report(self, report: DataFrame, name: str = "bronze_quality") -> DataFrame:
         """Save a long quality report as nested JSON (one document per feed), read it back.
@@ -94,8 +110,8 @@ class Lake:
                 )
             ).alias("rules"),
         )
-        path = self.path("reports", name)
-        nested.coalesce(1).write.mode("overwrite").json(path)
+        path = self._new_version("reports", name)
+        nested.coalesce(1).write.json(path)
         stored = self.spark.read.schema(REPORT_JSON_SCHEMA).json(path)
         return quality_report_from_json(stored)
 

@@ -41,9 +41,9 @@ FEED_SCHEMAS: dict[str, StructType] = {
 # quoted field that ends at a comma or the end of the line, or any run of
 # non-comma characters. The quoted form is written as an unrolled loop with
 # possessive quantifiers so that long fields never recurse or backtrack.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def split_fields(text: Column) -> Column:
@@ -52,7 +52,7 @@ def split_fields(text: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike('^".*"$') & (F.length(f) >= 2),
+            f.rlike(r'(?s)\A".*"\z') & (F.length(f) >= 2),
             F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
@@ -77,7 +77,7 @@ def annotate_lines(lines: DataFrame, feed: str) -> DataFrame:
     split by AQE on the join instead of landing whole in one task.
     """
     schema = FEED_SCHEMAS[feed]
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.where(F.col("feed") == feed).select(
         "line_id", "file_name", "feed", "line_no", text.alias("text")
     )
@@ -179,7 +179,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     known = parts[0]
     for p in parts[1:]:
         known = known.unionByName(p)
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     unknown = (
         lines.where(~F.col("feed").isin(list(FEED_SCHEMAS)))
         .groupBy("file_name")

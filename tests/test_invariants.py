@@ -134,16 +134,14 @@ def test_constant_series_has_no_correlation(spark):
     assert [tuple(r) for r in inventory.stock_correlation(daily).collect()] == [("A", "NA", "EU", None)]
 
 
-def test_grid_fallback_gives_the_same_matrix(spark):
+def test_grid_holds_every_pair(spark):
     from stockflow.operators.matrix import complete_grid
 
     rates = spark.createDataFrame(
         [("A", "EU", 1.0), ("A", "NA", 2.0), ("B", "NA", 3.0), ("C", "EU", None)],
         "product string, region string, rate double",
     )
-    broadcast = _rows(complete_grid(rates, "product", "region", "rate"))
-    shuffled = _rows(complete_grid(rates, "product", "region", "rate", max_broadcast=0))
-    assert broadcast == shuffled == [
+    assert _rows(complete_grid(rates, "product", "region", "rate")) == [
         ("A", "EU", 1.0), ("A", "NA", 2.0), ("B", "EU", None), ("B", "NA", 3.0),
         ("C", "EU", None), ("C", "NA", None),
     ]
