@@ -90,7 +90,7 @@ def gram_weights(trusted: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def apply_rules(
-    docs: DataFrame, trusted: DataFrame, threshold: float = -0.02, min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame, trusted: DataFrame, threshold: float = -0.05, min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
     """Add the counts, ``ratio``, ``base_failed`` and ``kept`` to (doc_id, text).
 
