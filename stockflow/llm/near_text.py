@@ -94,7 +94,11 @@ def posting_keys(sig: list[bytes]) -> np.ndarray:
 
 
 def postings(texts: DataFrame) -> DataFrame:
-    """(key, id) for each text's rarest coordinates, without values that only one text has."""
+    """(key, id, weight) for each text's rarest coordinates, without values that only one text has.
+
+    ``weight`` sums how many texts share each of the text's values: in a family of
+    copies, the text that the others were made from has the largest.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,9 +112,13 @@ def postings(texts: DataFrame) -> DataFrame:
     # Values that a text has alone are its rarest, so they use up their share of the places.
     places = F.lit(COORDINATES - MATCHES + 1) - F.lit(COORDINATES) + F.count("*").over(of_text)
     ranked = every.join(shared, "key").select(
-        "key", "id", F.row_number().over(of_text.orderBy("n", "key")).alias("rank"), places.alias("places")
+        "key",
+        "id",
+        F.sum("n").over(of_text).alias("weight"),
+        F.row_number().over(of_text.orderBy("n", "key")).alias("rank"),
+        places.alias("places"),
     )
-    return ranked.where("rank <= places").select("key", "id")
+    return ranked.where("rank <= places").select("key", "id", "weight")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -169,10 +177,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     # A smaller set reaches the similarity with an equal set only.
     joinable = texts.where((F.col("n_shingles") + 1) * (100 - percent) >= 100)
     lists = stored(postings(joinable), "postings")
-    # The leader is the text with the smallest mixed id, so that ids' order does not matter.
-    leader = F.min(F.struct(F.xxhash64("id", "key").alias("h"), "id"))["id"]
+    # The most central text links with the most others, so it leaves the fewest to compare afterwards.
+    leader = F.max(F.struct("weight", "id"))["id"]
     shared = stored(lists.groupBy("key").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1"), "lists")
-    lists = stored(lists.join(shared.select("key", "leader"), "key"), "postings")
+    lists = stored(lists.drop("weight").join(shared.select("key", "leader"), "key"), "postings")
     met = lists.select("id").distinct()
     sets = stored(shingle_table(source, met, words).join(texts, "id"), "sets")
 
