@@ -4,7 +4,10 @@
     python -m stockflow --list
 
 Without ``--out`` the first rows are printed; with it the whole result is
-written as Parquet (overwriting that folder).
+written as Parquet (overwriting that folder). Jobs that answer a dashboard request
+take its regions, products, dates and grain as options:
+
+    python -m stockflow causes_tab /data/feeds --regions NA EU --start 2024-01-01 --grain month
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import argparse
 import inspect
 
 from stockflow import jobs
+from stockflow.plans.dashboard import Request
 from stockflow.session import build_session
 
 
@@ -32,6 +36,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    chosen = parser.add_argument_group("dashboard request (an option left out does not filter)")
+    chosen.add_argument("--regions", nargs="+")
+    chosen.add_argument("--products", nargs="+")
+    chosen.add_argument("--start", help="first date, yyyy-MM-dd")
+    chosen.add_argument("--end", help="last date, yyyy-MM-dd")
+    chosen.add_argument("--grain", choices=["month", "quarter"])
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -41,9 +51,14 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in registry or not args.source_dir:
         parser.error("give a known job name and the source folder")
+    options = {}
+    if args.regions or args.products or args.start or args.end or args.grain:
+        if "request" not in inspect.signature(registry[args.job]).parameters:
+            parser.error(f"{args.job} answers no dashboard request")
+        options["request"] = Request(args.regions, args.products, args.start, args.end, args.grain or "quarter")
 
     spark = build_session(f"stockflow-{args.job}")
-    result = registry[args.job](spark, args.source_dir)
+    result = registry[args.job](spark, args.source_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

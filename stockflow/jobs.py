@@ -53,13 +53,13 @@ def _exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _stored_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def _stored_slice(spark: SparkSession, source_dir: str, request: dashboard.Request) -> DataFrame:
     """The requested slice of the daily table, stored once for all tables of a tab.
 
     It is cut before it is stored, so the filters reach the raw feeds. No tab
     uses the supply gap, whose window would keep them from it.
     """
-    sliced = DEFAULT_REQUEST.slice(_daily(spark, source_dir).drop("supply_gap"))
+    sliced = request.slice(_daily(spark, source_dir).drop("supply_gap"))
     return _lake(spark, source_dir, "dashboard").write(sliced, "gold", "daily_slice")
 
 
@@ -103,9 +103,9 @@ def distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.distinct_orders(tables.read_orders(spark, source_dir))
 
 
-def filter_slice(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily table cut to the default dashboard slice."""
-    return DEFAULT_REQUEST.slice(_daily(spark, source_dir))
+def filter_slice(spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST) -> DataFrame:
+    """The daily table cut to the slice of one dashboard request."""
+    return request.slice(_daily(spark, source_dir))
 
 
 def filter_domain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,6 +143,18 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def refresh_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All layers rebuilt from a folder of CSV files (orders/, production/, inventory/).
+
+    Files that the strict loader rejects contribute nothing; ``landing.file_audit`` names them.
+    """
+    lines = landing.lines_from_csv_files(spark, source_dir)
+    feeds = {
+        feed: landing.load_feed_files(lines, feed).drop("file_name", "line_no") for feed in landing.FEED_SCHEMAS
+    }
+    return pipeline.run_pipeline(spark, feeds, lake_root(spark, source_dir))
+
+
 # Landing area ----------------------------------------------------------------
 
 
@@ -504,25 +516,27 @@ def warehouse_utilization_histogram(spark: SparkSession, source_dir: str) -> Dat
 # Dashboard ------------------------------------------------------------------------
 
 
-def dashboard_request(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every tab of the default dashboard request over the stored daily table."""
+def dashboard_request(
+    spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST
+) -> DataFrame:
+    """Every tab of one dashboard request over its stored slice."""
     return dashboard.dashboard_request(
-        _stored_daily(spark, source_dir), _exposure(spark, source_dir), DEFAULT_REQUEST
+        _stored_slice(spark, source_dir, request), _exposure(spark, source_dir), request
     )
 
 
-def problem_tab(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery tab of the default dashboard slice as one report."""
-    return dashboard.problem_tab(DEFAULT_REQUEST.slice(_stored_daily(spark, source_dir)))
+def problem_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST) -> DataFrame:
+    """Delivery tab of one dashboard request as one report."""
+    return dashboard.problem_tab(_stored_slice(spark, source_dir, request), request.grain)
 
 
-def stock_tab(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stock tab of the default dashboard slice as one report."""
-    return dashboard.stock_tab(DEFAULT_REQUEST.slice(_stored_daily(spark, source_dir)))
+def stock_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST) -> DataFrame:
+    """Stock tab of one dashboard request as one report."""
+    return dashboard.stock_tab(_stored_slice(spark, source_dir, request), request.grain)
 
 
-def causes_tab(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Root-cause tab of the default dashboard slice as one report."""
+def causes_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST) -> DataFrame:
+    """Root-cause tab of one dashboard request as one report."""
     return dashboard.causes_tab(
-        DEFAULT_REQUEST.slice(_stored_daily(spark, source_dir)), _exposure(spark, source_dir)
+        _stored_slice(spark, source_dir, request), _exposure(spark, source_dir), request.grain
     )

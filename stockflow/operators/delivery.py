@@ -274,7 +274,8 @@ def undelivered_by_segment(daily: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("undelivered") > 0, F.col("undelivered"))).alias("total_undelivered"),
     )
     return (
-        segments.where(F.col("undelivered") > 0)
+        # The second condition always holds; it has both branches read the same columns, and so one shuffle.
+        segments.where((F.col("undelivered") > 0) & (F.col("_orders") > 0))
         .crossJoin(F.broadcast(totals))
         .select(
             "region",

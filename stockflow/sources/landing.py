@@ -3,9 +3,9 @@
 The landing area holds the three feeds as CSV files, one row per physical
 line: (file_name, feed, line_no, line). Everything is done per line with
 column expressions; what belongs to a file (its header, its verdict) is a
-per-file aggregate joined back to the lines by ``file_name``. Aggregates are
-combined map-side and AQE splits a skewed join key, so no file, however large,
-has to fit in one task.
+per-file aggregate joined back to the lines. Lines meet their header in parts
+of ``LINES_PER_PART`` lines and verdicts are combined before they are shuffled,
+so no file, however large, has to fit in one task.
 
 Rules, per file:
 
@@ -25,7 +25,7 @@ Rules, per file:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
@@ -37,6 +37,9 @@ FEED_SCHEMAS: dict[str, StructType] = {
     "inventory": schemas.INVENTORY,
 }
 
+# Lines of one file that are parsed together.
+LINES_PER_PART = 100_000
+
 # One CSV field preceded by its comma (a comma is prepended to every line): a
 # quoted field that ends at a comma or the end of the line, or any run of
 # non-comma characters. The quoted form is written as an unrolled loop with
@@ -72,22 +75,28 @@ def annotate_lines(lines: DataFrame, feed: str) -> DataFrame:
 
     Columns: file_name, feed, line_no, is_data, the schema's columns as raw
     text (``_v_<name>``), ``_problem`` (text or NULL) for data lines and
-    ``_header_problem`` for the file. The header of each file is a one-row
-    aggregate per file joined back to its lines, so a very large file is
-    split by AQE on the join instead of landing whole in one task.
+    ``_header_problem`` for the file. Each file's header is repeated for every
+    part of the file, so that the parts are joined and parsed by tasks of their own.
     """
     schema = FEED_SCHEMAS[feed]
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.where(F.col("feed") == feed).select(
-        "line_id", "file_name", "feed", "line_no", text.alias("text")
+        "line_id",
+        "file_name",
+        "feed",
+        "line_no",
+        text.alias("text"),
+        F.floor(F.col("line_no") / LINES_PER_PART).alias("_part"),
     )
+    parts = base.select("file_name", "_part").distinct()
     headers = (
         base.where(F.col("line_no") == 1)
         .groupBy("file_name")
         .agg(F.min_by(split_fields(F.col("text")), F.col("line_id")).alias("header"))
+        .join(parts, "file_name")
     )
     parsed = base.withColumn("fields", split_fields(F.col("text"))).join(
-        headers, "file_name", "left"
+        headers, ["file_name", "_part"], "left"
     )
     names = schema.fieldNames()
     positions = {n: F.array_position(F.col("header"), n) for n in names}
@@ -212,28 +221,47 @@ def file_audit(lines: DataFrame) -> DataFrame:
 def lines_from_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Landing lines read straight from CSV files under ``path``.
 
-    Each file is read whole (files are small), split on newlines and numbered
-    from 1; ``feed`` is the name of the folder holding the file, ``file_name``
-    its path relative to ``path``. The result feeds :func:`load_feed_files`.
+    Lines end at a newline and are numbered from 1; ``feed`` is the name of the
+    folder holding the file, ``file_name`` its path relative to ``path``. Spark
+    splits large files into blocks: lines are numbered within their block, after
+    the lines of the blocks before it. Spark leaves empty files out. The result
+    feeds :func:`load_feed_files`.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(path.rstrip("/"), wholetext=True)
-    return lines_from_whole_files(files, path)
+    files = spark.read.option("recursiveFileLookup", True).text(path.rstrip("/"), lineSep="\n")
+    read = files.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"),
+    )
+    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        read.groupBy("_path", "_block")
+        .agg(F.count("*").alias("_lines"))
+        .select("_path", "_block", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)).alias("_before"))
+    )
+    in_block = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_order"))
+    numbered = (
+        read.withColumn("_at", in_block)
+        .join(before, ["_path", "_block"])
+        .select("_path", (F.col("_before") + F.col("_at") - 1).alias("_pos"), "line")
+    )
+    return _landing_columns(numbered, path)
 
 
 def lines_from_whole_files(files: DataFrame, path: str) -> DataFrame:
     """Split whole-file text rows (``value`` plus file metadata) into landing lines."""
-    root = path.rstrip("/").split("://")[-1]
-    named = files.select(
-        F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + _escape(root) + "/", "").alias(
-            "file_name"
-        ),
-        F.col("value").alias("content"),
-    )
-    exploded = named.select(
-        "file_name",
-        F.posexplode(F.split(F.col("content"), "\n")).alias("_pos", "line"),
+    lines = files.select(
+        F.col("_metadata.file_path").alias("_path"), F.posexplode(F.split("value", "\n")).alias("_pos", "line")
     )
-    return exploded.select(
+    return _landing_columns(lines, path)
+
+
+def _landing_columns(lines: DataFrame, path: str) -> DataFrame:
+    """The columns of the landing table for lines (_path, _pos from 0, line) of files under ``path``."""
+    root = path.rstrip("/").split("://")[-1]
+    named = lines.withColumn("file_name", F.regexp_replace("_path", "^.*?" + _escape(root) + "/", ""))
+    return named.select(
         F.xxhash64("file_name", "_pos").alias("line_id"),
         "file_name",
         F.element_at(F.split("file_name", "/"), -2).alias("feed"),
