@@ -1,11 +1,9 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by comparing all pairs in blocks.
 
-Each pass gives every vector a hash of random hyperplane signs and sorts the
-vectors by it, so vectors with a small angle come to stand near each other. Each
-is compared with a bounded window of the vectors before it, and the pairs that
-reach the cosine are united over all passes. With 24 passes and windows of 64, a
-pair at cosine 0.95 among 50,000 scattered vectors is missed about once in
-100,000 times; larger tables need more passes.
+The vectors are dealt into blocks by the hash of their ids, and every two blocks
+meet in one task. Only links that join groups leave it, at most one per vector, so
+no pair becomes a row and none is missed, however the vectors lie. The work grows
+with the square of the number of different vectors.
 
 Equal vectors are one vector with a count from the start. How many vectors each
 one links with is then counted exactly inside its component, block by block.
@@ -24,10 +22,11 @@ from pyspark.sql import functions as F
 from stockflow.llm.components import components
 from stockflow.llm.storage import stored
 
-PASSES = 24
-WINDOW = 64
-SIGNS = 62
 BLOCK = 512
+# Blocks that a table is dealt into at most while they hold no more than BLOCK_BYTES each.
+SPREAD = 12
+BLOCK_BYTES = 1 << 24
+STEP = 256
 
 
 def unit_rows(values: list[bytes]) -> np.ndarray:
@@ -52,69 +51,36 @@ def as_bytes(vectors: DataFrame, column: str) -> DataFrame:
     return narrow.mapInArrow(convert, "id long, vector binary")
 
 
-def projected(distinct: DataFrame, passes: int) -> DataFrame:
-    """One row (turn, size, key, id, vector) per vector and pass."""
+def met_blocks(distinct: DataFrame) -> DataFrame:
+    """The vectors of every two blocks (size, i, j), each with its own ``block``; only equal sizes meet."""
+    size = F.octet_length("vector")
+    count, total = distinct.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    blocks = max(min(SPREAD, count // BLOCK + 1), total // BLOCK_BYTES + 1)
+    placed = distinct.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        size.alias("size"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        "block", "id", "vector", "copies",
+    )
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw = batch.column("vector").to_pylist()
-            sizes = np.array([len(v) // 8 for v in raw], np.int64)
-            for size in np.unique(sizes).tolist():
-                at = np.flatnonzero(sizes == size)
-                rows, part = unit_rows([raw[n] for n in at]), batch.take(pa.array(at))
-                for turn in range(passes):
-                    planes = np.random.default_rng([turn, size]).standard_normal((size, SIGNS))
-                    keys = (rows @ planes > 0) @ (1 << np.arange(SIGNS, dtype=np.int64))
-                    same = [pa.array(np.full(len(at), x, np.int32)) for x in (turn, size)]
-                    yield pa.RecordBatch.from_arrays(
-                        [*same, pa.array(keys), part.column("id"), part.column("vector")],
-                        names=["turn", "size", "key", "id", "vector"],
-                    )
-
-    return distinct.select("id", "vector").mapInArrow(project, "turn int, size int, key long, id long, vector binary")
-
-
-def window_links(ordered: DataFrame, cosine: float, window: int) -> DataFrame:
-    """Links (a, b) between neighbours in sorted partitions; links that close a circle are left out."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: tuple = (None, np.zeros(0, np.int64), None)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 4 * window):
-                batch = whole.slice(start, 4 * window)
-                turns = np.asarray(batch.column("turn")).astype(np.int64) * (1 << 32) + np.asarray(batch.column("size"))
-                ids, raw = np.asarray(batch.column("id")), batch.column("vector").to_pylist()
-                links: list[tuple[int, int]] = []
-                for turn in np.unique(turns).tolist():
-                    at = np.flatnonzero(turns == turn)
-                    rows, own = unit_rows([raw[n] for n in at]), ids[at]
-                    old = len(before[1]) if before[0] == turn else 0
-                    if old:
-                        rows, own = np.concatenate([before[2], rows]), np.concatenate([before[1], own])
-                    links += forest(rows, own, old, cosine, window)
-                    before = (turn, own[-window:], rows[-window:])
-                a, b = zip(*links) if links else ((), ())
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    return ordered.mapInArrow(compare, "a long, b long")
-
-
-def forest(rows: np.ndarray, ids: np.ndarray, old: int, cosine: float, window: int) -> list[tuple[int, int]]:
-    """Links of the rows from ``old`` on with up to ``window`` rows before them, as a spanning forest."""
-    later, earlier = np.nonzero(rows[old:] @ rows.T >= cosine)
-    later += old
-    near = (earlier < later) & (later - earlier <= window)
-    up, links = list(range(len(ids))), []
-    for x, y in zip(later[near].tolist(), earlier[near].tolist()):
-        a, b = x, y
-        while up[a] != a:
-            up[a] = a = up[up[a]]
-        while up[b] != b:
-            up[b] = b = up[up[b]]
-        if a != b:
-            up[a] = b
-            links.append((int(ids[x]), int(ids[y])))
-    return links
+
+def find_links(distinct: DataFrame, cosine: float) -> DataFrame:
+    """Links (a, b) that join all vectors connected at ``cosine``; ``b`` is the smallest id around ``a`` in two blocks."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        first = np.flatnonzero(group["block"] == group["i"])
+        second = np.flatnonzero(group["block"] == group["j"])
+        rows, ids = unit_rows(group["vector"].tolist()), group["id"].to_numpy()
+        others, root = rows[second].T, ids.copy()
+        for start in range(0, len(first), STEP):
+            at = first[start : start + STEP]
+            linked = rows[at] @ others >= cosine
+            for n in np.flatnonzero(linked.any(1)):
+                around = np.append(root[second[linked[n]]], root[at[n]])
+                if (around != around[0]).any():
+                    root[np.isin(root, around)] = around.min()
+        return pd.DataFrame({"a": ids, "b": root})[ids != root]
+
+    return met_blocks(distinct).groupBy("size", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def count_links(members: DataFrame, cosine: float) -> DataFrame:
@@ -145,9 +111,7 @@ def count_links(members: DataFrame, cosine: float) -> DataFrame:
     return counted.groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
-def near_duplicates(
-    vectors: DataFrame, column: str = "embedding", cosine: float = 0.95, passes: int = PASSES, window: int = WINDOW
-) -> DataFrame:
+def near_duplicates(vectors: DataFrame, column: str = "embedding", cosine: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of ``vectors`` (vec_id, ``column``).
 
     Vectors link at a cosine of ``cosine`` or more, in double precision. Null and
@@ -158,8 +122,7 @@ def near_duplicates(
     raw = stored(as_bytes(vectors, column), "vectors")
     usable = raw.where("vector is not null and id is not null")
     distinct = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies")), "distinct")
-    ordered = projected(distinct, passes).repartitionByRange("turn", "size", "key", "id")
-    links = stored(window_links(ordered.sortWithinPartitions("turn", "size", "key", "id"), cosine, window), "links")
+    links = stored(find_links(distinct, cosine), "links")
     merged = stored(components(links), "components")
     found = count_links(distinct.join(merged, "id").select("component_id", "id", "vector", "copies"), cosine)
     heads = distinct.join(merged, "id", "left").join(found, "id", "left").select(

@@ -39,3 +39,24 @@ def test_links_equal_brute_force(spark):
         assert tuple(got[10_000 + n]) == (10_000 + n, 0, 10_000 + n, True)
     assert got[None].n_links == 0 and len(got) == len(table)
     assert near_duplicates(vectors.limit(0)).count() == 0
+
+
+def test_pairs_in_a_dense_group_are_all_found(spark):
+    """Made-up vectors that all lie close together, with planted pairs that alone reach the cosine."""
+    rng = np.random.default_rng(11)
+    center = np.eye(1, 64)
+
+    def around(base: np.ndarray, cosine: float, n: int) -> np.ndarray:
+        aside = rng.standard_normal((n, 64))
+        aside -= (aside * base).sum(1, keepdims=True) * base
+        return cosine * base + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    group = around(center, 0.9**0.5, 6_000)
+    rows = np.concatenate([group, around(group[:300], 0.955, 300)])
+    linked = rows @ rows.T >= 0.95
+    np.fill_diagonal(linked, False)
+    vectors = spark.createDataFrame([(n, r.tolist()) for n, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_duplicates(vectors).collect()}
+    lost = [n for n, row in enumerate(linked) if got[n].n_links != row.sum()]
+    assert linked[np.arange(300), np.arange(6_000, 6_300)].all() and not lost
+    assert all(got[n].component_id == got[6_000 + n].component_id for n in range(300))
