@@ -1,12 +1,12 @@
 """Near-duplicate vectors by comparing all pairs in blocks.
 
 The vectors are dealt into blocks by the hash of their ids, and every two blocks
-meet in one task. Only links that join groups leave it, at most one per vector, so
-no pair becomes a row and none is missed, however the vectors lie. The work grows
-with the square of the number of different vectors.
+meet in one task. What leaves it is one row for each vector that links there: how
+many it links with and the smallest id it reaches. So no pair becomes a row and none
+is missed, however the vectors lie, and a large component stays dealt out. The work
+grows with the square of the number of different vectors.
 
-Equal vectors are one vector with a count from the start. How many vectors each
-one links with is then counted exactly inside its component, block by block.
+Equal vectors are one vector with a count from the start.
 """
 
 from __future__ import annotations
@@ -64,51 +64,31 @@ def met_blocks(distinct: DataFrame) -> DataFrame:
 
 
 def find_links(distinct: DataFrame, cosine: float) -> DataFrame:
-    """Links (a, b) that join all vectors connected at ``cosine``; ``b`` is the smallest id around ``a`` in two blocks."""
+    """(id, near, n_links) for each vector that links in two blocks: the smallest id it reaches and its links there."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         first = np.flatnonzero(group["block"] == group["i"])
         second = np.flatnonzero(group["block"] == group["j"])
-        rows, ids = unit_rows(group["vector"].tolist()), group["id"].to_numpy()
-        others, root = rows[second].T, ids.copy()
+        within = group["i"].iloc[0] == group["j"].iloc[0]
+        rows, ids, copies = unit_rows(group["vector"].tolist()), group["id"].to_numpy(), group["copies"].to_numpy()
+        others, near, found = rows[second].T, ids.copy(), np.zeros(len(ids), np.int64)
         for start in range(0, len(first), STEP):
             at = first[start : start + STEP]
             linked = rows[at] @ others >= cosine
-            for n in np.flatnonzero(linked.any(1)):
-                around = np.append(root[second[linked[n]]], root[at[n]])
+            if within:
+                linked[np.arange(len(at)), at] = False
+            some = np.flatnonzero(linked.any(1))
+            at, linked = at[some], linked[some]
+            found[at] += linked @ copies[second]
+            if not within:
+                found[second] += copies[at] @ linked
+            for n, row in zip(at, linked):
+                around = np.append(near[second[row]], near[n])
                 if (around != around[0]).any():
-                    root[np.isin(root, around)] = around.min()
-        return pd.DataFrame({"a": ids, "b": root})[ids != root]
+                    near[np.isin(near, around)] = around.min()
+        return pd.DataFrame({"id": ids, "near": near, "n_links": found})[found > 0]
 
-    return met_blocks(distinct).groupBy("size", "i", "j").applyInPandas(compare, "a long, b long")
-
-
-def count_links(members: DataFrame, cosine: float) -> DataFrame:
-    """(id, n_links) by comparing each component's vectors (component_id, id, vector, copies) in blocks.
-
-    Only counts leave a block, never pairs.
-    """
-    sizes = members.groupBy("component_id").agg((F.count("*") / BLOCK).cast("int").alias("last"))
-    placed = members.join(sizes, "component_id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1).cast("int"))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), "last"))).select(
-        "component_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "block", "id", "vector", "copies",
-    )
-
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        first = (group["block"] == group["i"]).to_numpy()
-        second = (group["block"] == group["j"]).to_numpy()
-        rows, copies = unit_rows(group["vector"].tolist()), group["copies"].to_numpy()
-        linked = rows[first] @ rows[second].T >= cosine
-        if group["i"].iloc[0] == group["j"].iloc[0]:
-            np.fill_diagonal(linked, False)
-            return pd.DataFrame({"id": group["id"], "n_links": linked @ copies})
-        ids = group["id"].to_numpy()
-        found = np.concatenate([linked @ copies[second], copies[first] @ linked])
-        return pd.DataFrame({"id": np.concatenate([ids[first], ids[second]]), "n_links": found})
-
-    counted = met.groupBy("component_id", "i", "j").applyInPandas(count, "id long, n_links long")
-    return counted.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    return met_blocks(distinct).groupBy("size", "i", "j").applyInPandas(compare, "id long, near long, n_links long")
 
 
 def near_duplicates(vectors: DataFrame, column: str = "embedding", cosine: float = 0.95) -> DataFrame:
@@ -123,8 +103,8 @@ def near_duplicates(vectors: DataFrame, column: str = "embedding", cosine: float
     usable = raw.where("vector is not null and id is not null")
     distinct = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies")), "distinct")
     links = stored(find_links(distinct, cosine), "links")
-    merged = stored(components(links), "components")
-    found = count_links(distinct.join(merged, "id").select("component_id", "id", "vector", "copies"), cosine)
+    merged = components(links.select(F.col("id").alias("a"), F.col("near").alias("b")))
+    found = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     heads = distinct.join(merged, "id", "left").join(found, "id", "left").select(
         "vector", F.coalesce("component_id", "id").alias("root"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n"),

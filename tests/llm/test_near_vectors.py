@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from stockflow.llm.near_vectors import near_duplicates
+from stockflow.llm.near_vectors import find_links, near_duplicates
 
 
 def test_links_equal_brute_force(spark):
@@ -60,3 +60,12 @@ def test_pairs_in_a_dense_group_are_all_found(spark):
     lost = [n for n, row in enumerate(linked) if got[n].n_links != row.sum()]
     assert linked[np.arange(300), np.arange(6_000, 6_300)].all() and not lost
     assert all(got[n].component_id == got[6_000 + n].component_id for n in range(300))
+
+
+def test_large_component_stays_dealt_out(spark):
+    """Vectors that all link are compared without a join or group by their component."""
+    rows = [(n, np.array([1.0, n / 1e6]).tobytes(), 1) for n in range(2_000)]
+    links = find_links(spark.createDataFrame(rows, "id long, vector binary, copies long"), 0.95).toPandas()
+    assert (links.groupby("id").n_links.sum() == 1_999).all() and links.id.nunique() == 2_000
+    # Each vector meets the others in several blocks, each of which holds a part of the component.
+    assert links.groupby("id").size().min() > 1 and links.n_links.max() < 1_000
