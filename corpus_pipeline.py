@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good."""
     labels = table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    rules = quality.fit(docs.join(labels, "doc_id").select("text", "label"))
+    rules = quality.fit(docs.join(labels, "doc_id").select("doc_id", "text", "label"))
     return quality.score(docs, rules).where("score >= 0.5").select(*docs.columns)
 
 

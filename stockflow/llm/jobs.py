@@ -109,7 +109,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """A quality score for every document from a rule ensemble fitted on labelled ones."""
     docs = table(spark, source_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 4, 2))
     labels = table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    rules = quality.fit(docs.where(~F.col("held_out")).join(labels, "doc_id").select("text", "label"))
+    rules = quality.fit(docs.where(~F.col("held_out")).join(labels, "doc_id").select("doc_id", "text", "label"))
     scored = quality.score(docs.select("doc_id", "held_out", "text"), rules)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

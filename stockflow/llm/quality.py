@@ -114,12 +114,13 @@ def tree_rules(model) -> list[tuple[tuple[str, bool, float], ...]]:
 
 
 def fit(labelled: DataFrame, max_rows: int = 20_000, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> Rules:
-    """Rules from (text, label) rows with labels 0 and 1; other labels are ignored.
+    """Rules from (doc_id, text, label) rows with labels 0 and 1; other labels are ignored.
 
     At most about ``max_rows`` rows are used. With a single class all texts get
     that class's smoothed share, with no labels 0.5.
     """
-    sample = bounded_sample(labelled.where("label in (0, 1)").select("text", F.col("label").cast("double")), max_rows)
+    usable = labelled.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("double"))
+    sample = bounded_sample(usable, max_rows)
     measured = stored(with_statistics(sample).select("statistics", "label"), "statistics")
     n, good = measured.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, n):

@@ -11,7 +11,11 @@ def held_out(key: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % parts == part, F.lit(False))
 
 
-def bounded_sample(labelled: DataFrame, rows: int, by: str = "text") -> DataFrame:
-    """About ``rows`` rows at most, chosen by the hash of ``by`` and so the same in every run."""
+def bounded_sample(labelled: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the (doc_id, text) rows at most, the same in every run.
+
+    The hash of both columns chooses them, so copies of a text and null texts are
+    thinned like all other rows.
+    """
     share = min(1.0, rows / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64(by), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int(share * (1 << 20)))

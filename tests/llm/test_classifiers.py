@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm import quality, toxicity
 from stockflow.llm.jobs import document_quality, document_toxicity
+from stockflow.llm.samples import bounded_sample
 
 
 def accuracy(spark, folder, scored, label):
@@ -47,6 +48,14 @@ def test_odd_rows_get_a_score(spark):
         assert scored.limit(0).count() == 0
 
 
+def test_sample_thins_copies_and_null_texts(spark):
+    text = F.when(F.col("id") % 3 == 0, None).when(F.col("id") % 3 == 1, "copy").otherwise(F.col("id").cast("string"))
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    kinds = F.when(F.col("text").isNull(), "null").when(F.col("text") == "copy", "copy").otherwise("own")
+    found = dict(map(tuple, bounded_sample(rows, 3_000).groupBy(kinds).count().collect()))
+    assert len(found) == 3 and all(800 < n < 1_200 for n in found.values())
+
+
 def test_neighbours_are_exact():
     rng = np.random.default_rng(2)
     terms = tuple(f"t{n}" for n in range(40))
