@@ -14,12 +14,22 @@ from stockflow.llm import language, near_text, packing, quality
 from stockflow.llm.jobs import tokenizer_file
 from stockflow.llm.storage import stored, table
 
+# Up to so many letters, several languages may fit a clean text equally well.
+SHORT = 24
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no letter and those that fit no language better than another."""
+    """Drop documents whose text has no letter and those that fit no language better than another.
+
+    Short texts that several languages fit stay if most of their letters occur in the learnt ones.
+    """
     passages = language.labelled_passages(docs)
     judged = language.identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), passages)
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5)).select("_row.*")
+    known = "".join(sorted({s for texts in passages.values() for s in "".join(texts).lower() if s.isalpha()}))
+    letters = F.regexp_replace(F.lower("text"), r"\P{L}+", "")
+    strange = F.length(F.translate(letters, known, ""))
+    short = (F.length(letters) <= SHORT) & (strange * 2 < F.length(letters))
+    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & ((F.col("score") >= 0.5) | short)).select("_row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

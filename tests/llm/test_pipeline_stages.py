@@ -18,6 +18,17 @@ def test_filters_keep_clean_documents(spark, sample_dir):
     assert len(good & ids) >= 0.99 * len(good) and len(bad & ids) <= 0.2 * len(bad)
 
 
+def test_short_texts_of_several_languages_stay(spark, sample_dir):
+    # Made-up languages that share a word, and texts without a label.
+    texts = [("de cat sat on a mat", "aa"), ("de hund und katze", "bb"), ("de chat est ici", "cc")]
+    texts += [("De.", None), ("数据", None), ("12", None), (None, None)]
+    schema = table(spark, sample_dir, "documents").schema
+    rows = [{"doc_id": n, "text": text, "lang": lang} for n, (text, lang) in enumerate(texts)]
+    docs = spark.createDataFrame([tuple(r.get(name) for name in schema.names) for r in rows], schema)
+    kept = corpus_pipeline.known_language(spark, docs, sample_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
+
+
 def test_copies_go_and_the_rest_is_packed(spark, sample_dir):
     text = " ".join(f"word{n}" for n in range(30))
     # Made-up rows with nulls, a copy and a repeated row.
