@@ -21,9 +21,10 @@ from stockflow.session import lake_root
 from stockflow.sources import landing, tables
 from stockflow.sources.lake import Lake
 
-# Slice used by the sliced jobs: the regions, products and dates a dashboard
-# opens with.
+# Slice used by filter_slice and the sliced jobs.
 DEFAULT_REQUEST = dashboard.Request()
+# What a dashboard opens with: all regions, products and dates.
+WHOLE_REQUEST = dashboard.Request(regions=None, products=None, start=None, end=None)
 
 
 def _lake(spark: SparkSession, source_dir: str, area: str = "") -> Lake:
@@ -517,7 +518,7 @@ def warehouse_utilization_histogram(spark: SparkSession, source_dir: str) -> Dat
 
 
 def dashboard_request(
-    spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST
+    spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST
 ) -> DataFrame:
     """Every tab of one dashboard request over its stored slice."""
     return dashboard.dashboard_request(
@@ -525,17 +526,17 @@ def dashboard_request(
     )
 
 
-def problem_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST) -> DataFrame:
+def problem_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST) -> DataFrame:
     """Delivery tab of one dashboard request as one report."""
     return dashboard.problem_tab(_stored_slice(spark, source_dir, request), request.grain)
 
 
-def stock_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST) -> DataFrame:
+def stock_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST) -> DataFrame:
     """Stock tab of one dashboard request as one report."""
     return dashboard.stock_tab(_stored_slice(spark, source_dir, request), request.grain)
 
 
-def causes_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = DEFAULT_REQUEST) -> DataFrame:
+def causes_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST) -> DataFrame:
     """Root-cause tab of one dashboard request as one report."""
     return dashboard.causes_tab(
         _stored_slice(spark, source_dir, request), _exposure(spark, source_dir), request.grain

@@ -80,6 +80,12 @@ def test_request_options_reach_the_job(spark, sample_dir, tmp_path, monkeypatch)
     assert got.count() == jobs.filter_slice(spark, sample_dir, Request(["NA"], None, "2024-05-01", None)).count()
 
 
+def test_tabs_cover_all_dates_unless_asked(spark, sample_dir):
+    periods = jobs.otif_period_ranking(spark, sample_dir).count()
+    tab = jobs.problem_tab(spark, sample_dir).where("section = 'otif_period_ranking'")
+    assert periods > 2 and tab.select("item").distinct().count() == periods
+
+
 def test_request_options_are_refused_by_other_jobs(sample_dir):
     with pytest.raises(SystemExit):
         command_line.main(["otif_by_region", sample_dir, "--regions", "NA"])
