@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from stockflow.llm import (
     byte_pairs,
     chat,
+    collocations,
     language,
+    lattice,
     near_text,
     near_vectors,
     packing,
@@ -147,3 +149,16 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return near_vectors.near_duplicates(table(spark, source_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log10 probability of every document, with words counted in those that aren't held out."""
+    docs = table(spark, source_dir, "documents")
+    apart = held_out(F.col("doc_id"), 7, 2)
+    scored = lattice.score_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), ~apart)
+    return scored.withColumn("held_out", ~F.col("learnt")).drop("learnt")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest 2000 phrases of each language."""
+    return collocations.collocations(table(spark, source_dir, "documents"))

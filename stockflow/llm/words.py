@@ -50,9 +50,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def find_words(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and length of every word, and for each text the index of its first word."""
-    inside = IS_WORD[data]
+def find_words(
+    data: np.ndarray, begins: np.ndarray, is_word: np.ndarray = IS_WORD
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and length of every word, and for each text the index of its first word.
+
+    ``is_word`` tells for each byte value whether words hold it.
+    """
+    inside = is_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
