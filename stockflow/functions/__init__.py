@@ -1,6 +1,7 @@
-"""Column expressions shared by the operators: exact rounding and period labels."""
+"""Expressions shared by the operators: exact rounding, period labels and discrete quantiles."""
 
 from stockflow.functions.periods import GRAINS, period_label
+from stockflow.functions.quantiles import discrete_quantile
 from stockflow.functions.rounding import (
     count_true,
     hundredths,
@@ -19,6 +20,7 @@ from stockflow.functions.rounding import (
 __all__ = [
     "GRAINS",
     "count_true",
+    "discrete_quantile",
     "hundredths",
     "mean_of_hundredths",
     "mean_of_ratios",

@@ -15,8 +15,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import causes, delivery, distributions, gold, inventory, production, quality, silver
-from stockflow.plans import dashboard, pipeline, reviews
+from stockflow.operators import (
+    causes,
+    delivery,
+    distributions,
+    episodes,
+    fulfilment,
+    gold,
+    inventory,
+    policies,
+    production,
+    quality,
+    silver,
+    transfers,
+)
+from stockflow.plans import dashboard, pipeline, reviews, slices
 from stockflow.session import lake_root
 from stockflow.sources import landing, tables
 from stockflow.sources.lake import Lake
@@ -347,9 +360,45 @@ def undelivered_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.undelivered_by_segment(_daily(spark, source_dir))
 
 
+def order_fulfilment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order row: units received, complete and on time or not, and whether its delivery went unrecorded."""
+    return fulfilment.order_fulfilment(_silver_orders(spark, source_dir), tables.read_receipts(spark, source_dir))
+
+
+def otif_in_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders delivered on time and in the ordered quantity, per region and product."""
+    return fulfilment.otif_in_full(order_fulfilment(spark, source_dir))
+
+
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open and overdue orders at the close of every day, per region and product."""
+    return fulfilment.order_backlog(_silver_orders(spark, source_dir), tables.read_receipts(spark, source_dir))
+
+
+def promise_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivery promise that nine in ten orders would have met, per region and product."""
+    return policies.promise_review(_silver_orders(spark, source_dir))
+
+
 # Stock and production ------------------------------------------------------------
 
 
+def transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units to move from overflowing regions to empty ones, per day and product."""
+    return transfers.transfer_plan(_silver_inventory(spark, source_dir))
+
+
+def stockout_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of stockout days per region and product, with the orders they met."""
+    return episodes.stockout_episodes(_daily(spark, source_dir))
+
+
+def replenishment_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reorder points that cover five days' demand on 95 % of days, per region, product and quarter."""
+    by_day = gold.daily_orders(_silver_orders(spark, source_dir))
+    return policies.replenishment_policy(_silver_inventory(spark, source_dir), by_day)
+
+
 def inventory_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stockout and overflow counts and mean warehouse utilization."""
     return inventory.inventory_summary(_silver_inventory(spark, source_dir))
@@ -517,6 +566,13 @@ def warehouse_utilization_histogram(spark: SparkSession, source_dir: str) -> Dat
 # Dashboard ------------------------------------------------------------------------
 
 
+def chosen_slices_report(
+    spark: SparkSession, source_dir: str, requests: dict[str, dashboard.Request] = slices.DEFAULT_SLICES
+) -> DataFrame:
+    """Headline figures per period for several named slices in one run."""
+    return slices.chosen_slices_report(_daily(spark, source_dir), requests)
+
+
 def dashboard_request(
     spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST
 ) -> DataFrame:

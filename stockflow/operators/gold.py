@@ -93,19 +93,17 @@ def daily_table(
     return filled.withColumn("supply_gap", supply_gap(filled)).select(*schemas.DAILY_COLUMNS)
 
 
-def filter_slice(
-    daily: DataFrame,
+def slice_condition(
     regions: Sequence[str] | None = None,
     products: Sequence[str] | None = None,
     start: str | None = None,
     end: str | None = None,
     date_col: str = "date",
-) -> DataFrame:
-    """Cut a table to the chosen regions, products and inclusive date range.
+) -> Column:
+    """Whether a row lies in the chosen regions, products and inclusive date range.
 
-    ``None`` leaves a dimension unfiltered. Membership is exact and NULL is
-    never a member. Computed columns such as the supply gap keep the values they
-    had over the whole table, since the slice applies afterwards.
+    ``None`` leaves a dimension unfiltered. Membership is exact and NULL is never
+    a member: such a row's condition is NULL.
     """
     cond = F.lit(True)
     if regions is not None:
@@ -116,8 +114,23 @@ def filter_slice(
         cond = cond & (F.col(date_col) >= F.to_date(F.lit(start)))
     if end is not None:
         cond = cond & (F.col(date_col) <= F.to_date(F.lit(end)))
-    # A NULL condition keeps no row, and the bare predicate reaches the scan.
-    return daily.where(cond)
+    return cond
+
+
+def filter_slice(
+    daily: DataFrame,
+    regions: Sequence[str] | None = None,
+    products: Sequence[str] | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    date_col: str = "date",
+) -> DataFrame:
+    """Cut a table to a slice, see ``slice_condition``.
+
+    Computed columns such as the supply gap keep the values they had over the
+    whole table, since the slice applies afterwards.
+    """
+    return daily.where(slice_condition(regions, products, start, end, date_col))
 
 
 def filter_domain(daily: DataFrame) -> DataFrame:

@@ -45,6 +45,13 @@ INVENTORY = _schema(
     ("warehouse_capacity", IntegerType()),
 )
 
+RECEIPTS = _schema(
+    ("receipt_id", LongType()),
+    ("order_id", LongType()),
+    ("received_date", DateType()),
+    ("received_quantity", IntegerType()),
+)
+
 SILVER_ORDERS = StructType(
     ORDERS.fields
     + [

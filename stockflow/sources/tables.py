@@ -19,6 +19,7 @@ ORDERS_TABLE = "order_book"
 PRODUCTION_TABLE = "plant_output"
 INVENTORY_TABLE = "stock_positions"
 LANDING_TABLE = "landing_lines"
+RECEIPTS_TABLE = "delivery_receipts"
 
 # Feed name used in reports -> raw table name.
 FEED_TABLES = {
@@ -53,6 +54,11 @@ def read_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def read_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods receipts as signed by the customers; an order may have several or none."""
+    return conform(spark.read.parquet(table_path(source_dir, RECEIPTS_TABLE)), schemas.RECEIPTS)
+
+
 def read_landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, LANDING_TABLE)).select(
         F.col("line_id").cast("long"),

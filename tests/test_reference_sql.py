@@ -15,9 +15,23 @@ import duckdb
 import pytest
 
 from stockflow import jobs
-from stockflow.operators import causes, delivery, distributions, gold, inventory, production, quality, silver
-
-RAW_TABLES = ("order_book", "plant_output", "stock_positions", "landing_lines")
+from stockflow.operators import (
+    causes,
+    delivery,
+    distributions,
+    episodes,
+    fulfilment,
+    gold,
+    inventory,
+    policies,
+    production,
+    quality,
+    silver,
+    transfers,
+)
+from stockflow.plans import slices
+
+RAW_TABLES = ("order_book", "plant_output", "stock_positions", "landing_lines", "delivery_receipts")
 
 REFERENCE_SQL = {
     "silver_orders": silver.SILVER_ORDERS_SQL,
@@ -89,6 +103,14 @@ REFERENCE_SQL = {
     "lead_time_histogram": distributions.LEAD_TIME_HISTOGRAM_SQL,
     "delay_histogram": distributions.DELAY_HISTOGRAM_SQL,
     "warehouse_utilization_histogram": distributions.WAREHOUSE_UTILIZATION_HISTOGRAM_SQL,
+    "order_fulfilment": fulfilment.ORDER_FULFILMENT_SQL,
+    "otif_in_full": fulfilment.OTIF_IN_FULL_SQL,
+    "order_backlog": fulfilment.ORDER_BACKLOG_SQL,
+    "promise_review": policies.PROMISE_REVIEW_SQL,
+    "transfer_plan": transfers.TRANSFER_PLAN_SQL,
+    "stockout_episodes": episodes.STOCKOUT_EPISODES_SQL,
+    "replenishment_policy": policies.REPLENISHMENT_POLICY_SQL,
+    "chosen_slices_report": slices.CHOSEN_SLICES_REPORT_SQL,
 }
 
 
@@ -134,6 +156,8 @@ ODD_CASES = [
     "value_counts", "stockout_exposure", "stockout_free_otif", "imbalance_kpis",
     "imbalance_by_donor", "stock_correlation", "plant_utilization", "otif_matrix",
     "delivery_kpis", "lead_time_histogram",
+    "order_fulfilment", "otif_in_full", "order_backlog", "promise_review", "transfer_plan",
+    "stockout_episodes", "replenishment_policy", "chosen_slices_report",
 ]
 
 
