@@ -573,6 +573,32 @@ def chosen_slices_report(
     return slices.chosen_slices_report(_daily(spark, source_dir), requests)
 
 
+def refresh_dashboard(spark: SparkSession, source_dir: str) -> None:
+    """Store the daily table and the orders' stockout exposure of one refresh together."""
+    _lake(spark, source_dir, "dashboard").write_together(
+        {
+            "daily_table": _daily(spark, source_dir).sort("region", "product", "date"),
+            "exposure": _exposure(spark, source_dir),
+        },
+        "gold",
+        "refresh",
+    )
+
+
+def dashboard_answers(
+    spark: SparkSession, source_dir: str, requests: dict[str, dashboard.Request] = slices.DEFAULT_SLICES
+) -> DataFrame:
+    """Answer several dashboard requests from what the last refresh stored, without the raw feeds."""
+    stored = _lake(spark, source_dir, "dashboard").read_together(["daily_table", "exposure"], "gold", "refresh")
+    return slices.stored_answers(stored["daily_table"], stored["exposure"], requests)
+
+
+def stored_dashboard_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh what the dashboard reads, then answer the default requests from it."""
+    refresh_dashboard(spark, source_dir)
+    return dashboard_answers(spark, source_dir)
+
+
 def dashboard_request(
     spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import (
@@ -169,31 +169,35 @@ def stockout_free_otif(daily: DataFrame, exposure: DataFrame) -> DataFrame:
         .crossJoin(F.broadcast(bounds))
         .where(F.col("order_date").between(F.col("_lo"), F.col("_hi")))
     )
-    on_time = F.coalesce(F.col("on_time"), F.lit(False))
-    groups = kept.agg(
-        F.count_if(F.col("had_stockout")).alias("_e"),
-        F.count_if(F.col("had_stockout") & on_time).alias("_ke"),
-        F.count_if(~F.col("had_stockout")).alias("_u"),
-        F.count_if(~F.col("had_stockout") & on_time).alias("_ku"),
-    )
+    groups = kept.agg(*exposure_counts())
+    return totals.crossJoin(F.broadcast(groups)).select(*stockout_free_rates())
+
+
+def exposure_counts() -> list[Column]:
+    """Aggregates: exposed rows, those on time, unexposed rows, those on time."""
+    met, on_time = F.col("had_stockout"), F.coalesce(F.col("on_time"), F.lit(False))
+    counts = {"_e": met, "_ke": met & on_time, "_u": ~met, "_ku": ~met & on_time}
+    return [F.count_if(rows).alias(name) for name, rows in counts.items()]
+
+
+def stockout_free_rates() -> list[Column]:
+    """current_pct, potential_pct and gain_pp from summed counts.
+
+    ``_n`` and ``_k`` count orders and those on time; ``_e``, ``_ke``, ``_u`` and
+    ``_ku`` count exposed and unexposed delivered rows and those on time.
+    """
     wide = "decimal(38,0)"
-    n, k = F.col("_n").cast(wide), F.col("_k").cast(wide)
-    e, ke = F.col("_e").cast(wide), F.col("_ke").cast(wide)
-    u, ku = F.col("_u").cast(wide), F.col("_ku").cast(wide)
+    n, k, e, ke, u, ku = (F.col(c).cast(wide) for c in ("_n", "_k", "_e", "_ke", "_u", "_ku"))
     # 100 (K - ke + E ku / U) / N as one fraction; with U = 0 the u term is 0.
     numerator = F.when(u > 0, ((k - ke) * u + e * ku) * 100).otherwise((k - ke) * 100)
     denominator = F.when(u > 0, u * n).otherwise(n)
     current = pct("_k", "_n", 1)
     potential = round_ratio(numerator, denominator, 1, wide=True)
-    return (
-        totals.crossJoin(F.broadcast(groups))
-        .select(current.alias("current_pct"), potential.alias("potential_pct"))
-        .select(
-            "current_pct",
-            "potential_pct",
-            F.round(F.col("potential_pct") - F.col("current_pct"), 1).alias("gain_pp"),
-        )
-    )
+    return [
+        current.alias("current_pct"),
+        potential.alias("potential_pct"),
+        F.round(potential - current, 1).alias("gain_pp"),
+    ]
 
 
 def sliced_stockout_free_otif(

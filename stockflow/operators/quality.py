@@ -249,8 +249,8 @@ def _conflict_flag(columns: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
-def _rows_of_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key is in ``keys``, sorted by key, then every other column.
+def _with_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys``.
 
     ``keys`` comes from a partial aggregation, so a hot key costs one row per
     map task there; the semi-join back is a shuffle join AQE can split on a
@@ -260,8 +260,26 @@ def _rows_of_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFra
     match = reduce(
         lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(key)]
     )
+    return df.join(renamed, match, "left_semi")
+
+
+def _rows_of_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys``, sorted by key, then every other column."""
     order = [*key, *[c for c in df.columns if c not in key]]
-    return df.join(renamed, match, "left_semi").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return _with_keys(df, keys, key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+
+
+def _repeated_groups(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """(key, _rows, _conflict) for every key held by two or more rows.
+
+    Counting finds the repeated keys first. Only their rows are then compared: the
+    minimum of a text can't be hash-aggregated, so it would sort the whole table.
+    """
+    repeated = key_groups(df, key).where(F.col("_rows") > 1).select(*key)
+    others = [c for c in df.columns if c not in key]
+    return _with_keys(df, repeated, key).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"), _conflict_flag(others).alias("_conflict")
+    )
 
 
 def duplicate_rows(df: DataFrame, key: Sequence[str] = schemas.ORDERS_KEY) -> DataFrame:
@@ -277,15 +295,10 @@ def duplicate_classification(df: DataFrame, key: Sequence[str], table_name: str)
     so a NULL against a value does not conflict. min != max per column is a
     partial-aggregation-friendly test for that.
     """
-    others = [c for c in df.columns if c not in key]
-    groups = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_rows"), _conflict_flag(others).alias("_conflict")
-    )
-    repeated = F.col("_rows") > 1
-    stats = groups.agg(
-        F.count_if(repeated).alias("groups"),
-        F.count_if(repeated & F.col("_conflict")).alias("conflicting"),
-        F.coalesce(F.sum(F.when(repeated & F.col("_conflict"), F.col("_rows"))), F.lit(0))
+    stats = _repeated_groups(df, key).agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.count_if("_conflict").alias("conflicting"),
+        F.coalesce(F.sum(F.when(F.col("_conflict"), F.col("_rows"))), F.lit(0))
         .cast("long")
         .alias("conflicting_rows"),
     )
@@ -311,14 +324,7 @@ def conflicting_duplicates(df: DataFrame, key: Sequence[str] = schemas.ORDERS_KE
     A key conflicts when some other column holds two distinct non-NULL values
     among its rows; its exact copies are returned too.
     """
-    others = [c for c in df.columns if c not in key]
-    conflicting = (
-        df.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_rows"), _conflict_flag(others).alias("_conflict"))
-        .where((F.col("_rows") > 1) & F.col("_conflict"))
-        .select(*key)
-    )
-    return _rows_of_keys(df, conflicting, key)
+    return _rows_of_keys(df, _repeated_groups(df, key).where("_conflict").select(*key), key)
 
 
 def layer_reconciliation(

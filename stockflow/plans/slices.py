@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import count_true, pct, period_label, sql_pct
+from stockflow.operators import causes
 from stockflow.operators.gold import DAILY_TABLE_CTES_SQL, slice_condition
 from stockflow.plans.dashboard import Request
 
@@ -23,12 +24,12 @@ DEFAULT_SLICES = {
 }
 
 
-def in_requests(daily: DataFrame, requests: dict[str, Request]) -> DataFrame:
+def in_requests(daily: DataFrame, requests: dict[str, Request], date_col: str = "date") -> DataFrame:
     """Each row once per request that it belongs to, with the ``request`` and its ``period``."""
     marks = [
         F.when(
-            slice_condition(r.regions, r.products, r.start, r.end),
-            F.struct(F.lit(name).alias("request"), period_label("date", r.grain).alias("period")),
+            slice_condition(r.regions, r.products, r.start, r.end, date_col),
+            F.struct(F.lit(name).alias("request"), period_label(date_col, r.grain).alias("period")),
         )
         for name, r in requests.items()
     ]
@@ -72,6 +73,75 @@ def chosen_slices_report(daily: DataFrame, requests: dict[str, Request] = DEFAUL
     )
 
 
+def stored_answers(daily: DataFrame, exposure: DataFrame, requests: dict[str, Request] = DEFAULT_SLICES) -> DataFrame:
+    """One row per request from a stored daily table and a stored stockout exposure.
+
+    Gives orders, the share of late orders and of days with a stockout, imbalance
+    days with the mean idle stock, and the on-time rate now and without stockouts.
+    A request without rows has 0 orders. Both tables are read a fixed number of
+    times: sums per date and product answer all but the last three columns.
+    """
+    out, over = F.coalesce("stockout_flag", F.lit(False)), F.coalesce("overflow_flag", F.lit(False))
+    named = F.col("region").isNotNull() & F.col("product").isNotNull()
+    stock = F.col("stock_level").cast("long")
+    placed = F.col("order_count") > 0
+    cells = in_requests(daily, requests).groupBy("request", "date", "product").agg(
+        F.sum("order_count").alias("_n"),
+        F.sum(F.when(placed, F.col("on_time_orders"))).alias("_k"),
+        F.sum(F.when(placed, F.col("late_orders"))).alias("late"),
+        F.bool_or(out).alias("out"),
+        F.count_if(out & named).alias("outs"),
+        F.count_if(over & named).alias("overs"),
+        F.count_if(over & out & named).alias("both"),
+        F.coalesce(F.sum(F.when(over & named, stock)), F.lit(0)).alias("over_stock"),
+        F.coalesce(F.sum(F.when(over & out & named, stock)), F.lit(0)).alias("both_stock"),
+    )
+    # Every overflowing region counts once per empty region other than itself.
+    events = F.col("outs") * F.col("overs") - F.col("both")
+    idle = F.col("outs") * F.col("over_stock") - F.col("both_stock")
+    days = cells.groupBy("request", "date").agg(
+        *[F.sum(c).alias(c) for c in ("_n", "_k", "late")],
+        F.bool_or("out").alias("out"),
+        F.sum(events).alias("events"),
+        F.sum(idle).alias("idle"),
+    )
+    sums = days.groupBy("request").agg(
+        *[F.sum(c).alias(c) for c in ("_n", "_k", "late", "events", "idle")],
+        F.count("date").alias("days"),
+        F.count_if("out").alias("out_days"),
+        F.count_if(F.col("events") > 0).alias("imbalance_days"),
+    )
+
+    # Exposure counts where its region and product occur in the slice, between the slice's first and last date.
+    seen = in_requests(daily.select("region", "product", "date"), requests).groupBy("request", "region", "product").agg(
+        F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    bounds = seen.groupBy("request").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    exposed = in_requests(exposure, requests, "order_date").groupBy("request", "region", "product", "order_date").agg(
+        *causes.exposure_counts()
+    )
+    counts = ["_e", "_ke", "_u", "_ku"]
+    met = (
+        exposed.join(seen.select("request", "region").distinct(), ["request", "region"], "left_semi")
+        .join(seen.select("request", "product").distinct(), ["request", "product"], "left_semi")
+        .join(bounds, "request")
+        .where(F.col("order_date").between(F.col("first"), F.col("last")))
+        .groupBy("request")
+        .agg(*[F.sum(c).alias(c) for c in counts])
+    )
+    names = daily.sparkSession.createDataFrame([(name,) for name in requests], "request string")
+    answers = names.join(sums, "request", "left").join(met, "request", "left")
+    return answers.fillna(0, counts).select(
+        "request",
+        F.coalesce("_n", F.lit(0)).alias("orders"),
+        pct("late", "_n", 1).alias("late_pct"),
+        F.coalesce(pct("out_days", "days", 1), F.lit(0.0)).alias("stockout_day_pct"),
+        F.coalesce("imbalance_days", F.lit(0)).alias("imbalance_days"),
+        F.coalesce(F.call_function("div", F.col("idle"), F.nullif(F.col("events"), F.lit(0))), F.lit(0)).alias("avg_idle_stock"),
+        *causes.stockout_free_rates(),
+    )
+
+
 # DuckDB SQL for the default requests: each slice on its own, with regions paired.
 CHOSEN_SLICES_REPORT_SQL = DAILY_TABLE_CTES_SQL + f""",
 cut AS (

@@ -4,15 +4,19 @@ Every write stores its table whole as a new version, in a folder of its own,
 and the caller gets that version read back: the next layer starts from the
 written files, not from the lineage that produced them. A version counts once
 its write has ended, so readers of an earlier one are never disturbed and a run
-that stops midway leaves the last whole table in place. Old versions stay until
-the owner of the storage removes them.
+that stops midway leaves the last whole table in place.
+
+A ``Lake`` remembers the versions that it wrote. ``remove_replaced`` deletes those
+of them that newer ones have replaced, so a process that refreshes its tables again
+and again needs no more storage each time. Versions of other runs are left to the
+owner of the storage.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +42,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     def path(self, layer: str, table: str) -> str:
         if layer not in LAYERS:
@@ -73,14 +78,52 @@ class Lake:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.latest(layer, table))
 
+    def write_together(self, tables: Mapping[str, DataFrame], layer: str, name: str) -> dict[str, DataFrame]:
+        """Store several tables as one version of ``layer/name`` and return them as stored.
+
+        The version counts only when all of them are whole, so readers never mix two runs.
+        """
+        path = self._new_version(layer, name)
+        for table, df in tables.items():
+            df.write.parquet(f"{path}/{table}")
+        self._files(path).create(self._path(f"{path}/_SUCCESS")).close()
+        return self._parts(path, tables)
+
+    def read_together(self, tables: Sequence[str], layer: str, name: str) -> dict[str, DataFrame]:
+        """The tables of the newest whole version that ``write_together`` stored."""
+        return self._parts(self.latest(layer, name), tables)
+
+    def _parts(self, path: str, tables: Sequence[str]) -> dict[str, DataFrame]:
+        return {table: self.spark.read.parquet(f"{path}/{table}") for table in tables}
+
+    def remove_replaced(self, keep: int = 1) -> None:
+        """Delete what this object wrote, except for the last ``keep`` versions of each table.
+
+        Results that still read an older version fail afterwards, so call it when
+        they are done, and keep one version more for readers that may be under way.
+        """
+        if keep < 1:
+            raise ValueError("the latest version always stays")
+        for versions in self._written.values():
+            while len(versions) > keep:
+                path = versions.pop(0)
+                self._files(path).delete(self._path(path), True)
+
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path: str):
+        return self._path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _new_version(self, layer: str, table: str) -> str:
-        return f"{self.path(layer, table)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path(layer, table)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._written.setdefault((layer, table), []).append(path)
+        return path
 
     def latest(self, layer: str, table: str) -> str:
         """The folder of the newest version whose write has ended."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        ended = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder, "v*/_SUCCESS")) or []
+        folder = self.path(layer, table)
+        ended = self._files(folder).globStatus(self._path(f"{folder}/v*/_SUCCESS")) or []
         versions = sorted(f.getPath().getParent().toString() for f in ended)
         if not versions:
             raise FileNotFoundError(f"no whole version of {layer}/{table} under {self.root}")

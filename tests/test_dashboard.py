@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from stockflow import jobs
 from stockflow.operators import causes, delivery, inventory
 from stockflow.operators.matrix import to_wide
-from stockflow.plans import dashboard, pipeline
+from stockflow.plans import dashboard, pipeline, slices
+from stockflow.sources import tables
 from tests.fixtures import hand_feeds
 
 
@@ -52,6 +54,28 @@ def test_wide_matrix(daily):
     assert [tuple(r) for r in wide.collect()] == [("A", 20.0, 50.0)]
 
 
+def test_stored_answers_equal_each_request_on_its_own(spark, sample_dir):
+    requests = {
+        **slices.DEFAULT_SLICES,
+        "nothing": dashboard.Request(["XX"], None, None, None),
+        "spring": dashboard.Request(["NA", "EU"], ["A"], "2024-03-01", "2024-05-31"),
+    }
+    jobs.refresh_dashboard(spark, sample_dir)
+    report = jobs.dashboard_answers(spark, sample_dir, requests)
+    got = {r.request: tuple(r)[1:] for r in report.collect()}
+    plan = report._jdf.queryExecution().toString()
+    assert "order_book" not in plan and "stock_positions" not in plan
+    feeds = tables.read_feeds(spark, sample_dir)
+    layer = pipeline.silver_tables(feeds)
+    daily, exposure = pipeline.daily_from_silver(layer).cache(), causes.stockout_exposure(layer["orders"], layer["inventory"])
+    for name, request in requests.items():
+        cut = request.slice(daily)
+        orders = cut.groupBy().sum("order_count").first()[0] or 0
+        parts = [causes.delay_kpis(cut), inventory.imbalance_kpis(cut), causes.stockout_free_otif(cut, exposure)]
+        assert got[name] == (orders, *[value for part in parts for value in part.first()]), name
+    daily.unpersist()
+
+
 def test_dashboard_request_report(daily, exposure):
     request = dashboard.Request(regions=["NA", "EU"], products=["A"], start="2023-03-01", end="2023-04-30")
     report = dashboard.dashboard_request(daily, exposure, request)

@@ -23,6 +23,26 @@ def test_earlier_results_stay_readable(spark, tmp_path):
     assert (first.count(), second.count(), lake.read("silver", "t").count()) == (3, 5, 5)
 
 
+def test_storage_stays_level_over_many_refreshes(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    other_run = Lake(spark, lake.root).write(spark.range(2), "gold", "t")
+    for size in range(10):
+        latest = lake.write(spark.range(size), "gold", "t")
+        lake.write_together({"a": spark.range(size), "b": spark.range(1)}, "gold", "set")
+        lake.remove_replaced()
+        assert latest.count() == lake.read("gold", "t").count() == size
+    assert len(list((tmp_path / "lake/gold/t").glob("v*"))) == 2 and other_run.count() == 2
+    assert len(list((tmp_path / "lake/gold/set").glob("v*"))) == 1
+
+
+def test_tables_of_two_runs_are_never_mixed(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.write_together({"a": spark.range(3), "b": spark.range(3)}, "gold", "set")
+    # A run that stops after its first table leaves no end mark.
+    spark.range(9).write.parquet(str(tmp_path / "lake/gold/set/v99999999999999999999-x/a"))
+    assert [df.count() for df in lake.read_together(["a", "b"], "gold", "set").values()] == [3, 3]
+
+
 def test_correlation_is_exact_for_large_stocks(spark):
     rng = np.random.default_rng(1)
     stocks = {r: (2**30 + rng.integers(-50, 50, 40)).tolist() for r in ("NA", "EU")}
