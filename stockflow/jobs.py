@@ -67,14 +67,17 @@ def _exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _stored_slice(spark: SparkSession, source_dir: str, request: dashboard.Request) -> DataFrame:
-    """The requested slice of the daily table, stored once for all tables of a tab.
+def _stored_slice(
+    spark: SparkSession, source_dir: str, request: dashboard.Request
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The requested slice of the daily table and its extracts, stored once for all tables of a tab.
 
     It is cut before it is stored, so the filters reach the raw feeds. No tab
     uses the supply gap, whose window would keep them from it.
     """
-    sliced = request.slice(_daily(spark, source_dir).drop("supply_gap"))
-    return _lake(spark, source_dir, "dashboard").write(sliced, "gold", "daily_slice")
+    lake = _lake(spark, source_dir, "dashboard")
+    sliced = lake.write(request.slice(_daily(spark, source_dir).drop("supply_gap")), "gold", "daily_slice")
+    return sliced, lake.write_together(dashboard.extracts(sliced), "gold", "slice_extracts")
 
 
 # Layers ------------------------------------------------------------------
@@ -603,23 +606,23 @@ def dashboard_request(
     spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST
 ) -> DataFrame:
     """Every tab of one dashboard request over its stored slice."""
-    return dashboard.dashboard_request(
-        _stored_slice(spark, source_dir, request), _exposure(spark, source_dir), request
-    )
+    sliced, parts = _stored_slice(spark, source_dir, request)
+    return dashboard.dashboard_request(sliced, _exposure(spark, source_dir), request, parts)
 
 
 def problem_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST) -> DataFrame:
     """Delivery tab of one dashboard request as one report."""
-    return dashboard.problem_tab(_stored_slice(spark, source_dir, request), request.grain)
+    sliced, parts = _stored_slice(spark, source_dir, request)
+    return dashboard.problem_tab(sliced, request.grain, parts=parts)
 
 
 def stock_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST) -> DataFrame:
     """Stock tab of one dashboard request as one report."""
-    return dashboard.stock_tab(_stored_slice(spark, source_dir, request), request.grain)
+    sliced, parts = _stored_slice(spark, source_dir, request)
+    return dashboard.stock_tab(sliced, request.grain, parts)
 
 
 def causes_tab(spark: SparkSession, source_dir: str, request: dashboard.Request = WHOLE_REQUEST) -> DataFrame:
     """Root-cause tab of one dashboard request as one report."""
-    return dashboard.causes_tab(
-        _stored_slice(spark, source_dir, request), _exposure(spark, source_dir), request.grain
-    )
+    sliced, parts = _stored_slice(spark, source_dir, request)
+    return dashboard.causes_tab(sliced, _exposure(spark, source_dir), request.grain, parts)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import (
     count_true,
-    mean_of_hundredths,
     pct,
     period_label,
     round_ratio,
@@ -33,6 +32,7 @@ from stockflow.functions import (
     sql_round_ratio,
 )
 from stockflow.operators.gold import DAILY_TABLE_CTES_SQL, active, filter_slice
+from stockflow.operators.rollup import roll_up, summed
 
 
 def next_stockout_calendar(silver_inventory: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -109,13 +109,11 @@ def exposure_impact(exposure: DataFrame) -> DataFrame:
 
 def otif_by_same_day_stockout(daily: DataFrame) -> DataFrame:
     """OTIF (1 dp) of orders placed on stockout days against the other days."""
-    rows = active(daily)
-    out = F.coalesce(F.col("stockout_flag"), F.lit(False))
-    stats = rows.agg(
-        F.sum(F.when(out, F.col("on_time_orders"))).alias("_k_with"),
-        F.sum(F.when(out, F.col("order_count"))).alias("_n_with"),
-        F.sum(F.when(~out, F.col("on_time_orders"))).alias("_k_without"),
-        F.sum(F.when(~out, F.col("order_count"))).alias("_n_without"),
+    stats = active(summed(daily)).agg(
+        F.sum("out_on_time").alias("_k_with"),
+        F.sum("out_orders").alias("_n_with"),
+        (F.sum("on_time_orders") - F.sum("out_on_time")).alias("_k_without"),
+        (F.sum("order_count") - F.sum("out_orders")).alias("_n_without"),
     )
     return stats.select(
         F.coalesce(pct("_k_with", "_n_with", 1), F.lit(0.0)).alias("otif_with"),
@@ -125,10 +123,10 @@ def otif_by_same_day_stockout(daily: DataFrame) -> DataFrame:
 
 def delay_kpis(daily: DataFrame) -> DataFrame:
     """Late orders as a share of orders, and stockout dates as a share of all dates (1 dp)."""
-    stats = daily.agg(
+    stats = summed(daily).agg(
         F.sum(F.when(F.col("order_count") > 0, F.col("late_orders"))).alias("_late"),
         F.sum(F.when(F.col("order_count") > 0, F.col("order_count"))).alias("_orders"),
-        F.countDistinct(F.when(F.col("stockout_flag"), F.col("date"))).alias("_out_days"),
+        F.countDistinct(F.when(F.col("outs") > 0, F.col("date"))).alias("_out_days"),
         F.countDistinct("date").alias("_days"),
     )
     return stats.select(
@@ -139,10 +137,10 @@ def delay_kpis(daily: DataFrame) -> DataFrame:
 
 def stockout_delay_by_period(daily: DataFrame, grain: str = "quarter") -> DataFrame:
     """Per period: stockout share of rows (1 dp), mean daily delay (2 dp), peak marker."""
-    labelled = daily.withColumn("period", period_label("date", grain))
+    labelled = summed(daily).withColumn("period", period_label("date", grain))
     grouped = labelled.groupBy("period").agg(
-        pct(count_true("stockout_flag"), F.count(F.lit(1)), 1).alias("stockout_pct"),
-        mean_of_hundredths("avg_delay", 2).alias("avg_delay"),
+        pct(F.sum("outs"), F.sum("rows"), 1).alias("stockout_pct"),
+        round_ratio(F.sum("delay"), F.sum("delays") * 100, 2).alias("avg_delay"),
     )
     peak = Window.orderBy(F.col("stockout_pct").desc_nulls_last(), F.col("period").asc_nulls_last())
     return grouped.withColumn("is_peak", F.row_number().over(peak) == 1).orderBy(
@@ -159,13 +157,13 @@ def stockout_free_otif(daily: DataFrame, exposure: DataFrame) -> DataFrame:
     region and product occur in ``daily`` and their order date lies within its
     first and last date. The potential is rounded from its exact rational value.
     """
-    totals = active(daily).agg(
-        F.sum("order_count").alias("_n"), F.sum("on_time_orders").alias("_k")
-    )
-    bounds = daily.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    # A small roll-up answers what was ordered, and which regions, products and dates occur.
+    cells = roll_up(daily, ["region", "product"])
+    totals = active(cells).agg(F.sum("order_count").alias("_n"), F.sum("on_time_orders").alias("_k"))
+    bounds = cells.agg(F.min("first_date").alias("_lo"), F.max("last_date").alias("_hi"))
     kept = (
-        exposure.join(daily.select("region").distinct(), "region", "left_semi")
-        .join(daily.select("product").distinct(), "product", "left_semi")
+        exposure.join(cells.select("region").distinct(), "region", "left_semi")
+        .join(cells.select("product").distinct(), "product", "left_semi")
         .crossJoin(F.broadcast(bounds))
         .where(F.col("order_date").between(F.col("_lo"), F.col("_hi")))
     )
@@ -226,15 +224,11 @@ def sla_scenarios(
     """OTIF (1 dp) if each promise in ``slas`` replaced the ``base_sla`` promise.
 
     Late orders of a cell count as on time when the cell's mean delay is at
-    most ``sla - base_sla``. One pass computes every scenario.
+    most ``sla - base_sla``, which must be one of ``rollup.GRACE_DAYS``. One pass
+    computes every scenario.
     """
-    rows = active(daily)
-    sums = [
-        F.sum(
-            F.when(F.col("avg_delay") <= F.lit(float(s - base_sla)), F.col("late_orders"))
-        ).alias(f"_extra_{i}")
-        for i, s in enumerate(slas)
-    ]
+    rows = active(summed(daily))
+    sums = [F.sum(f"late_within_{s - base_sla}").alias(f"_extra_{i}") for i, s in enumerate(slas)]
     stats = rows.agg(
         F.sum("order_count").alias("_n"), F.sum("on_time_orders").alias("_k"), *sums
     )

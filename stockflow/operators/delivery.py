@@ -29,9 +29,9 @@ from stockflow.functions import (
     sql_round_ratio,
 )
 from stockflow.operators.gold import DAILY_TABLE_CTES_SQL, active
-from stockflow.operators.silver import SILVER_ORDERS_SQL
 from stockflow.operators.matrix import complete_grid
-
+from stockflow.operators.rollup import summed
+from stockflow.operators.silver import SILVER_ORDERS_SQL
 
 
 def _orders() -> Column:
@@ -204,14 +204,14 @@ def delivery_kpis(daily: DataFrame, sla_days: int = 5) -> DataFrame:
     third-quarter order) and its gap to otif_pct, and the worst product by
     rounded rate (ties to the smallest label).
     """
-    rows = active(daily)
+    rows = active(summed(daily))
     q3 = F.quarter("date") == 3
     overall = rows.agg(
         pct(_on_time(), _orders(), 1).alias("otif_pct"),
         F.sum(F.when(q3, F.col("on_time_orders"))).alias("_q3_on_time"),
         F.sum(F.when(q3, F.col("order_count"))).alias("_q3_orders"),
-        F.sum(F.round(F.col("avg_delay") * 100).cast("long")).alias("_delay_h"),
-        F.count("avg_delay").alias("_delay_n"),
+        F.sum("delay").alias("_delay_h"),
+        F.sum("delays").alias("_delay_n"),
     )
     worst = (
         rows.groupBy("product")

@@ -32,6 +32,7 @@ from stockflow.functions import (
     sql_round_ratio,
 )
 from stockflow.operators.gold import DAILY_TABLE_CTES_SQL
+from stockflow.operators.rollup import summed
 from stockflow.operators.silver import SILVER_INVENTORY_SQL
 
 
@@ -83,7 +84,7 @@ def region_stock_profile(daily: DataFrame) -> DataFrame:
     ).orderBy(F.col("stockout_pct").desc(), F.col("region").asc_nulls_last())
 
 
-FLAGS = {"stockout": "stockout_flag", "overflow": "overflow_flag"}
+FLAGS = {"stockout": "outs", "overflow": "overs"}
 
 
 def flag_rate_by_region_period(
@@ -92,10 +93,10 @@ def flag_rate_by_region_period(
     """Heat-map data: stockout or overflow rate (1 dp) per region and period."""
     if flag not in FLAGS:
         raise ValueError(f"flag must be one of {tuple(FLAGS)}")
-    labelled = daily.withColumn("period", period_label("date", grain))
+    labelled = summed(daily).withColumn("period", period_label("date", grain))
     return (
         labelled.groupBy("region", "period")
-        .agg(F.count(F.lit(1)).alias("_rows"), count_true(FLAGS[flag]).alias("_hits"))
+        .agg(F.sum("rows").alias("_rows"), F.sum(FLAGS[flag]).alias("_hits"))
         .select("region", "period", pct("_hits", "_rows", 1).alias("rate_pct"))
         .orderBy(F.col("region").asc_nulls_last(), F.col("period").asc_nulls_last())
     )
@@ -103,10 +104,10 @@ def flag_rate_by_region_period(
 
 def stockout_by_product_period(daily: DataFrame, grain: str = "quarter") -> DataFrame:
     """Stockout rate (1 dp) per product and period."""
-    labelled = daily.withColumn("period", period_label("date", grain))
+    labelled = summed(daily).withColumn("period", period_label("date", grain))
     return (
         labelled.groupBy("product", "period")
-        .agg(F.count(F.lit(1)).alias("_rows"), count_true("stockout_flag").alias("_hits"))
+        .agg(F.sum("rows").alias("_rows"), F.sum("outs").alias("_hits"))
         .select("product", "period", pct("_hits", "_rows", 1).alias("stockout_pct"))
         .orderBy(F.col("product").asc_nulls_last(), F.col("period").asc_nulls_last())
     )
@@ -115,7 +116,7 @@ def stockout_by_product_period(daily: DataFrame, grain: str = "quarter") -> Data
 def stockout_days_by_region(daily: DataFrame) -> DataFrame:
     """Distinct stockout dates per region; is_worst marks the most (ties: smallest label)."""
     days = (
-        daily.where(F.col("stockout_flag"))
+        summed(daily).where(F.col("outs") > 0)
         .select("region", "date")
         .distinct()
         .groupBy("region")
