@@ -11,11 +11,14 @@ Decoding puts the bytes of the ids one after another.
 from __future__ import annotations
 
 import base64
+import functools
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +26,23 @@ from stockflow.llm.words import small_slices
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 1_000
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a ``.tiktoken`` file."""
     with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        return parsed_ranks(file.read())
+
+
+def parsed_ranks(content: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
+def shared_file(docs: DataFrame, path: str) -> Broadcast:
+    """The rank file's content, which travels to the executors with the tasks."""
+    with open(path, "rb") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
 class PieceEncoder(dict):
@@ -57,6 +70,12 @@ class PieceEncoder(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(content: bytes, pattern: str) -> PieceEncoder:
+    """The encoder of this Python worker, which keeps what it remembers from task to task."""
+    return PieceEncoder(parsed_ranks(content), pattern)
+
+
 def stitch(chunks: list[str], pieces: list[list[str]], split, step: int) -> list[str]:
     """The pieces of a whole text from those of its chunks, which begin ``step`` characters apart."""
     whole, text, begin = pieces[0], chunks[0], 0
@@ -93,16 +112,16 @@ def encode_documents(
     A null or empty text has no ids. Repeated rows stay apart, null ids are
     kept, other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = shared_file(docs, ranks_path)
 
     def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value, pattern)
+        encoder = worker_encoder(shared.value, pattern)
         for batch in small_slices(batches, "text"):
             ids = [encoder.encode(encoder.split(t or "")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     def split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = PieceEncoder(shared.value, pattern).split
+        split = worker_encoder(shared.value, pattern).split
         for batch in small_slices(batches, "text"):
             lengths = [np.array([len(p) for p in split(t)], "<u4").tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -110,7 +129,7 @@ def encode_documents(
             )
 
     def join_chunks(group: pd.DataFrame) -> pd.DataFrame:
-        encoder = PieceEncoder(shared.value, pattern)
+        encoder = worker_encoder(shared.value, pattern)
         group = group.sort_values("k")
         chunks = group["text"].tolist()
         pieces = []
@@ -134,14 +153,49 @@ def encode_documents(
     return short.unionByName(split.groupBy("row").applyInPandas(join_chunks, "doc_id long, ids binary"))
 
 
+def token_bytes(content: bytes) -> list[bytes]:
+    """The bytes of each id, in the order of the ids."""
+    ranks = parsed_ranks(content)
+    token = [b""] * (max(ranks.values()) + 1)
+    for raw, rank in ranks.items():
+        token[rank] = raw
+    return token
+
+
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that the ids of (doc_id, ids) stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = shared_file(encoded, ranks_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: raw for raw, rank in shared.value.items()}.__getitem__
+        token = token_bytes(shared.value).__getitem__
         for batch in small_slices(batches, "ids"):
             raw = [b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary())], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")
+
+
+def digest_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of (doc_id, ids), decoded in the same step.
+
+    The ids are hashed as decimal numbers joined by spaces, the text as its decoded bytes.
+    """
+    shared = shared_file(encoded, ranks_path)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = token_bytes(shared.value).__getitem__
+        for batch in small_slices(batches, "ids"):
+            sizes, spelt, decoded = [], [], []
+            for raw in batch.column("ids").to_pylist():
+                ids = np.frombuffer(raw, "<u4").tolist()
+                sizes.append(len(ids))
+                spelt.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+                decoded.append(hashlib.sha256(b"".join(map(token, ids))).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spelt, pa.string()), pa.array(decoded, pa.string())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return encoded.select("doc_id", "ids").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )

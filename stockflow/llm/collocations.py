@@ -28,9 +28,9 @@ from stockflow.llm.storage import stored
 from stockflow.llm.words import IS_WORD, LOWER, find_words, hash_words, mix, small_slices, text_bytes
 
 LONGEST = 4
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Text that one hash partition's phrases come from, and the bits all partitions mark survivors in.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 MARK_BITS = 1 << 28
 MOST_PARTS = 4096
 SLOT = np.uint64(0xFFFFFFFF)
@@ -110,8 +110,11 @@ def merged(slot: np.ndarray, count: np.ndarray, capacity: int) -> tuple[np.ndarr
     If there are more, the largest one that must go is taken off every count, so no
     count falls by more than the merged mass divided by ``capacity + 1``. That amount is returned too.
     """
-    slot, inverse = np.unique(slot, return_inverse=True)
-    count = np.bincount(inverse, count, len(slot)).astype(np.int64)
+    both = slot.astype(np.uint64) << np.uint64(32) | count.astype(np.uint64)
+    both.sort()
+    slot = both >> np.uint64(32)
+    first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])[: len(slot)])
+    slot, count = slot[first], np.add.reduceat((both & SLOT).astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
     if len(slot) <= capacity:
         return slot, count, 0
     lost = int(np.partition(count, len(count) - capacity - 1)[len(count) - capacity - 1])

@@ -11,7 +11,6 @@ import os
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,26 +59,7 @@ def chunked_byte_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode all documents chunk by chunk, decode the ids and return digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     encoded = byte_pairs.encode_documents(table(spark, source_dir, "documents"), ranks, SPLIT_PATTERN)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x, "<u4").tolist() for x in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(x) for x in ids], pa.int64()),
-                    pa.array([" ".join(map(str, x)) for x in ids], pa.string()),
-                    batch.column("decoded"),
-                ],
-                names=["doc_id", "n_tokens", "spelt", "decoded"],
-            )
-
-    spelt = byte_pairs.decode_documents(encoded, ranks).mapInArrow(
-        spell, "doc_id long, n_tokens long, spelt string, decoded binary"
-    )
-    return spelt.select(
-        "doc_id", "n_tokens", F.sha2("spelt", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    return byte_pairs.digest_documents(encoded, ranks)
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,7 +84,7 @@ def ruled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule counts and the verdict for every document; documents labelled as good are the trusted ones."""
     docs = table(spark, source_dir, "documents")
     good = table(spark, source_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return text_rules.apply_rules(docs, docs.join(good, "doc_id", "left_semi"))
+    return text_rules.apply_rules(docs, text_rules.chosen_documents(docs, good))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

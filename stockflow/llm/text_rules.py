@@ -89,6 +89,17 @@ def gram_weights(trusted: DataFrame, corpus: DataFrame) -> DataFrame:
     return both.agg(F.transform(ordered, lambda x: x["weight"]).alias("weights"))
 
 
+def chosen_documents(docs: DataFrame, ids: DataFrame, most: int = 200_000) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``, about ``most`` of them at most.
+
+    Only so many ids, chosen by their hash, are sent to all tasks, so no text is
+    moved to find them. They train the trusted model; all documents are judged.
+    """
+    share = min(1.0, most / max(1, ids.count()))
+    kept = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return docs.join(F.broadcast(kept), "doc_id", "left_semi")
+
+
 def apply_rules(
     docs: DataFrame, trusted: DataFrame, threshold: float = -0.05, min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from stockflow.llm.byte_pairs import PieceEncoder, decode_documents, encode_documents, read_ranks, stitch
+from stockflow.llm.byte_pairs import PieceEncoder, decode_documents, digest_documents, encode_documents, read_ranks, stitch
 from stockflow.llm.jobs import SPLIT_PATTERN
 
 # Made-up signs that make odd pieces: runs of spaces, contractions, separators, other scripts.
@@ -52,6 +53,18 @@ def test_documents_equal_the_library_and_decode_to_their_bytes(spark, ranks_path
         assert bytes(row.decoded) == text.encode()
 
 
+def test_digests(spark, ranks_path, library):
+    texts = ["", "Made up.", "É 的 \x1d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = digest_documents(encode_documents(docs, ranks_path, SPLIT_PATTERN), ranks_path).collect()
+    for row in got:
+        ids = library.encode_ordinary(texts[row.doc_id])
+        spelt = " ".join(map(str, ids)).encode()
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(spelt).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
+
+
 def test_empty_table(spark, ranks_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode_documents(encode_documents(docs, ranks_path, SPLIT_PATTERN), ranks_path).count() == 0
