@@ -18,31 +18,41 @@ from stockflow.llm.storage import stored, table
 SHORT = 24
 
 
+def text_apart(docs: DataFrame) -> DataFrame:
+    """(_row, text): all other columns in one, so that no name clashes and the text is held once."""
+    return docs.select(F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != "text"]).alias("_row"), "text")
+
+
+def text_back(judged: DataFrame, columns: list[str]) -> DataFrame:
+    return judged.select(*["text" if c == "text" else F.col("_row")[c].alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text has no letter and those that fit no language better than another.
 
     Short texts that several languages fit stay if most of their letters occur in the learnt ones.
     """
     passages = language.labelled_passages(docs)
-    judged = language.identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), passages)
+    judged = language.identify(text_apart(docs), passages)
     known = "".join(sorted({s for texts in passages.values() for s in "".join(texts).lower() if s.isalpha()}))
     letters = F.regexp_replace(F.lower("text"), r"\P{L}+", "")
     strange = F.length(F.translate(letters, known, ""))
     short = (F.length(letters) <= SHORT) & (strange * 2 < F.length(letters))
-    return judged.where((F.col("lang_pred") != language.UNDETERMINED) & ((F.col("score") >= 0.5) | short)).select("_row.*")
+    known = (F.col("lang_pred") != language.UNDETERMINED) & ((F.col("score") >= 0.5) | short)
+    return text_back(judged.where(known), docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good."""
     labels = table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     rules = quality.fit(docs.join(labels, "doc_id").select("doc_id", "text", "label"))
-    return quality.score(docs, rules).where("score >= 0.5").select(*docs.columns)
+    return text_back(quality.score(text_apart(docs), rules).where("score >= 0.5"), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and all without an id."""
     groups = near_text.near_duplicates(docs, words=5, percent=80)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
