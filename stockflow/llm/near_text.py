@@ -2,21 +2,27 @@
 
 Documents with equal shingle sets count as one text from the start. Each text
 has a signature of ``COORDINATES`` minima, and every (coordinate, value) pair is
-an inverted list of the texts that have it. Two texts above the similarity
-threshold agree in at least ``MATCHES`` coordinates (all but about one such pair
-in 100,000), so they also meet in one of each text's
-``COORDINATES - MATCHES + 1`` rarest coordinates. Only these are posted, which
-leaves the lists of frequent values out.
-
-A list of n texts does not give n * n pairs. First every text is compared with
-its lists' leaders, and confirmed links are merged. Then only texts outside a
-list's largest merged group are compared with the rest of the list: pairs inside
-one group are skipped, because they can't change the result. Every link is
-confirmed on the full shingle sets.
+an inverted list of the texts that have it. Two texts at the similarity threshold
+agree in at least ``needed_matches`` coordinates (all but about one such pair in
+``1 / MISSES``), so they also meet in one of each text's rarest
+``COORDINATES - matches + 1`` coordinates. Only these are posted, which leaves
+the lists of frequent values out.
+
+Pairs that a list holds never become rows. Three steps find the links:
+
+1. Every text is compared with its lists' leaders, and linked texts are merged.
+2. Where a list still holds several merged groups, tasks count the matching
+   coordinates of texts from different groups and return only links that join
+   groups. Groups joined in this way form a family.
+3. Each family's full shingle sets meet once, in blocks of bounded size. A task
+   returns the confirmed links that join groups not yet joined in it.
+
+Links inside one group are left out, because they can't change the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +35,22 @@ from stockflow.llm.storage import stored
 from stockflow.llm.words import LOWER, find_words, hash_words, mix, small_slices, text_bytes
 
 COORDINATES = 48
-MATCHES = 26
+MISSES = 1e-5
+BLOCK = 1024
 FILTER_BITS = 1 << 24
 SPREAD = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
 
 
+def needed_matches(percent: int) -> int:
+    """The most coordinates that all but ``MISSES`` of the pairs at ``percent`` similarity agree in."""
+    share, missed = percent / 100, 0.0
+    for m in range(COORDINATES + 1):
+        missed += math.comb(COORDINATES, m) * share**m * (1 - share) ** (COORDINATES - m)
+        if missed > MISSES:
+            return m
+    return COORDINATES
+
+
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``words`` words as sorted 64-bit hashes.
 
@@ -93,7 +110,7 @@ def posting_keys(sig: list[bytes]) -> np.ndarray:
     return mix(values | np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32))
 
 
-def postings(texts: DataFrame) -> DataFrame:
+def postings(texts: DataFrame, matches: int) -> DataFrame:
     """(key, id, weight) for each text's rarest coordinates, without values that only one text has.
 
     ``weight`` sums how many texts share each of the text's values: in a family of
@@ -110,7 +127,7 @@ def postings(texts: DataFrame) -> DataFrame:
     shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     of_text = Window.partitionBy("id")
     # Values that a text has alone are its rarest, so they use up their share of the places.
-    places = F.lit(COORDINATES - MATCHES + 1) - F.lit(COORDINATES) + F.count("*").over(of_text)
+    places = F.lit(COORDINATES - matches + 1) - F.lit(COORDINATES) + F.count("*").over(of_text)
     ranked = every.join(shared, "key").select(
         "key",
         "id",
@@ -127,11 +144,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Signatures are compared first: pairs with too few matches are dropped
     before any full set is moved.
     """
+    matches = needed_matches(percent)
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32) for c in ("sig_a", "sig_b"))
-            same = (a == b).reshape(-1, COORDINATES).sum(1) >= MATCHES
+            same = (a == b).reshape(-1, COORDINATES).sum(1) >= matches
             yield batch.select(["a", "b"]).filter(pa.array(same))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,6 +179,108 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.mapInArrow(linked, "a long, b long")
 
 
+def blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Deal ``rows`` (group, id, part, ...) into cells in which all pairs of different parts of a group meet.
+
+    The texts outside a group's largest part visit all its texts. Both sides are cut into blocks of about
+    ``BLOCK`` rows, and a cell holds one block of each, so a large group is many cells. Groups of one part are
+    left out. Rows come sorted by ``cell``.
+    """
+    sizes = rows.groupBy(group, "part").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "part"))
+    totals = (
+        sizes.groupBy(group)
+        .agg(largest["part"].alias("main"), F.sum("n").alias("all"), (F.sum("n") - largest["n"]).alias("outside"))
+        .where("outside > 0")
+        .select(group, "main", F.ceil(F.col("all") / BLOCK).alias("homes"), F.ceil(F.col("outside") / BLOCK).alias("visits"))
+    )
+    home, visit = F.pmod(F.xxhash64("id"), "homes"), F.pmod(F.xxhash64("id", F.lit(1)), "visits")
+
+    def place(at, by, visiting):
+        return F.struct(F.xxhash64(group, at, by).alias("cell"), F.lit(visiting).alias("visiting"))
+
+    at_home = F.transform(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1), lambda v: place(home, v, False))
+    away = F.transform(F.sequence(F.lit(0).cast("long"), F.col("homes") - 1), lambda h: place(h, visit, True))
+    places = F.when(F.col("part") != F.col("main"), F.concat(at_home, away)).otherwise(at_home)
+    kept = [c for c in rows.columns if c != group]
+    dealt = rows.join(totals, group).select(F.explode(places).alias("place"), *kept)
+    return dealt.select("place.*", *kept).repartition("cell").sortWithinPartitions("cell")
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one cell after another, from batches sorted by ``cell``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cells = np.asarray(batch.column("cell"))
+        begins = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
+        for a, b in zip(begins, begins[1:]):
+            if held and b > a and held[0].column("cell")[0].as_py() != cells[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if b > a:
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class CellSets:
+    """The shingle sets of a cell's texts, with shingles numbered so that a set can be marked in an array."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        sets = [np.frombuffer(s, np.uint64) for s in column.to_pylist()]
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        shingles, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(shingles), bool)
+
+    def similar(self, i: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the texts ``others`` reach the similarity with text ``i``."""
+        mine = self.codes[self.starts[i] : self.starts[i] + self.sizes[i]]
+        sizes = self.sizes[others]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(self.starts[others] - ends + sizes, sizes)
+        self.marked[mine] = True
+        common = np.add.reduceat(self.marked[self.codes[at]], ends - sizes, dtype=np.int64)
+        self.marked[mine] = False
+        return 100 * common >= percent * (sizes + len(mine) - common)
+
+
+def joining_links(dealt: DataFrame, percent: int) -> DataFrame:
+    """(a, b, part_a, part_b): links that join the parts in each cell of ``dealt``, at most one fewer than parts.
+
+    Texts link if their signatures have the needed matches and, where ``dealt`` has a column ``set``, their sets
+    reach the similarity. At most a few thousand texts are in memory at once.
+    """
+    matches = needed_matches(percent)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in whole_cells(batches):
+            ids, part = (cell.column(c).to_numpy() for c in ("id", "part"))
+            visiting = cell.column("visiting").to_numpy()
+            visitors, homes = np.flatnonzero(visiting), np.flatnonzero(~visiting)
+            if not len(visitors) or not len(homes):
+                continue
+            values = np.frombuffer(b"".join(cell.column("sig").to_pylist()), np.uint32).reshape(-1, COORDINATES)
+            sets = CellSets(cell.column("set")) if "set" in cell.column_names else None
+            joined, found = part.copy(), []
+            for i in visitors:
+                near = homes[joined[homes] != joined[i]]
+                near = near[np.count_nonzero(values[near] == values[i], axis=1) >= matches]
+                if sets and len(near):
+                    near = near[sets.similar(i, near, percent)]
+                while len(near):
+                    found.append((i, near[0]))
+                    joined[joined == joined[near[0]]] = joined[i]
+                    near = near[joined[near] != joined[i]]
+            if found:
+                a, b = np.array(found).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v) for v in (ids[a], ids[b], part[a], part[b])], names=["a", "b", "part_a", "part_b"]
+                )
+
+    return dealt.mapInArrow(link, "a long, b long, part_a long, part_b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
     """(id, n_shingles, component_id, kept) for each row of ``docs`` (id, text).
 
@@ -176,7 +296,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     texts = stored(filled.groupBy(*one).agg(F.min("id").alias("id"), F.min("sig").alias("sig")).select("id", "sig", "n_shingles"), "texts")
     # A smaller set reaches the similarity with an equal set only.
     joinable = texts.where((F.col("n_shingles") + 1) * (100 - percent) >= 100)
-    lists = stored(postings(joinable), "postings")
+    lists = stored(postings(joinable, needed_matches(percent)), "postings")
     # The most central text links with the most others, so it leaves the fewest to compare afterwards.
     leader = F.max(F.struct("weight", "id"))["id"]
     shared = stored(lists.groupBy("key").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1"), "lists")
@@ -188,22 +308,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     links = stored(confirmed(lists.where("id != leader").select(*ordered).distinct(), sets, percent), "links")
 
     merged = components(links)
-    grouped = stored(
-        lists.join(merged, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("part")), "parts"
-    )
-    sizes = grouped.groupBy("key", "part").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts"))
-    split = grouped.join(largest.where("parts > 1").drop("parts"), "key")
-    outside = split.where("part != main").select("key", F.col("id").alias("x"), F.col("part").alias("x_part"))
-    rest = (
-        outside.join(split, "key")
-        .where("part != x_part and (part = main or id < x)")
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
-        .distinct()
-    )
-    # Pairs with a leader were compared before.
-    known = lists.select(*ordered).distinct()
-    more = stored(confirmed(rest.join(known, ["a", "b"], "left_anti"), sets, percent), "links")
+    part = F.coalesce("component_id", "id").alias("part")
+    parted = stored(lists.select("key", "id").join(merged, "id", "left").select("key", "id", part), "parts")
+    mixed = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    signed = parted.join(mixed.select("key"), "key").join(texts.select("id", "sig"), "id")
+    meetings = stored(joining_links(blocks(stored(signed, "parts"), "key"), percent), "meetings")
+    families = components(meetings.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    families = families.select(F.col("id").alias("part"), F.col("component_id").alias("family"))
+    members = sets.join(merged, "id", "left").select("id", part, "sig", "set").join(families, "part")
+    more = stored(joining_links(blocks(stored(members, "families"), "family"), percent).select("a", "b"), "links")
     found = components(links.union(more))
 
     heads = filled.join(
