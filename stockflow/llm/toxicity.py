@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ from stockflow.llm.words import small_slices
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5)
 BLOCK = 128
+FIRST_BLOCKS = 8
+REMEMBERED = 200_000
 
 
 def term_counts(text: str | None) -> Counter:
@@ -41,15 +43,29 @@ def term_counts(text: str | None) -> Counter:
     return terms
 
 
-def known_counts(text: str | None, known: dict[str, int]) -> dict[int, int]:
-    """Counts of the ``known`` terms only, by their number."""
-    words = Counter(LETTERS.findall((text or "").lower()))
-    found: dict[int, int] = {}
-    for word, n in words.items():
-        for term in (word, word[:4] + "*" if len(word) > 4 else "", word[:5] + "*" if len(word) > 5 else ""):
-            if term in known:
-                found[known[term]] = found.get(known[term], 0) + n
-    return found
+class KnownTerms(dict):
+    """Maps a lower-case word to the numbers of its known terms, and remembers the words met."""
+
+    def __init__(self, terms: Iterable[str]):
+        super().__init__()
+        self.numbers = {term: n for n, term in enumerate(terms)}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        spelt = [word, *(word[:size] + "*" for size in BEGINNINGS if len(word) > size)]
+        found = tuple(self.numbers[term] for term in spelt if term in self.numbers)
+        if len(word) <= 40:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found
+        return found
+
+    def counts(self, text: str | None) -> dict[int, int]:
+        """Counts of the known terms of a text, by their number."""
+        found: dict[int, int] = {}
+        for word, n in Counter(LETTERS.findall((text or "").lower())).items():
+            for term in self[word]:
+                found[term] = found.get(term, 0) + n
+        return found
 
 
 @dataclass(frozen=True)
@@ -89,37 +105,39 @@ def telling_terms(labelled: DataFrame, limit: int, least_z: float) -> list[str]:
 
 
 def build_index(
-    labelled: DataFrame, corpus: DataFrame, max_examples: int = 20_000, terms: int = 1_000, least_z: float = 4.5
+    labelled: DataFrame, corpus: DataFrame, max_examples: int = 20_000, terms: int = 20_000, least_z: float = 2.0
 ) -> Index:
     """An index of (doc_id, text, label) examples with IDF weights from all of ``corpus``.
 
     At most about ``max_examples`` examples and ``terms`` terms are used; labels
-    other than 0 and 1 are ignored. Without both labels the index is empty.
+    other than 0 and 1 are ignored. A term counts if the labels' document shares
+    differ by ``least_z`` standard errors. Higher values miss the terms of
+    languages with few toxic examples; without a limit, common words decide. Without both labels the index is empty.
     """
     usable = labelled.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int"))
     sample = stored(bounded_sample(usable, max_examples), "examples")
     chosen = telling_terms(sample, terms, least_z)
-    known = {term: n for n, term in enumerate(chosen)}
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     base = (toxic + 0.5) / (n + 1)
     if not chosen:
         return Index((), (), (), base)
 
     def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known) + 1, np.int64)
+        known, total = KnownTerms(chosen), np.zeros(len(chosen) + 1, np.int64)
         for batch in small_slices(batches, "text"):
             for text in batch.column("text").to_pylist():
                 total[-1] += 1
-                total[list(known_counts(text, known))] += 1
+                total[list(known.counts(text))] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["term", "n"])
 
     counted = corpus.select("text").mapInArrow(frequency, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     documents = {r.term: r.n for r in counted.collect()}
-    idf = [float(np.log((documents[len(known)] + 1) / (documents[t] + 1)) + 1) for t in range(len(known))]
+    idf = [float(np.log((documents[len(chosen)] + 1) / (documents[t] + 1)) + 1) for t in range(len(chosen))]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownTerms(chosen)
         for batch in small_slices(batches, "text"):
-            found = [list(known_counts(t, known).items()) for t in batch.column("text").to_pylist()]
+            found = [list(known.counts(t).items()) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label"), pa.array(found, pa.map_(pa.int32(), pa.int32()))],
                 names=["doc_id", "label", "counts"],
@@ -135,18 +153,24 @@ class Searcher:
     """The index in memory, with remembered answers for equal vectors."""
 
     def __init__(self, index: Index, neighbours: int, pull: float):
-        self.known = {term: n for n, term in enumerate(index.terms)}
+        self.known = KnownTerms(index.terms)
         self.idf, self.neighbours, self.pull, self.base = np.array(index.idf), neighbours, pull, index.base
         self.ids = [e[0] for e in index.examples]
         self.labels = np.array([e[1] for e in index.examples], float)
         self.blocks = -(-len(self.ids) // BLOCK)
-        self.highest = np.zeros((len(index.terms), self.blocks))
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for n, (_, _, counts) in enumerate(index.examples):
-            for term, weight in zip(*self.vector(counts)):
-                lists.setdefault((int(term), n // BLOCK), []).append((n % BLOCK, weight))
-                self.highest[term, n // BLOCK] = max(self.highest[term, n // BLOCK], weight)
-        self.lists = {k: (np.array([a for a, _ in v]), np.array([w for _, w in v])) for k, v in lists.items()}
+        vectors = [self.vector(counts) for _, _, counts in index.examples] or [(np.zeros(0, int), np.zeros(0))]
+        terms, weights = (np.concatenate(v) for v in zip(*vectors))
+        examples = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        # Postings by term, then block; ``begin`` tells where each block of a term's list begins.
+        cells = terms * self.blocks + examples // BLOCK
+        order = np.argsort(cells, kind="stable")
+        self.examples, self.weights = examples[order].astype(np.int32), weights[order]
+        size = np.bincount(cells, minlength=len(index.terms) * self.blocks)
+        self.begin = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+        highest = np.zeros(len(size), np.float32)
+        # Rounded up, so that it stays a bound.
+        np.maximum.at(highest, cells, np.nextafter(weights.astype(np.float32), np.float32(2)))
+        self.highest = highest.reshape(len(index.terms), self.blocks)
         self.answer = functools.lru_cache(maxsize=50_000)(self._answer)
 
     def vector(self, counts) -> tuple[np.ndarray, np.ndarray]:
@@ -154,23 +178,36 @@ class Searcher:
         weights = (1 + np.log([n for _, n in counts])) * self.idf[terms]
         return terms, weights / np.sqrt((weights**2).sum())
 
+    def cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosine with every example in ``blocks``, and 0 for all others."""
+        cells = (terms[:, None] * self.blocks + blocks).ravel()
+        begin = self.begin[cells]
+        size = self.begin[cells + 1] - begin
+        ends = np.cumsum(size)
+        at = np.arange(ends[-1]) + np.repeat(begin - ends + size, size)
+        products = np.repeat(np.repeat(weights, len(blocks)), size) * self.weights[at]
+        return np.bincount(self.examples[at], products, minlength=len(self.ids)).round(9)
+
     def nearest(self, counts: tuple[tuple[int, int], ...]) -> list[tuple[float, int]]:
-        """The examples with the highest cosines, as (cosine, number); ties go to the first."""
+        """The examples with the highest cosines, as (cosine, number); ties go to the first.
+
+        The most promising blocks are searched first. They set the cosine that a block's bound must reach for the
+        block to be searched as well.
+        """
         terms, weights = self.vector(counts)
         bounds = weights @ self.highest[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            full = len(best) == self.neighbours
-            if bounds[block] <= 0 or full and bounds[block] < best[-1][0] - 1e-9:
-                break
-            cosines = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights):
-                if (term, block) in self.lists:
-                    at, values = self.lists[term, block]
-                    cosines[at] += weight * values
-            new = [(round(float(cosines[n]), 9), int(block) * BLOCK + int(n)) for n in np.flatnonzero(cosines)]
-            best = sorted(best + new, key=lambda x: (-x[0], x[1]))[: self.neighbours]
-        return best
+        order = np.argsort(-bounds, kind="stable")
+        found = self.cosines(terms, weights, order[:FIRST_BLOCKS])
+        least = np.partition(found, -self.neighbours)[-self.neighbours] if len(found) > self.neighbours else 0.0
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[(bounds[rest] > 0) & (bounds[rest] >= least - 1e-6)]
+        if len(rest):
+            found += self.cosines(terms, weights, rest)
+        if len(found) > self.neighbours:
+            least = np.partition(found, -self.neighbours)[-self.neighbours]
+        near = np.flatnonzero((found > 0) & (found >= least))
+        best = near[np.argsort(-found[near], kind="stable")][: self.neighbours]
+        return [(float(found[n]), int(n)) for n in best]
 
     def _answer(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list]:
         if not counts or not self.ids:
@@ -182,7 +219,7 @@ class Searcher:
         return (toxic + self.pull * self.base) / (float(votes.sum()) + self.pull), [self.ids[n] for _, n in best[:3]]
 
     def judge(self, text: str | None) -> tuple[float, list]:
-        return self.answer(tuple(sorted(known_counts(text, self.known).items())))
+        return self.answer(tuple(sorted(self.known.counts(text).items())))
 
 
 @functools.lru_cache(maxsize=1)

@@ -25,9 +25,14 @@ def test_quality_on_held_out_documents(spark, data_root):
 
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
-    found = accuracy(spark, folder, document_toxicity(spark, folder), "toxic")
-    # The sample has only a few dozen toxic examples outside English.
-    assert found[1] > 0.7 and found[0] < 0.02
+    scored = document_toxicity(spark, folder).cache()
+    found = accuracy(spark, folder, scored, "toxic")
+    assert found[1] > 0.75 and found[0] < 0.02
+    # The sample has only one or two dozen toxic examples in each language but English.
+    langs = spark.read.parquet(f"{folder}/documents.parquet").where("lang is not null").select("doc_id", "lang")
+    for (lang,) in langs.select("lang").distinct().collect():
+        caught = accuracy(spark, folder, scored.join(langs.where(F.col("lang") == lang), "doc_id"), "toxic")
+        assert caught[1] > 0.5 and caught[0] < 0.02, lang
 
 
 def odd_documents(spark):
