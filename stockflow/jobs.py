@@ -23,6 +23,7 @@ from stockflow.operators import (
     fulfilment,
     gold,
     inventory,
+    outlook,
     policies,
     production,
     quality,
@@ -383,6 +384,16 @@ def promise_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return policies.promise_review(_silver_orders(spark, source_dir))
 
 
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly demand per region and product for eight weeks ahead, beside what came."""
+    return outlook.demand_forecast(_silver_orders(spark, source_dir))
+
+
+def late_order_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late orders by likely cause: stock in the wrong region, none to spare, or no stockout."""
+    return causes.late_order_causes(_silver_orders(spark, source_dir), _silver_inventory(spark, source_dir))
+
+
 # Stock and production ------------------------------------------------------------
 
 
@@ -391,6 +402,11 @@ def transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return transfers.transfer_plan(_silver_inventory(spark, source_dir))
 
 
+def stockout_warning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's risk of a stockout within a week, and the region that could help."""
+    return outlook.stockout_warning(_silver_inventory(spark, source_dir))
+
+
 def stockout_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of stockout days per region and product, with the orders they met."""
     return episodes.stockout_episodes(_daily(spark, source_dir))

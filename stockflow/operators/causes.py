@@ -33,11 +33,14 @@ from stockflow.functions import (
 )
 from stockflow.operators.gold import DAILY_TABLE_CTES_SQL, active, filter_slice
 from stockflow.operators.rollup import roll_up, summed
+from stockflow.operators.silver import SILVER_INVENTORY_SQL, SILVER_ORDERS_SQL
 
 
-def next_stockout_calendar(silver_inventory: DataFrame, delivered: DataFrame) -> DataFrame:
+def next_stockout_calendar(silver_inventory: DataFrame, delivered: DataFrame, kinds: Sequence[str] = ()) -> DataFrame:
     """(region, product, day, next_stockout) for the days on which an order could meet that stockout.
 
+    Stockouts that differ in a column of ``kinds`` have calendars of their own, with those columns.
+
     An interval starts after the series' previous stockout, and no earlier than
     the longest delivery time before this one: an order placed before that had
     arrived. Stockout cells with a NULL region or product are left out, since
@@ -48,13 +51,14 @@ def next_stockout_calendar(silver_inventory: DataFrame, delivered: DataFrame) ->
     )
     outs = silver_inventory.where(
         F.col("stockout_flag") & F.col("region").isNotNull() & F.col("product").isNotNull()
-    ).select("region", "product", "date")
-    previous = F.lag("date").over(Window.partitionBy("region", "product").orderBy("date"))
+    ).select("region", "product", *kinds, "date")
+    previous = F.lag("date").over(Window.partitionBy("region", "product", *kinds).orderBy("date"))
     intervals = outs.withColumn("_previous", previous).crossJoin(F.broadcast(longest))
     start = F.greatest(F.date_add("_previous", 1), F.date_sub("date", F.col("_longest")))
     return intervals.select(
         "region",
         "product",
+        *kinds,
         F.explode(F.sequence(start, F.col("date"))).alias("day"),
         F.col("date").alias("next_stockout"),
     )
@@ -107,6 +111,48 @@ def exposure_impact(exposure: DataFrame) -> DataFrame:
     ).orderBy("had_stockout")
 
 
+def coverable_stockouts(silver_inventory: DataFrame) -> DataFrame:
+    """Stockout rows with ``coverable``: whether another region's stock of the product overflowed that day."""
+    idle = (
+        silver_inventory.where("overflow_flag and region is not null")
+        .groupBy("date", "product")
+        .agg(F.count(F.lit(1)).alias("_overflows"))
+    )
+    own = F.coalesce("overflow_flag", F.lit(False)).cast("long")
+    return (
+        silver_inventory.where("stockout_flag")
+        .join(idle, ["date", "product"], "left")
+        .withColumn("coverable", F.coalesce(F.col("_overflows") > own, F.lit(False)))
+    )
+
+
+def late_order_causes(silver_orders: DataFrame, silver_inventory: DataFrame) -> DataFrame:
+    """Late order rows per region, product and likely cause, with their delay and share (1 dp).
+
+    An order meets the stockouts of its region and product between order and delivery;
+    rows of one order_id share what any of them meets. ``misplaced``: on one of those days
+    another region had more stock than room. ``short``: no region had. ``no_stockout``: it met none.
+    """
+    delivered = silver_orders.where(F.col("actual_delivery_date").isNotNull())
+    calendar = next_stockout_calendar(coverable_stockouts(silver_inventory), delivered, ["coverable"])
+    met = (
+        delivered.select("order_id", "region", "product", F.col("order_date").alias("day"), "actual_delivery_date")
+        .join(calendar, ["region", "product", "day"])
+        .where(F.col("next_stockout") <= F.col("actual_delivery_date"))
+        .groupBy("order_id")
+        .agg(F.bool_or("coverable").alias("coverable"))
+    )
+    cause = F.when(F.col("coverable"), "misplaced").when(~F.col("coverable"), "short").otherwise("no_stockout")
+    late = delivered.where("delay_days > 0").select("order_id", "region", "product", "delay_days")
+    pair = Window.partitionBy("region", "product")
+    return (
+        late.join(met, "order_id", "left")
+        .groupBy("region", "product", cause.alias("cause"))
+        .agg(F.count(F.lit(1)).alias("late_orders"), F.sum("delay_days").alias("delay_days"))
+        .withColumn("share_pct", pct("late_orders", F.sum("late_orders").over(pair), 1))
+    )
+
+
 def otif_by_same_day_stockout(daily: DataFrame) -> DataFrame:
     """OTIF (1 dp) of orders placed on stockout days against the other days."""
     stats = active(summed(daily)).agg(
@@ -272,6 +318,27 @@ SELECT had_stockout, orders, {sql_pct("orders", "sum(orders) OVER ()", 1)} AS sh
 FROM groups ORDER BY had_stockout
 """
 
+LATE_ORDER_CAUSES_SQL = f"""
+WITH o AS ({SILVER_ORDERS_SQL}), i AS ({SILVER_INVENTORY_SQL}),
+outs AS (
+    SELECT date, region, product,
+           EXISTS (SELECT 1 FROM i x WHERE x.date = i.date AND x.product = i.product
+                                       AND x.region <> i.region AND x.overflow_flag) AS coverable
+    FROM i WHERE stockout_flag),
+met AS (
+    SELECT order_id, bool_or(coverable) AS coverable
+    FROM o JOIN outs s ON s.region = o.region AND s.product = o.product
+                      AND s.date BETWEEN o.order_date AND o.actual_delivery_date
+    GROUP BY order_id),
+late AS (
+    SELECT region, product, delay_days,
+           CASE coverable WHEN true THEN 'misplaced' WHEN false THEN 'short' ELSE 'no_stockout' END AS cause
+    FROM o LEFT JOIN met USING (order_id) WHERE delay_days > 0)
+SELECT region, product, cause, count(*) AS late_orders, sum(delay_days)::BIGINT AS delay_days,
+       {sql_pct("count(*)", "sum(count(*)) OVER (PARTITION BY region, product)", 1)} AS share_pct
+FROM late GROUP BY region, product, cause
+"""
+
 OTIF_BY_SAME_DAY_STOCKOUT_SQL = DAILY_TABLE_CTES_SQL + f"""
 SELECT coalesce({sql_pct("sum(on_time_orders) FILTER (WHERE stockout_flag)",
                          "sum(order_count) FILTER (WHERE stockout_flag)", 1)}, 0.0) AS otif_with,

@@ -23,6 +23,7 @@ from stockflow.operators import (
     fulfilment,
     gold,
     inventory,
+    outlook,
     policies,
     production,
     quality,
@@ -111,6 +112,9 @@ REFERENCE_SQL = {
     "stockout_episodes": episodes.STOCKOUT_EPISODES_SQL,
     "replenishment_policy": policies.REPLENISHMENT_POLICY_SQL,
     "chosen_slices_report": slices.CHOSEN_SLICES_REPORT_SQL,
+    "late_order_causes": causes.LATE_ORDER_CAUSES_SQL,
+    "demand_forecast": outlook.DEMAND_FORECAST_SQL,
+    "stockout_warning": outlook.STOCKOUT_WARNING_SQL,
 }
 
 
@@ -158,6 +162,7 @@ ODD_CASES = [
     "delivery_kpis", "lead_time_histogram",
     "order_fulfilment", "otif_in_full", "order_backlog", "promise_review", "transfer_plan",
     "stockout_episodes", "replenishment_policy", "chosen_slices_report",
+    "late_order_causes", "demand_forecast", "stockout_warning",
 ]
 
 
