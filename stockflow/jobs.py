@@ -30,7 +30,7 @@ from stockflow.operators import (
     silver,
     transfers,
 )
-from stockflow.plans import dashboard, pipeline, reviews, slices
+from stockflow.plans import dashboard, incremental, pipeline, reviews, slices
 from stockflow.session import lake_root
 from stockflow.sources import landing, tables
 from stockflow.sources.lake import Lake
@@ -216,6 +216,12 @@ def landing_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.daily_from_feeds(feeds)
 
 
+def incremental_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in the landing files that no earlier run has seen and return the daily table as it now stands."""
+    lines = tables.read_landing_lines(spark, source_dir)
+    return incremental.refresh_daily_table(_lake(spark, source_dir, "incremental"), lines)
+
+
 # Quality -----------------------------------------------------------------------
 
 

@@ -62,10 +62,11 @@ def supply_gap(daily: DataFrame) -> Column:
     """Output + previous stock row of the series - demand, per (region, product).
 
     The previous row is the preceding stock day present in the table, not the
-    previous calendar day; the first row of a series has a NULL gap.
+    previous calendar day; the first row of a series has a NULL gap. A row
+    without a date comes last.
     """
     previous_stock = F.lag("stock_level").over(
-        Window.partitionBy("region", "product").orderBy("date")
+        Window.partitionBy("region", "product").orderBy(F.col("date").asc_nulls_last())
     )
     return (
         F.col("produced_quantity").cast("long")

@@ -120,11 +120,15 @@ class Lake:
         self._written.setdefault((layer, table), []).append(path)
         return path
 
-    def latest(self, layer: str, table: str) -> str:
-        """The folder of the newest version whose write has ended."""
+    def versions(self, layer: str, table: str) -> list[str]:
+        """The folders of all versions whose write has ended, oldest first."""
         folder = self.path(layer, table)
         ended = self._files(folder).globStatus(self._path(f"{folder}/v*/_SUCCESS")) or []
-        versions = sorted(f.getPath().getParent().toString() for f in ended)
+        return sorted(f.getPath().getParent().toString() for f in ended)
+
+    def latest(self, layer: str, table: str) -> str:
+        """The folder of the newest version whose write has ended."""
+        versions = self.versions(layer, table)
         if not versions:
             raise FileNotFoundError(f"no whole version of {layer}/{table} under {self.root}")
         return versions[-1]
