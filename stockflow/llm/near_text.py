@@ -14,9 +14,12 @@ Pairs that a list holds never become rows. Three steps find the links:
 2. Where a list still holds several merged groups, tasks count the matching
    coordinates of texts from different groups and return only links that join
    groups. Groups joined in this way form a family.
-3. Each family's full shingle sets meet once, in blocks of bounded size. A task
+3. Each family's texts meet once, in blocks of bounded size. A task
    returns the confirmed links that join groups not yet joined in it.
 
+Links are confirmed on full shingle sets. Only texts whose signatures match are
+moved for that, and as text, which packs far better than hashes: tasks make the sets.
+
 Links inside one group are left out, because they can't change the result.
 """
 
@@ -138,12 +141,8 @@ def postings(texts: DataFrame, matches: int) -> DataFrame:
     return ranked.where("rank <= places").select("key", "id", "weight")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingle sets reach the similarity.
-
-    Signatures are compared first: pairs with too few matches are dropped
-    before any full set is moved.
-    """
+def matching(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that may reach the similarity by the sizes of their sets and by their signatures."""
     matches = needed_matches(percent)
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,31 +151,31 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             same = (a == b).reshape(-1, COORDINATES).sum(1) >= matches
             yield batch.select(["a", "b"]).filter(pa.array(same))
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def side(name: str, value: str) -> DataFrame:
-        return sets.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
-
-    # Sizes alone rule out many pairs.
+    def side(name: str) -> DataFrame:
+        return texts.select(F.col("id").alias(name), F.col("sig").alias(f"sig_{name}"), F.col("n_shingles").alias(f"n_{name}"))
+
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    sized = sets.select("id", "sig", F.col("n_shingles").alias("n"))
-    signed = pairs.join(sized.select(F.col("id").alias("a"), F.col("sig").alias("sig_a"), F.col("n").alias("n_a")), "a").join(
-        sized.select(F.col("id").alias("b"), F.col("sig").alias("sig_b"), F.col("n").alias("n_b")), "b"
-    )
-    close = stored(
-        signed.where(100 * small >= percent * large).select("a", "b", "sig_a", "sig_b").mapInArrow(alike, "a long, b long"),
-        "pairs",
-    )
-    full = close.join(side("a", "set"), "a").join(side("b", "set"), "b").select("a", "b", "set_a", "set_b")
-    return full.mapInArrow(linked, "a long, b long")
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * small >= percent * large)
+    return sized.select("a", "b", "sig_a", "sig_b").mapInArrow(alike, "a long, b long")
+
+
+def confirmed(pairs: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets reach the similarity."""
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in small_slices(iter([whole]), "text_b"):
+                keep = []
+                for x, y in zip(*(shingle_sets(batch.column(c), words) for c in ("text_a", "text_b"))):
+                    both = np.sort(np.concatenate([x, y]))
+                    common = int((both[1:] == both[:-1]).sum())
+                    keep.append(100 * common >= percent * (len(both) - common))
+                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    chosen = chosen_texts(source, ids)
+    first, second = (chosen.select(F.col("id").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long")
 
 
 def blocks(rows: DataFrame, group: str) -> DataFrame:
@@ -226,8 +225,8 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 class CellSets:
     """The shingle sets of a cell's texts, with shingles numbered so that a set can be marked in an array."""
 
-    def __init__(self, column: pa.ChunkedArray):
-        sets = [np.frombuffer(s, np.uint64) for s in column.to_pylist()]
+    def __init__(self, column: pa.ChunkedArray, words: int):
+        sets = [s for chunk in column.chunks for s in shingle_sets(chunk, words)]
         self.sizes = np.array([len(s) for s in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
         shingles, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -245,11 +244,11 @@ class CellSets:
         return 100 * common >= percent * (sizes + len(mine) - common)
 
 
-def joining_links(dealt: DataFrame, percent: int) -> DataFrame:
+def joining_links(dealt: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b, part_a, part_b): links that join the parts in each cell of ``dealt``, at most one fewer than parts.
 
-    Texts link if their signatures have the needed matches and, where ``dealt`` has a column ``set``, their sets
-    reach the similarity. At most a few thousand texts are in memory at once.
+    Texts link if their signatures have the needed matches and, where ``dealt`` has a column ``text``, their
+    shingle sets reach the similarity. At most a few thousand texts are in memory at once.
     """
     matches = needed_matches(percent)
 
@@ -261,7 +260,7 @@ def joining_links(dealt: DataFrame, percent: int) -> DataFrame:
             if not len(visitors) or not len(homes):
                 continue
             values = np.frombuffer(b"".join(cell.column("sig").to_pylist()), np.uint32).reshape(-1, COORDINATES)
-            sets = CellSets(cell.column("set")) if "set" in cell.column_names else None
+            sets = CellSets(cell.column("text"), words) if "text" in cell.column_names else None
             joined, found = part.copy(), []
             for i in visitors:
                 near = homes[joined[homes] != joined[i]]
@@ -301,22 +300,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     leader = F.max(F.struct("weight", "id"))["id"]
     shared = stored(lists.groupBy("key").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1"), "lists")
     lists = stored(lists.drop("weight").join(shared.select("key", "leader"), "key"), "postings")
-    met = lists.select("id").distinct()
-    sets = stored(shingle_table(source, met, words).join(texts, "id"), "sets")
 
     ordered = [F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")]
-    links = stored(confirmed(lists.where("id != leader").select(*ordered).distinct(), sets, percent), "links")
+    close = stored(matching(lists.where("id != leader").select(*ordered).distinct(), texts, percent), "pairs")
+    links = stored(confirmed(close, source, words, percent), "links")
 
     merged = components(links)
     part = F.coalesce("component_id", "id").alias("part")
     parted = stored(lists.select("key", "id").join(merged, "id", "left").select("key", "id", part), "parts")
     mixed = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     signed = parted.join(mixed.select("key"), "key").join(texts.select("id", "sig"), "id")
-    meetings = stored(joining_links(blocks(stored(signed, "parts"), "key"), percent), "meetings")
+    meetings = stored(joining_links(blocks(stored(signed, "parts"), "key"), words, percent), "meetings")
     families = components(meetings.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
     families = families.select(F.col("id").alias("part"), F.col("component_id").alias("family"))
-    members = sets.join(merged, "id", "left").select("id", part, "sig", "set").join(families, "part")
-    more = stored(joining_links(blocks(stored(members, "families"), "family"), percent).select("a", "b"), "links")
+    met = lists.select("id").distinct().join(texts, "id").join(merged, "id", "left")
+    members = stored(met.select("id", part, "sig").join(families, "part"), "members")
+    whole = stored(members.join(chosen_texts(source, members.select("id")), "id"), "families")
+    more = stored(joining_links(blocks(whole, "family"), words, percent).select("a", "b"), "links")
     found = components(links.union(more))
 
     heads = filled.join(
@@ -331,8 +331,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     )
 
 
-def shingle_table(source: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(id, set) with the full shingle sets of the texts whose ids are in ``wanted``.
+def chosen_texts(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, text) of the rows whose ids are in ``wanted``, without repeated rows.
 
     A bit table of ``FILTER_BITS`` hashed ids leaves most other texts out before
     anything is shuffled; the join then decides exactly.
@@ -346,13 +346,12 @@ def shingle_table(source: DataFrame, wanted: DataFrame, words: int) -> DataFrame
     table[found["word"].to_numpy(np.int64)] = found["bits"]
     shared = source.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             at = np.asarray(batch.column("place")).astype(np.uint64)
             maybe = shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)
-            batch = batch.filter(pa.array(maybe.astype(bool)))
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "set"])
+            yield batch.select(["id", "text"]).filter(pa.array(maybe.astype(bool)))
 
-    sets = source.where("id is not null").withColumn("place", place).mapInArrow(collect, "id long, set binary")
-    return sets.join(wanted, "id", "left_semi").dropDuplicates(["id", "set"])
+    maybe = source.where("id is not null").withColumn("place", place).mapInArrow(choose, "id long, text string")
+    # Dealt by id alone, the rows need no second shuffle for the joins that follow.
+    return maybe.join(wanted, "id", "left_semi").repartition("id").dropDuplicates(["id", "text"])
