@@ -111,9 +111,7 @@ def daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one big daily table, written sorted by region, product, date."""
     feeds = tables.read_feeds(spark, source_dir)
-    return _lake(spark, source_dir).write(
-        pipeline.daily_from_feeds(feeds), "gold", "daily_table", sort_by=("region", "product", "date")
-    )
+    return _lake(spark, source_dir).write(pipeline.daily_from_feeds(feeds, in_order=True), "gold", "daily_table")
 
 
 def distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -602,7 +600,7 @@ def refresh_dashboard(spark: SparkSession, source_dir: str) -> None:
     """Store the daily table and the orders' stockout exposure of one refresh together."""
     _lake(spark, source_dir, "dashboard").write_together(
         {
-            "daily_table": _daily(spark, source_dir).sort("region", "product", "date"),
+            "daily_table": pipeline.daily_from_feeds(tables.read_feeds(spark, source_dir), in_order=True),
             "exposure": _exposure(spark, source_dir),
         },
         "gold",

@@ -76,13 +76,14 @@ def supply_gap(daily: DataFrame) -> Column:
 
 
 def daily_table(
-    silver_inventory: DataFrame, silver_production: DataFrame, orders_by_day: DataFrame
+    silver_inventory: DataFrame, silver_production: DataFrame, orders_by_day: DataFrame, in_order: bool = False
 ) -> DataFrame:
     """The one big daily table (OBT): inventory cells + production + orders + gap.
 
     Production and orders are left-joined on exact (date, region, product);
     NULL keys match nothing. The order counters are 0 without a match, the
-    means and max stay NULL. Rows equal the silver inventory rows.
+    means and max stay NULL. Rows equal the silver inventory rows. ``in_order``
+    returns them sorted by region, product and date.
     """
     production = silver_production.select(*schemas.CELL, *PRODUCTION_COLUMNS)
     joined = silver_inventory.join(production, list(schemas.CELL), "left").join(
@@ -91,7 +92,11 @@ def daily_table(
     filled = joined.withColumns(
         {c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in COUNTERS}
     )
-    return filled.withColumn("supply_gap", supply_gap(filled)).select(*schemas.DAILY_COLUMNS)
+    if in_order:
+        # Ranges of whole series serve the supply gap's window too, so the wide rows move once for both.
+        filled = filled.repartitionByRange("region", "product")
+    daily = filled.withColumn("supply_gap", supply_gap(filled)).select(*schemas.DAILY_COLUMNS)
+    return daily.sortWithinPartitions("region", "product", F.col("date").asc_nulls_last()) if in_order else daily
 
 
 def slice_condition(

@@ -75,4 +75,4 @@ def refresh_daily_table(lake: Lake, lines: DataFrame) -> DataFrame:
         current = {feed: newest_records(_batches(lake, feed), feed) for feed in FEEDS}
     else:
         current = {feed: lake.spark.createDataFrame([], landing.FEED_SCHEMAS[feed]) for feed in FEEDS}
-    return lake.write(daily_from_feeds(current), *DAILY, sort_by=("region", "product", "date"))
+    return lake.write(daily_from_feeds(current, in_order=True), *DAILY)

@@ -32,18 +32,19 @@ def silver_tables(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def daily_from_silver(silver_layer: Mapping[str, DataFrame]) -> DataFrame:
-    """The daily table as a lazy plan over the silver tables."""
+def daily_from_silver(silver_layer: Mapping[str, DataFrame], in_order: bool = False) -> DataFrame:
+    """The daily table as a lazy plan over the silver tables; ``in_order`` sorts it by region, product, date."""
     return gold.daily_table(
         silver_layer["inventory"],
         silver_layer["production"],
         gold.daily_orders(silver_layer["orders"]),
+        in_order,
     )
 
 
-def daily_from_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def daily_from_feeds(feeds: Mapping[str, DataFrame], in_order: bool = False) -> DataFrame:
     """The daily table straight from the raw feeds, in one lazy plan."""
-    return daily_from_silver(silver_tables(feeds))
+    return daily_from_silver(silver_tables(feeds), in_order)
 
 
 def write_bronze(lake: Lake, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -72,9 +73,7 @@ def silver_refine(lake: Lake, bronze: Mapping[str, DataFrame]) -> tuple[dict[str
 
 def write_gold(lake: Lake, silver_layer: Mapping[str, DataFrame]) -> DataFrame:
     """Write the daily table sorted by region, product, date; return it as stored."""
-    return lake.write(
-        daily_from_silver(silver_layer), "gold", "daily_table", sort_by=("region", "product", "date")
-    )
+    return lake.write(daily_from_silver(silver_layer, in_order=True), "gold", "daily_table")
 
 
 def run_pipeline(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str) -> DataFrame:
