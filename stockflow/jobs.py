@@ -63,9 +63,9 @@ def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return causes.stockout_exposure(
-        _silver_orders(spark, source_dir), _silver_inventory(spark, source_dir)
-    )
+    # The lowest stock of a repeated cell survives, so rows with stock left change no stockout.
+    empty = tables.read_inventory(spark, source_dir).where("stock_level <= 0")
+    return causes.stockout_exposure(_silver_orders(spark, source_dir), silver.enrich_inventory(empty))
 
 
 def _stored_slice(

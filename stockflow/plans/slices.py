@@ -117,15 +117,18 @@ def stored_answers(daily: DataFrame, exposure: DataFrame, requests: dict[str, Re
         F.min("date").alias("first"), F.max("date").alias("last")
     )
     bounds = seen.groupBy("request").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    exposed = in_requests(exposure, requests, "order_date").groupBy("request", "region", "product", "order_date").agg(
-        *causes.exposure_counts()
+    # The dates are checked first, so orders add up per region and product before they move.
+    exposed = (
+        in_requests(exposure, requests, "order_date")
+        .join(F.broadcast(bounds), "request")
+        .where(F.col("order_date").between(F.col("first"), F.col("last")))
+        .groupBy("request", "region", "product")
+        .agg(*causes.exposure_counts())
     )
     counts = ["_e", "_ke", "_u", "_ku"]
     met = (
         exposed.join(seen.select("request", "region").distinct(), ["request", "region"], "left_semi")
         .join(seen.select("request", "product").distinct(), ["request", "product"], "left_semi")
-        .join(bounds, "request")
-        .where(F.col("order_date").between(F.col("first"), F.col("last")))
         .groupBy("request")
         .agg(*[F.sum(c).alias(c) for c in counts])
     )

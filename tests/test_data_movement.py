@@ -44,3 +44,20 @@ def test_daily_rows_move_once_for_supply_gap_and_order(feeds):
     rows = [tuple(r) for r in daily.collect()]
     assert [(r[1], r[2], r[0]) for r in rows] == sorted((r[1], r[2], r[0]) for r in rows)
     assert sorted(rows, key=str) == sorted(map(tuple, pipeline.daily_from_feeds(feeds).collect()), key=str)
+
+
+def test_exposure_adds_up_before_it_moves_to_the_answers(feeds):
+    layer = pipeline.silver_tables(feeds)
+    exposure = causes.stockout_exposure(layer["orders"], layer["inventory"])
+    plan = plan_of(slices.stored_answers(pipeline.daily_from_silver(layer), exposure))
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(request" in line]
+    assert moved and not any("order_date" in line for line in moved)
+
+
+def test_rows_out_of_stock_are_enough_for_the_exposure(feeds):
+    orders, stock = silver.enrich_orders(feeds["orders"]), feeds["inventory"]
+    found, expected = (
+        sorted(map(tuple, causes.stockout_exposure(orders, silver.enrich_inventory(rows)).collect()), key=str)
+        for rows in (stock.where("stock_level <= 0"), stock)
+    )
+    assert found == expected and {r[-1] for r in found} == {True, False}
