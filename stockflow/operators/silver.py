@@ -40,10 +40,12 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     """Drop order rows that are exact copies of another row (opt-in cleaning).
 
     NULLs compare equal and text is exact, so rows differing only by a NULL,
-    by case or by a trailing space all stay. Partial aggregation removes local
-    copies before the shuffle.
+    by case or by a trailing space all stay. Rows are dealt out before copies are
+    dropped: nearly all differ, so looking for copies while reading would hold
+    every row of an input split in memory and remove next to nothing.
     """
-    return orders.select(*schemas.ORDERS.fieldNames()).distinct()
+    columns = schemas.ORDERS.fieldNames()
+    return orders.select(*columns).repartition(*columns).distinct()
 
 
 def dedup_by_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

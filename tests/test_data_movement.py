@@ -61,3 +61,9 @@ def test_rows_out_of_stock_are_enough_for_the_exposure(feeds):
         for rows in (stock.where("stock_level <= 0"), stock)
     )
     assert found == expected and {r[-1] for r in found} == {True, False}
+
+
+def test_distinct_orders_look_for_copies_after_the_rows_are_dealt_out(feeds):
+    kept = silver.distinct_orders(feeds["orders"])
+    assert plan_of(kept).rindex("HashAggregate") < plan_of(kept).index("Exchange")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({tuple(r) for r in feeds["orders"].collect()}, key=str)
