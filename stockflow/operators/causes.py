@@ -75,7 +75,9 @@ def stockout_exposure(silver_orders: DataFrame, silver_inventory: DataFrame) ->
     delivered = silver_orders.where(F.col("actual_delivery_date").isNotNull()).select(
         "order_id", "region", "product", "order_date", "actual_delivery_date", "on_time"
     )
-    calendar = next_stockout_calendar(silver_inventory, delivered)
+    # Calendar days and exposed ids come once each, so their parts are even and fit a
+    # hash table: the orders, many times more, need no sorting for either join.
+    calendar = next_stockout_calendar(silver_inventory, delivered).hint("shuffle_hash")
     exposed_ids = (
         delivered.withColumn("day", F.col("order_date"))
         .join(calendar, ["region", "product", "day"], "inner")
@@ -86,7 +88,7 @@ def stockout_exposure(silver_orders: DataFrame, silver_inventory: DataFrame) ->
     # Distinct ids are combined map-side, so many copies of one id cost one row
     # per task; the join back by id is one AQE can split on a hot id.
     return delivered.join(
-        exposed_ids, delivered["order_id"] == exposed_ids["_exposed_id"], "left"
+        exposed_ids.hint("shuffle_hash"), delivered["order_id"] == exposed_ids["_exposed_id"], "left"
     ).select(
         "order_id",
         "region",

@@ -67,3 +67,8 @@ def test_distinct_orders_look_for_copies_after_the_rows_are_dealt_out(feeds):
     kept = silver.distinct_orders(feeds["orders"])
     assert plan_of(kept).rindex("HashAggregate") < plan_of(kept).index("Exchange")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted({tuple(r) for r in feeds["orders"].collect()}, key=str)
+
+
+def test_orders_are_not_sorted_to_find_their_stockouts(feeds):
+    exposure = causes.stockout_exposure(silver.enrich_orders(feeds["orders"]), silver.enrich_inventory(feeds["inventory"]))
+    assert "SortMergeJoin" not in plan_of(exposure)
