@@ -272,10 +272,10 @@ def sla_scenarios(
     """OTIF (1 dp) if each promise in ``slas`` replaced the ``base_sla`` promise.
 
     Late orders of a cell count as on time when the cell's mean delay is at
-    most ``sla - base_sla``, which must be one of ``rollup.GRACE_DAYS``. One pass
-    computes every scenario.
+    most ``sla - base_sla``; roll-ups know this for ``rollup.GRACE_DAYS`` only. One
+    pass computes every scenario.
     """
-    rows = active(summed(daily))
+    rows = active(summed(daily, [s - base_sla for s in slas]))
     sums = [F.sum(f"late_within_{s - base_sla}").alias(f"_extra_{i}") for i, s in enumerate(slas)]
     stats = rows.agg(
         F.sum("order_count").alias("_n"), F.sum("on_time_orders").alias("_k"), *sums

@@ -23,13 +23,14 @@ SUMS = (
 )
 
 
-def summed(daily: DataFrame) -> DataFrame:
+def summed(daily: DataFrame, grace_days: Sequence[int] = GRACE_DAYS) -> DataFrame:
     """Daily rows with what their flags and means add to a sum; roll-ups stay as they are.
 
     ``rows`` counts daily rows, ``outs`` and ``overs`` those out of stock or above
     capacity, ``out_orders`` and ``out_on_time`` the orders of the former, and
     ``delay`` and ``delays`` sum and count the mean delays in hundredths of a day.
-    ``late_within_N`` counts late orders of cells whose mean delay is N days at most.
+    ``late_within_N`` counts late orders of cells whose mean delay is N days at most,
+    for each N in ``grace_days``.
     """
     if "rows" in daily.columns:
         return daily
@@ -48,7 +49,7 @@ def summed(daily: DataFrame) -> DataFrame:
     if "avg_delay" in daily.columns:
         added |= {"delay": hundredths("avg_delay"), "delays": F.col("avg_delay").isNotNull().cast("long")}
         added |= {
-            f"late_within_{days}": part(placed & (F.col("avg_delay") <= float(days)), "late_orders") for days in GRACE_DAYS
+            f"late_within_{days}": part(placed & (F.col("avg_delay") <= float(days)), "late_orders") for days in grace_days
         }
     return daily.withColumns(added)
 
