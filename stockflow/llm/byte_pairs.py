@@ -11,7 +11,6 @@ Decoding puts the bytes of the ids one after another.
 from __future__ import annotations
 
 import base64
-import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.words import small_slices
+from stockflow.llm.workers import worker_model
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 1_000
@@ -70,9 +70,7 @@ class PieceEncoder(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
-@functools.lru_cache(maxsize=1)
-def worker_encoder(content: bytes, pattern: str) -> PieceEncoder:
-    """The encoder of this Python worker, which keeps what it remembers from task to task."""
+def new_encoder(content: bytes, pattern: str) -> PieceEncoder:
     return PieceEncoder(parsed_ranks(content), pattern)
 
 
@@ -115,13 +113,13 @@ def encode_documents(
     shared = shared_file(docs, ranks_path)
 
     def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value, pattern)
+        encoder = worker_model(new_encoder, shared.value, pattern)
         for batch in small_slices(batches, "text"):
             ids = [encoder.encode(encoder.split(t or "")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     def split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = worker_encoder(shared.value, pattern).split
+        split = worker_model(new_encoder, shared.value, pattern).split
         for batch in small_slices(batches, "text"):
             lengths = [np.array([len(p) for p in split(t)], "<u4").tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -129,7 +127,7 @@ def encode_documents(
             )
 
     def join_chunks(group: pd.DataFrame) -> pd.DataFrame:
-        encoder = worker_encoder(shared.value, pattern)
+        encoder = worker_model(new_encoder, shared.value, pattern)
         group = group.sort_values("k")
         chunks = group["text"].tolist()
         pieces = []

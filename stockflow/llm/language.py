@@ -9,19 +9,19 @@ length, which adds the same number of phrases to every language.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.words import small_slices
+from stockflow.llm.workers import worker_model
 
 UNDETERMINED = "und"
 SEGMENT = 128
 ALPHABET = 64
+# The parse needs some forty bytes of memory for each of a slice.
+SLICE_BYTES = 1 << 20
 GAP, OTHER, STAY = 0, 1, ALPHABET - 1
 
 
@@ -147,12 +147,6 @@ class Parser:
         return counts, letters
 
 
-@functools.lru_cache(maxsize=1)
-def worker_parser(passages: tuple[tuple[str, tuple[str, ...]], ...]) -> Parser:
-    """The automata of this Python worker, built once and kept from task to task."""
-    return Parser(passages)
-
-
 def identify(docs: DataFrame, passages: dict[str, list[str]], text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, whose columns all stay.
 
@@ -164,18 +158,20 @@ def identify(docs: DataFrame, passages: dict[str, list[str]], text: str = "text"
         return docs.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", F.lit(0.0))
     known = tuple((lang, tuple(texts)) for lang, texts in sorted(passages.items()))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def judge(column: pd.Series) -> pd.DataFrame:
-        parser = worker_parser(known)
-        found = []
-        batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], names=["text"])
-        for part in small_slices(iter([batch]), "text"):
+    @F.arrow_udf("lang_pred string, score double")
+    def judge(column: pa.Array) -> pa.Array:
+        parser = worker_model(Parser, known)
+        names, scores = [], []
+        batch = pa.RecordBatch.from_arrays([column], names=["text"])
+        for part in small_slices(iter([batch]), "text", SLICE_BYTES):
             counts, letters = parser.phrases([t or "" for t in part.column("text").to_pylist()])
             best = counts.argmin(1)
             share = 1 / np.exp(counts.min(1, keepdims=True) - counts).sum(1)
-            names = np.where(letters > 0, np.array(parser.languages, object)[best], UNDETERMINED)
-            found.append(pd.DataFrame({"lang_pred": names, "score": np.where(letters > 0, share, 0.0)}))
-        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang_pred": [], "score": []})
+            names += np.where(letters > 0, np.array(parser.languages, object)[best], UNDETERMINED).tolist()
+            scores += np.where(letters > 0, share, 0.0).tolist()
+        return pa.StructArray.from_arrays(
+            [pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"]
+        )
 
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*others, judge(F.col(text)).alias("_judged")).select(*others, "_judged.*")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,12 +26,10 @@ from stockflow.llm.tokens import as_ids, encode_texts
 GROUP_PIECES = 20_000
 
 
-def cut_pieces(encoded: DataFrame, capacity: int, keep_ids: bool = False) -> DataFrame:
-    """Pieces of at most ``capacity`` ids; only the first piece of a longer document is shorter.
-
-    Returns (id, piece, start, length, ids_crc32), and with ``keep_ids`` the
-    piece's ids as little-endian unsigned 32-bit integers.
-    """
+def piece_cutter(
+    capacity: int, keep_ids: bool = False
+) -> tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], str]:
+    """A step from encoded rows to pieces, and the schema that it returns; see ``cut_pieces``."""
     names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +48,16 @@ def cut_pieces(encoded: DataFrame, capacity: int, keep_ids: bool = False) -> Dat
                 [pa.array(c, t) for c, t in zip(columns, types)], names=names
             )
 
-    kind = "id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
-    return encoded.mapInArrow(cut, kind)
+    return cut, "id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+
+
+def cut_pieces(encoded: DataFrame, capacity: int, keep_ids: bool = False) -> DataFrame:
+    """Pieces of at most ``capacity`` ids; only the first piece of a longer document is shorter.
+
+    Returns (id, piece, start, length, ids_crc32), and with ``keep_ids`` the
+    piece's ids as little-endian unsigned 32-bit integers.
+    """
+    return encoded.mapInArrow(*piece_cutter(capacity, keep_ids))
 
 
 class Bins:
@@ -191,5 +197,5 @@ def pack_documents(
     Null texts count as empty and give one piece with the end id; repeated rows
     are packed as often as they occur; other columns are ignored.
     """
-    pieces = cut_pieces(encode_texts(docs, tokenizer_path, end_id), capacity, keep_ids)
+    pieces = encode_texts(docs, tokenizer_path, end_id, then=piece_cutter(capacity, keep_ids))
     return pack(pieces, capacity).withColumnRenamed("id", "doc_id")
