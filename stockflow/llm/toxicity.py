@@ -1,16 +1,14 @@
 """Toxicity from the nearest labelled examples.
 
 Texts are TF-IDF vectors over the words and word beginnings that tell the two
-labels apart. The labelled examples lie in an inverted index whose lists are cut
-into blocks of examples. The largest weight of each term in each block bounds
-every cosine there, so most blocks need no look, and the nearest examples are
-still exact. They vote by their cosine, and the votes are shrunk towards the
-share of toxic examples.
+labels apart. The labelled examples lie in an inverted index. The terms that many
+examples have are a dense matrix beside it, so that one product adds up their
+part of the cosines for many texts at once. The nearest examples are exact. They
+vote by their cosine, and the votes are shrunk towards the share of toxic examples.
 """
 
 from __future__ import annotations
 
-import functools
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -27,9 +25,10 @@ from stockflow.llm.words import small_slices
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5)
-BLOCK = 128
-FIRST_BLOCKS = 8
-REMEMBERED = 200_000
+# A term is frequent if more than one in so many examples has it.
+FREQUENT = 8
+TEXTS_AT_ONCE = 64
+REMEMBERED = 50_000
 
 
 def term_counts(text: str | None) -> Counter:
@@ -43,28 +42,25 @@ def term_counts(text: str | None) -> Counter:
     return terms
 
 
-class KnownTerms(dict):
-    """Maps a lower-case word to the numbers of its known terms, and remembers the words met."""
+class KnownTerms:
+    """Counts the terms of a fixed list, which are known by their number there."""
 
     def __init__(self, terms: Iterable[str]):
-        super().__init__()
-        self.numbers = {term: n for n, term in enumerate(terms)}
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        spelt = [word, *(word[:size] + "*" for size in BEGINNINGS if len(word) > size)]
-        found = tuple(self.numbers[term] for term in spelt if term in self.numbers)
-        if len(word) <= 40:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = found
-        return found
+        self.words: dict[str, int] = {}
+        self.beginnings: dict[int, dict[str, int]] = {size: {} for size in BEGINNINGS}
+        for n, term in enumerate(terms):
+            if term.endswith("*"):
+                self.beginnings[len(term) - 1][term[:-1]] = n
+            else:
+                self.words[term] = n
 
     def counts(self, text: str | None) -> dict[int, int]:
         """Counts of the known terms of a text, by their number."""
-        found: dict[int, int] = {}
-        for word, n in Counter(LETTERS.findall((text or "").lower())).items():
-            for term in self[word]:
-                found[term] = found.get(term, 0) + n
+        words = LETTERS.findall((text or "").lower())
+        found = Counter(map(self.words.get, words))
+        for size, known in self.beginnings.items():
+            found.update(map(known.get, [word[:size] for word in words if len(word) > size]))
+        found.pop(None, None)
         return found
 
 
@@ -157,74 +153,74 @@ class Searcher:
         self.idf, self.neighbours, self.pull, self.base = np.array(index.idf), neighbours, pull, index.base
         self.ids = [e[0] for e in index.examples]
         self.labels = np.array([e[1] for e in index.examples], float)
-        self.blocks = -(-len(self.ids) // BLOCK)
         vectors = [self.vector(counts) for _, _, counts in index.examples] or [(np.zeros(0, int), np.zeros(0))]
         terms, weights = (np.concatenate(v) for v in zip(*vectors))
         examples = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-        # Postings by term, then block; ``begin`` tells where each block of a term's list begins.
-        cells = terms * self.blocks + examples // BLOCK
-        order = np.argsort(cells, kind="stable")
-        self.examples, self.weights = examples[order].astype(np.int32), weights[order]
-        size = np.bincount(cells, minlength=len(index.terms) * self.blocks)
-        self.begin = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-        highest = np.zeros(len(size), np.float32)
-        # Rounded up, so that it stays a bound.
-        np.maximum.at(highest, cells, np.nextafter(weights.astype(np.float32), np.float32(2)))
-        self.highest = highest.reshape(len(index.terms), self.blocks)
-        self.answer = functools.lru_cache(maxsize=50_000)(self._answer)
+        size = np.bincount(terms, minlength=len(index.terms))
+        # A frequent term's row in the dense matrix, and -1 for the others, which have lists.
+        frequent = size * FREQUENT > len(self.ids)
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.dense = np.zeros((int(frequent.sum()), len(self.ids)))
+        dense = frequent[terms]
+        self.dense[self.row[terms[dense]], examples[dense]] = weights[dense]
+        terms, examples, weights = terms[~dense], examples[~dense], weights[~dense]
+        order = np.argsort(terms, kind="stable")
+        self.examples, self.weights = examples[order], weights[order]
+        self.begin = np.concatenate([[0], np.cumsum(np.where(frequent, 0, size))])
+        self.answers: dict[bytes, tuple[float, list]] = {}
 
     def vector(self, counts) -> tuple[np.ndarray, np.ndarray]:
         terms = np.array([t for t, _ in counts], int)
         weights = (1 + np.log([n for _, n in counts])) * self.idf[terms]
         return terms, weights / np.sqrt((weights**2).sum())
 
-    def cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The cosine with every example in ``blocks``, and 0 for all others."""
-        cells = (terms[:, None] * self.blocks + blocks).ravel()
-        begin = self.begin[cells]
-        size = self.begin[cells + 1] - begin
-        ends = np.cumsum(size)
-        at = np.arange(ends[-1]) + np.repeat(begin - ends + size, size)
-        products = np.repeat(np.repeat(weights, len(blocks)), size) * self.weights[at]
-        return np.bincount(self.examples[at], products, minlength=len(self.ids)).round(9)
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of each vector with every example."""
+        often = np.zeros((len(vectors), len(self.dense)))
+        for n, (terms, weights) in enumerate(vectors):
+            row = self.row[terms]
+            often[n, row[row >= 0]] = weights[row >= 0]
+        found = often @ self.dense
+        for cosines, (terms, weights) in zip(found, vectors):
+            begin, end = self.begin[terms], self.begin[terms + 1]
+            lists = [slice(a, b) for a, b in zip(begin.tolist(), end.tolist())]
+            products = np.concatenate([self.weights[x] for x in lists]) * np.repeat(weights, end - begin)
+            cosines += np.bincount(np.concatenate([self.examples[x] for x in lists]), products, len(self.ids))
+        return found.round(9)
 
     def nearest(self, counts: tuple[tuple[int, int], ...]) -> list[tuple[float, int]]:
-        """The examples with the highest cosines, as (cosine, number); ties go to the first.
-
-        The most promising blocks are searched first. They set the cosine that a block's bound must reach for the
-        block to be searched as well.
-        """
-        terms, weights = self.vector(counts)
-        bounds = weights @ self.highest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        found = self.cosines(terms, weights, order[:FIRST_BLOCKS])
-        least = np.partition(found, -self.neighbours)[-self.neighbours] if len(found) > self.neighbours else 0.0
-        rest = order[FIRST_BLOCKS:]
-        rest = rest[(bounds[rest] > 0) & (bounds[rest] >= least - 1e-6)]
-        if len(rest):
-            found += self.cosines(terms, weights, rest)
-        if len(found) > self.neighbours:
-            least = np.partition(found, -self.neighbours)[-self.neighbours]
-        near = np.flatnonzero((found > 0) & (found >= least))
-        best = near[np.argsort(-found[near], kind="stable")][: self.neighbours]
-        return [(float(found[n]), int(n)) for n in best]
-
-    def _answer(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list]:
-        if not counts or not self.ids:
-            # Without a telling term the text is as likely toxic as such examples are: hardly ever.
-            return min(self.base, 0.05), []
-        best = self.nearest(counts)
+        """The examples with the highest cosines, as (cosine, number); ties go to the first."""
+        return self.nearest_of_each([counts])[0]
+
+    def nearest_of_each(self, texts: list[tuple[tuple[int, int], ...]]) -> list[list[tuple[float, int]]]:
+        nearest = []
+        for found in self.cosines([self.vector(counts) for counts in texts]):
+            least = np.partition(found, -self.neighbours)[-self.neighbours] if len(found) > self.neighbours else 0.0
+            near = np.flatnonzero((found > 0) & (found >= least))
+            best = near[np.argsort(-found[near], kind="stable")][: self.neighbours]
+            nearest.append([(float(found[n]), int(n)) for n in best])
+        return nearest
+
+    def vote(self, best: list[tuple[float, int]]) -> tuple[float, list]:
         votes = np.array([c for c, _ in best])
         toxic = float((votes * self.labels[[n for _, n in best]]).sum())
         return (toxic + self.pull * self.base) / (float(votes.sum()) + self.pull), [self.ids[n] for _, n in best[:3]]
 
-    def judge(self, text: str | None) -> tuple[float, list]:
-        return self.answer(tuple(sorted(self.known.counts(text).items())))
-
-
-@functools.lru_cache(maxsize=1)
-def worker_searcher(index: Index, neighbours: int, pull: float) -> Searcher:
-    return Searcher(index, neighbours, pull)
+    def judge(self, texts: list[str | None]) -> list[tuple[float, list]]:
+        """Score and evidence of each text."""
+        counts = [tuple(sorted(self.known.counts(text).items())) if self.ids else () for text in texts]
+        keys = [np.array(c, np.int32).tobytes() for c in counts]
+        # Without a telling term the text is as likely toxic as such examples are: hardly ever.
+        found = {b"": (min(self.base, 0.05), [])}
+        found |= {key: self.answers[key] for key in keys if key in self.answers}
+        new = list({key: c for key, c in zip(keys, counts) if key not in found}.items())
+        for n in range(0, len(new), TEXTS_AT_ONCE):
+            part = new[n : n + TEXTS_AT_ONCE]
+            found |= {key: self.vote(best) for (key, _), best in zip(part, self.nearest_of_each([c for _, c in part]))}
+        if len(self.answers) + len(new) > REMEMBERED:
+            self.answers.clear()
+        self.answers |= {key: found[key] for key, _ in new}
+        return [found[key] for key in keys]
 
 
 def score(docs: DataFrame, index: Index, neighbours: int = 15, pull: float = 0.5) -> DataFrame:
@@ -232,13 +228,13 @@ def score(docs: DataFrame, index: Index, neighbours: int = 15, pull: float = 0.5
 
     Null and empty texts have no telling term and get a low score without evidence.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(Searcher(index, neighbours, pull))
     kept = [f for f in docs.schema.fields if f.name not in ("score", "evidence")]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searcher = worker_searcher(shared.value, neighbours, pull)
+        searcher = shared.value
         for batch in small_slices(batches, "text"):
-            scores, evidence = zip(*map(searcher.judge, batch.column("text").to_pylist()))
+            scores, evidence = zip(*searcher.judge(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
                 names=[*batch.schema.names, "score", "evidence"],

@@ -78,3 +78,30 @@ def test_neighbours_are_exact():
         cosines = dense @ dense[query[0]]
         assert np.allclose([c for c, _ in best], np.sort(cosines)[::-1][:10])
         assert np.allclose([cosines[n] for _, n in best], [c for c, _ in best])
+
+
+def test_many_texts_share_a_product():
+    # Made-up words: the first ones stand in most examples, the last ones in few.
+    rng = np.random.default_rng(4)
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "klmno"]
+    share = np.linspace(0.9, 0.02, len(words))
+    examples = []
+    for n in range(500):
+        held = np.flatnonzero(rng.random(len(words)) < share)
+        examples.append((n, int(rng.integers(2)), tuple((int(t), int(rng.integers(1, 4))) for t in held)))
+    searcher = toxicity.Searcher(toxicity.Index(tuple(words), tuple(1 / share), tuple(examples), 0.5), 10, 0.5)
+    texts = [" ".join(words[t] for t, n in counts for _ in range(n)) for _, _, counts in examples[:100]] + ["", None]
+    products, cosines = [], searcher.cosines
+    searcher.cosines = lambda vectors: products.append(len(vectors)) or cosines(vectors)
+    found = searcher.judge(texts)
+    assert len(products) <= 2 and found == searcher.judge(texts)
+    dense = np.zeros((500, len(words)))
+    for n, (_, _, counts) in enumerate(examples):
+        at, weights = searcher.vector(counts)
+        dense[n, at] = weights
+    for n, (score, evidence) in enumerate(found[:100]):
+        near = np.argsort(-(dense @ dense[n]).round(9), kind="stable")[:10]
+        votes = (dense @ dense[n])[near]
+        assert evidence == near[:3].tolist()
+        assert np.isclose(score, (votes @ searcher.labels[near] + 0.25) / (votes.sum() + 0.5))
+    assert found[100:] == [(0.05, [])] * 2
