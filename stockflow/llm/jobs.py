@@ -8,10 +8,7 @@ files are looked up in the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
-import zlib
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +42,8 @@ def compressed_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     token_files.write_documents(table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 0, path)
 
-    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crc = pa.array([zlib.crc32(ids) for ids in batch.column("ids").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], crc], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return token_files.read_token_files(spark, path).mapInArrow(
-        checksum, "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.storage import stored
 from stockflow.llm.tokens import as_ids, encode_texts
+from stockflow.llm.words import small_slices
 
 MAX_BITS = 16
 BLOCK_IDS = 64
@@ -106,7 +107,7 @@ def count_ids(encoded: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in small_slices(batches, "ids"):
             for ids, wide in zip(batch.column("ids").to_pylist(), batch.column("wide").to_pylist()):
                 seen = np.bincount(as_ids(ids, wide), minlength=len(total))
                 seen[: len(total)] += total
@@ -133,7 +134,7 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
     shared = spark.sparkContext.broadcast(Code(counts["token"].to_numpy(np.int64), lengths))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_slices(batches, "ids"):
             rows = [as_ids(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("ids", "wide")))]
             coded = [shared.value.encode(row) for row in rows]
             yield pa.RecordBatch.from_arrays(
@@ -158,7 +159,8 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
     row = "id long, n_tokens long, bits binary, block_bits binary"
     numbered = encoded.withColumn("_row", F.monotonically_increasing_id())
     ordered = numbered.repartitionByRange("id", "_row").sortWithinPartitions("id", "_row").drop("_row")
-    placed = ordered.mapInArrow(encode, row).mapInArrow(place, f"{row}, part int, before long")
+    # One Python process a task, not one for each step.
+    placed = ordered.mapInArrow(lambda batches: place(encode(batches)), f"{row}, part int, before long")
     placed.write.option("compression", "none").parquet(f"{path}/documents")
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
 import pytest
 
-from stockflow.llm.packing import cut_pieces, pack_documents, pack_lengths
+from stockflow.llm.jobs import compressed_token_files
+from stockflow.llm.packing import cut_pieces, pack_documents, pack_lengths, piece_cutter
 from stockflow.llm.storage import new_folder
 from stockflow.llm.token_files import Code, code_lengths, read_token_files, write_documents
 from stockflow.llm.tokens import TextEncoder, encode_texts, read_tokenizer
+from stockflow.llm.workers import worker_model
 
 # Made-up texts with odd spacing, scripts, control characters and special strings.
 TEXTS = [
@@ -70,6 +73,41 @@ def test_token_files_give_back_every_id_in_order(spark, docs, tokenizer_path, li
         at += row.n_tokens
 
 
+def python_steps(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("MapInArrow")
+
+
+def test_token_file_job_sums_up_in_one_python_step(spark, tmp_path, tokenizer_path, library):
+    rows = [(n, text) for n, text in enumerate(TEXTS)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    result = compressed_token_files(spark, str(tmp_path))
+    assert python_steps(result) == 1
+    found = {r.doc_id: (r.n_tokens, r.ids_crc32) for r in result.collect()}
+    ids = {n: np.array(library(text) + [0], "<u4") for n, text in rows}
+    assert found == {n: (len(x), zlib.crc32(x.tobytes())) for n, x in ids.items()}
+
+
+def test_texts_are_encoded_and_cut_in_one_python_step(docs, tokenizer_path):
+    apart = cut_pieces(encode_texts(docs, tokenizer_path, 2), 8)
+    joint = encode_texts(docs, tokenizer_path, 2, then=piece_cutter(8))
+    assert (python_steps(apart), python_steps(joint)) == (2, 1)
+    assert sorted(map(str, joint.collect())) == sorted(map(str, apart.collect()))
+
+
+def test_a_worker_holds_one_model():
+    made = []
+
+    def build(name):
+        made.append(name)
+        return [name]
+
+    first = worker_model(build, "a")
+    assert worker_model(build, "a") is first
+    gone = sys.getrefcount(first)
+    worker_model(build, "b")
+    assert sys.getrefcount(first) == gone - 1 and made == ["a", "b"]
+
+
 def test_token_files_of_an_empty_table(spark, docs, tokenizer_path):
     path = new_folder(spark, "token-files")
     write_documents(docs.limit(0), tokenizer_path, 0, path)
