@@ -25,6 +25,8 @@ from stockflow.llm.words import small_slices
 MAX_BITS = 16
 BLOCK_IDS = 64
 BATCH_IDS = 1 << 20
+# Ids coded at once: enough to spread the cost of a step, few enough for the processor's cache.
+SLICE_BYTES = 1 << 19
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -70,16 +72,32 @@ class Code:
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bits, padded to whole 16-bit words, and the bit length of each block."""
+        (bits,), (blocks,) = self.encode_all(ids, np.array([len(ids)]))
+        return bits, blocks
+
+    def encode_all(self, ids: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:
+        """The same for several documents, whose ``ids`` stand in a row; ``counts`` tells how many each has."""
         size = self.length[ids]
-        end = np.cumsum(size, dtype=np.int64)
-        at = end - size
+        ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        edges = np.concatenate([[0], np.cumsum(counts)])
+        # Each document begins with a new word.
+        before = ends[edges]
+        word_edges = np.concatenate([[0], np.cumsum(np.diff(before) + 15 >> 4)])
+        at = ends[:-1] + np.repeat(word_edges[:-1] * 16 - before[:-1], counts)
         shifted = self.value[ids] << (np.uint32(32) - size - (at & 15).astype(np.uint32))
-        word, n = at >> 4, int(end[-1] + 15 >> 4) if len(ids) else 0
+        word, n = at >> 4, int(word_edges[-1])
         # Codes do not overlap, so sums of their parts are exact bit patterns.
         words = np.bincount(word, shifted >> 16, n + 1)
-        words += np.bincount(word + 1, shifted & 0xFFFF, n + 1)[: n + 1]
-        blocks = np.add.reduceat(size, np.arange(0, len(ids), BLOCK_IDS)) if len(ids) else size
-        return words[:n].astype(">u2").tobytes(), blocks.astype("<u2")
+        words += np.bincount(word + 1, shifted & 0xFFFF, n + 1)
+        data = words[:n].astype(">u2").tobytes()
+        per_doc = -(-counts // BLOCK_IDS)
+        block_edges = np.concatenate([[0], np.cumsum(per_doc)])
+        first = np.repeat(edges[:-1] - block_edges[:-1] * BLOCK_IDS, per_doc) + np.arange(block_edges[-1]) * BLOCK_IDS
+        blocks = np.diff(ends[np.append(first, len(ids))]).astype("<u2")
+        return (
+            [data[2 * a : 2 * b] for a, b in zip(word_edges, word_edges[1:])],
+            [blocks[a:b] for a, b in zip(block_edges, block_edges[1:])],
+        )
 
     def decode(self, bits: list[bytes], blocks: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
         """All ids of several documents in a row."""
@@ -102,16 +120,21 @@ class Code:
         return out[np.arange(BLOCK_IDS) < held[:, None]]
 
 
+def id_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], pa.RecordBatch]]:
+    """Each document's ids in small slices of stored rows, and the slice itself."""
+    for batch in small_slices(batches, "ids", SLICE_BYTES):
+        yield [as_ids(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("ids", "wide")))], batch
+
+
 def count_ids(encoded: DataFrame) -> DataFrame:
     """How often each token id occurs: counted per task, then summed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in small_slices(batches, "ids"):
-            for ids, wide in zip(batch.column("ids").to_pylist(), batch.column("wide").to_pylist()):
-                seen = np.bincount(as_ids(ids, wide), minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
+        for ids, _ in id_slices(batches):
+            seen = np.bincount(np.concatenate(ids), minlength=len(total))
+            seen[: len(total)] += total
+            total = seen
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["token", "n"])
 
@@ -134,15 +157,15 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
     shared = spark.sparkContext.broadcast(Code(counts["token"].to_numpy(np.int64), lengths))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "ids"):
-            rows = [as_ids(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("ids", "wide")))]
-            coded = [shared.value.encode(row) for row in rows]
+        for ids, batch in id_slices(batches):
+            sizes = np.array([len(row) for row in ids], np.int64)
+            bits, blocks = shared.value.encode_all(np.concatenate(ids), sizes)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
-                    pa.array([len(row) for row in rows], pa.int64()),
-                    pa.array([bits for bits, _ in coded], pa.binary()),
-                    pa.array([blocks.tobytes() for _, blocks in coded], pa.binary()),
+                    pa.array(sizes),
+                    pa.array(bits, pa.binary()),
+                    pa.array([row.tobytes() for row in blocks], pa.binary()),
                 ],
                 names=["id", "n_tokens", "bits", "block_bits"],
             )

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from stockflow.llm.words import small_slices
 from stockflow.llm.workers import worker_model
 
-REMEMBERED = 200_000
+# About 50 MB a worker. Encoding a new group takes some ten times as long as looking up a known one.
+REMEMBERED = 400_000
 # A space after a non-space always begins a new token.
 GAP = re.compile(r"(?<=\S)(?= )")
 SPACE_RUN = re.compile(r"\s ")

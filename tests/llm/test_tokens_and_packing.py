@@ -14,7 +14,7 @@ from stockflow.llm.jobs import compressed_token_files
 from stockflow.llm.packing import cut_pieces, pack_documents, pack_lengths, piece_cutter
 from stockflow.llm.storage import new_folder
 from stockflow.llm.token_files import Code, code_lengths, read_token_files, write_documents
-from stockflow.llm.tokens import TextEncoder, encode_texts, read_tokenizer
+from stockflow.llm.tokens import Remembered, TextEncoder, encode_texts, read_tokenizer
 from stockflow.llm.workers import worker_model
 
 # Made-up texts with odd spacing, scripts, control characters and special strings.
@@ -125,6 +125,28 @@ def test_code_lengths_are_limited_and_complete():
     assert (code.decode([bits], [blocks], np.array([1000])) == ids).all()
 
 
+def test_documents_coded_together_equal_those_coded_alone():
+    rng = np.random.default_rng(3)
+    code = Code(np.arange(30), code_lengths(np.array([2**i for i in range(30)])))
+    sizes = np.array([0, 1, 64, 65, 0, 700, 128, 0])
+    docs = [rng.integers(0, 30, n).astype(np.uint32) for n in sizes]
+    bits, blocks = code.encode_all(np.concatenate(docs), sizes)
+    assert len(bits) == len(blocks) == len(docs)
+    for ids, data, lengths in zip(docs, bits, blocks):
+        alone = "".join(f"{code.value[i]:0{code.length[i]}b}" for i in ids)
+        assert "".join(f"{b:08b}" for b in data) == alone.ljust(-(-len(alone) // 16) * 16, "0")
+        assert lengths.tolist() == [int(code.length[ids[a : a + 64]].sum()) for a in range(0, len(ids), 64)]
+
+
+def test_a_large_vocabulary_is_encoded_once():
+    asked = []
+    known = Remembered(lambda text: asked.append(text) or text.encode())
+    words = [f" {n}" for n in range(180_000)]
+    for _ in range(2):
+        assert all(known[word] == word.encode() for word in words)
+    assert len(asked) == len(words)
+
+
 def test_pieces_fill_sequences_without_gaps(spark, docs, tokenizer_path, library):
     capacity = 64
     rows = pack_documents(docs, tokenizer_path, 2, capacity, keep_ids=True).collect()
